@@ -38,7 +38,7 @@ def read_evidence(spark: SparkSession, path: str, with_partition: bool = False)
 
 
 def append_rows(rows: DataFrame, path: str) -> None:
-    """Append rows holding the evidence columns (``capture_date`` is derived)."""
+    """Append rows holding the evidence columns (``capture_month`` is derived)."""
     (
         rows.select(*schemas.EVIDENCE_COLUMNS)
         .withColumn(PARTITION, capture_month("timestamp"))
