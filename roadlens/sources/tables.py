@@ -63,3 +63,13 @@ def detections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frame_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "frame_records", schemas.FRAME_RECORDS)
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """A table folder's ``<name>*.parquet`` files as a stream: each
+    micro-batch holds the files added since the last one."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(tables_dir)
