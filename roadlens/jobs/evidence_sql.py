@@ -39,8 +39,8 @@ WITH considered AS (
               AND try_cast(ts_s AS TIMESTAMP) IS NOT NULL) THEN 'bad_timestamp'
          WHEN NOT (
               coalesce(cam_t = 'VARCHAR', false)
-              AND (fi_t IN ('UBIGINT', 'BIGINT')
-                   OR (fi_t = 'VARCHAR' AND regexp_full_match(fi_s, '\s*[+-]?\d+\s*')))
+              AND coalesce(fi_t IN ('UBIGINT', 'BIGINT')
+                   OR (fi_t = 'VARCHAR' AND regexp_full_match(fi_s, '\s*[+-]?\d+\s*')), false)
               AND coalesce(ts_t = 'VARCHAR' AND length(ts_s) > 0, false)
               AND coalesce(bbox_t = 'ARRAY' AND coalesce(bbox_ints, true), false)
               AND coalesce(conf_t IN ('UBIGINT', 'BIGINT', 'DOUBLE'), false)

@@ -46,8 +46,11 @@ def considered_file(file_path: Column, content: Column) -> Column:
 def _kind(v: Column, key: str) -> Column:
     """The JSON kind of one field, as Spark's variant schema names it
     ('STRING', 'BIGINT', 'DECIMAL(2,2)', 'ARRAY<BIGINT>', 'VOID' for null);
-    null when the key is absent."""
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{key}", "variant"))
+    'ABSENT' when the key is missing, so that every check is true or false,
+    never null."""
+    return F.coalesce(
+        F.schema_of_variant(F.try_variant_get(v, f"$.{key}", "variant")), F.lit("ABSENT")
+    )
 
 
 def _get(v: Column, key: str, type_name: str) -> Column:

@@ -33,10 +33,9 @@ def read_sidecar_folder(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, root):
         return spark.createDataFrame([], schemas.SIDECAR_FILES)
     raw = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
+        spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
-        .text(root)
+        .text(root, wholetext=True)
     )
     return _file_rows(raw)
 
@@ -45,13 +44,12 @@ def stream_sidecar_folder(spark: SparkSession, root: str, files_per_batch: int |
     """The same rows as a stream: each micro-batch holds files that arrived
     since the last one, oldest first."""
     reader = (
-        spark.readStream.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
+        spark.readStream.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _file_rows(reader.text(root))
+    return _file_rows(reader.text(root, wholetext=True))
 
 
 def write_sidecars(evidence: DataFrame, root: str) -> None:
