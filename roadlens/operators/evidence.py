@@ -66,7 +66,7 @@ def parse_sidecars(files: DataFrame) -> DataFrame:
     kind comes from the variant's schema, so a number written as text or a
     list holding a non-integer is told apart without Python."""
     content = F.col("content")
-    v = F.try_parse_json(content)
+    v = F.col("__v")
     trimmed = F.trim(content)
     is_object = (
         v.isNotNull()
@@ -117,7 +117,9 @@ def parse_sidecars(files: DataFrame) -> DataFrame:
         "class": _get(v, "class", "string"),
         **{k: _get(v, k, "string") for k in schemas.SIDECAR_OPTIONAL_KEYS},
     }
-    considered = files.where(considered_file(F.col("file_path"), content))
+    considered = files.where(considered_file(F.col("file_path"), content)).withColumn(
+        "__v", F.try_parse_json(content)
+    )
     with_error = considered.withColumn("error", error)
     ok = F.col("error").isNull()
     return with_error.select(

@@ -89,68 +89,82 @@ def still_path(image_dir: str = "images/") -> Column:
 CROP_SCHEMA = "crop_height int, crop_width int, crop binary, error string"
 
 
-def _crop_rows(pdf):
-    """Crop every row of a pandas batch; frames arrive as raw bytes."""
-    heights, widths, crops, errors = [], [], [], []
-    for matched, box, h, w, c, pixels in zip(
-        pdf["__matched"], pdf["bbox"], pdf["height"], pdf["width"], pdf["channels"], pdf["pixels"]
+def _cut_columns(pdf):
+    """Cut each row's columns x1c..x2c-1 out of its band of image rows."""
+    crops = []
+    for band, hb, w, c, x1, x2 in zip(
+        pdf["__band"], pdf["crop_height"], pdf["__width"], pdf["__channels"], pdf["__x1"], pdf["__x2"]
     ):
-        err = None
-        if not matched or pixels is None:
-            err = FRAME_MISSING
-        elif box is None or len(box) != 4 or any(v is None for v in box):
-            err = BAD_BOX
-        else:
-            h, w, c = int(h), int(w), int(c)
-            x1, y1, x2, y2 = (int(v) for v in box)
-            x1c, x2c = min(max(x1, 0), w), min(max(x2, 0), w)
-            y1c, y2c = min(max(y1, 0), h), min(max(y2, 0), h)
-            if x2c <= x1c or y2c <= y1c:
-                err = EMPTY_CROP
-            else:
-                img = np.frombuffer(pixels, dtype=np.uint8).reshape(h, w, c)
-                heights.append(y2c - y1c)
-                widths.append(x2c - x1c)
-                crops.append(img[y1c:y2c, x1c:x2c, :].tobytes())
-                errors.append(None)
-                continue
-        heights.append(None)
-        widths.append(None)
-        crops.append(None)
-        errors.append(err)
-    return heights, widths, crops, errors
+        if band is None:
+            crops.append(None)
+            continue
+        rows = np.frombuffer(band, dtype=np.uint8).reshape(int(hb), int(w), int(c))
+        crops.append(rows[:, int(x1):int(x2), :].tobytes())
+    return crops
 
 
 def crop_detections(detections: DataFrame, frames: DataFrame) -> DataFrame:
     """Every detection row with its box cut from its stored frame.
 
-    The frames side is the big one (raw pixels), so the join is written as
-    frames RIGHT JOIN detections: when the detections fit under the
-    broadcast threshold they are broadcast and frames are streamed once,
-    never shuffled; otherwise Spark falls back to a sort-merge join.
-    Every detection column is kept, followed by ``crop_height``,
-    ``crop_width``, ``crop`` and ``error``."""
+    The box is clamped into the frame and the error decided in Spark
+    expressions; Spark also cuts the band of image rows the box spans with a
+    binary ``substring``, so only that band, not the whole frame, crosses to
+    Python, where NumPy slices the box's columns out of it.
+
+    Frames are joined with an inner join, so the planner may broadcast the
+    (smaller) detections and stream the frames, or fall back to a shuffle
+    join; detections without a frame come from an anti join on the frame
+    keys alone, which never reads pixels. Every detection column is kept,
+    followed by ``crop_height``, ``crop_width``, ``crop`` and ``error``."""
+    keys = ["video_path", "frame_index"]
     det_cols = detections.columns
-    out_schema = _ddl(detections) + ", " + CROP_SCHEMA
-    f = frames.select(
-        "video_path", "frame_index", "height", "width", "channels", "pixels",
-        F.lit(True).alias("__matched"),
+    f = frames.select(*keys, F.col("height").alias("__height"), F.col("width").alias("__width"),
+                      F.col("channels").alias("__channels"), F.col("pixels").alias("__pixels"))
+    matched = f.join(detections, keys, "inner").withColumn("__matched", F.lit(True))
+    missing = detections.join(frames.select(*keys), keys, "left_anti").select(
+        *det_cols,
+        F.lit(None).cast("int").alias("__height"), F.lit(None).cast("int").alias("__width"),
+        F.lit(None).cast("int").alias("__channels"), F.lit(None).cast("binary").alias("__pixels"),
+        F.lit(False).alias("__matched"),
+    )
+    rows = matched.unionByName(missing)
+    h, w, c = F.col("__height"), F.col("__width"), F.col("__channels")
+    box = F.col("bbox")
+    good_box = (F.size(box) == 4) & F.forall(box, lambda v: v.isNotNull())
+
+    def clamp(v, hi):
+        return F.least(F.greatest(v, F.lit(0)), hi)
+
+    x1, x2 = clamp(box[0], w), clamp(box[2], w)
+    y1, y2 = clamp(box[1], h), clamp(box[3], h)
+    error = (
+        F.when(~F.col("__matched"), F.lit(FRAME_MISSING))
+        .when(box.isNull() | ~good_box, F.lit(BAD_BOX))
+        .when((x2 <= x1) | (y2 <= y1), F.lit(EMPTY_CROP))
+    )
+    ok = F.col("error").isNull()
+    staged = rows.withColumn("error", error).select(
+        *det_cols,
+        F.when(ok, (y2 - y1).cast("int")).alias("crop_height"),
+        F.when(ok, (x2 - x1).cast("int")).alias("crop_width"),
+        F.when(ok, F.substring(F.col("__pixels"), (y1 * w * c + 1).cast("int"),
+                               ((y2 - y1) * w * c).cast("int"))).alias("__band"),
+        "__width", "__channels",
+        F.when(ok, x1).alias("__x1"), F.when(ok, x2).alias("__x2"),
+        "error",
     )
-    joined = f.join(detections, ["video_path", "frame_index"], "right")
+    out_schema = _ddl(detections) + ", " + CROP_SCHEMA
 
     def crop(batches):
         for pdf in batches:
-            h, w, c, e = _crop_rows(pdf)
             out = pdf[det_cols].copy()
-            out["crop_height"] = h
-            out["crop_width"] = w
-            out["crop"] = c
-            out["error"] = e
+            out["crop_height"] = pdf["crop_height"]
+            out["crop_width"] = pdf["crop_width"]
+            out["crop"] = _cut_columns(pdf)
+            out["error"] = pdf["error"]
             yield out
 
-    return joined.select(*det_cols, "height", "width", "channels", "pixels", "__matched").mapInPandas(
-        crop, out_schema
-    )
+    return staged.mapInPandas(crop, out_schema)
 
 
 def _ddl(df: DataFrame) -> str:
