@@ -59,7 +59,8 @@ def read_plates(crops: DataFrame, recognizer_factory: Callable[[], Recognizer],
                 for pos, (box, text, prob) in enumerate(candidates):
                     corners = [[float(x), float(y)] for x, y in box] if box is not None else None
                     emit(k, pos, corners, text, None if prob is None else float(prob), None)
-            yield pd.DataFrame(out)
+            if out[key]:
+                yield pd.DataFrame(out)
 
     return crops.select(key, "crop", "crop_height", "crop_width").mapInPandas(
         read, f"`{key}` {key_type}, {READ_SCHEMA}"
