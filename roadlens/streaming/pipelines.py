@@ -100,7 +100,18 @@ def apply_reviews_stream(reviews: DataFrame, evidence: DataFrame, state_path: st
     return _start(latest, write, checkpoint, "complete", available_now)
 
 
-FRAME_KEY = ["camera_id", "__ts", "frame_index"]
+RECORD_KEY = ["camera_id", "timestamp", "frame_index"]
+
+
+def _versions(spark: SparkSession, base: str) -> list[int]:
+    """Batch ids of the record versions published under ``base``."""
+    if not path_exists(spark, base):
+        return []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(path)]
+    return sorted(int(n[2:]) for n in names if n.startswith("v="))
 
 
 def capture_evidence_stream(detections: DataFrame, videos: DataFrame, work_dir: str,
@@ -109,35 +120,50 @@ def capture_evidence_stream(detections: DataFrame, videos: DataFrame, work_dir:
                             available_now: bool = True) -> StreamingQuery:
     """Capture detections as they arrive.
 
-    Distinct detections are logged per batch (a replayed batch rewrites its
-    own log partition). The boxes of one frame are ranked over every box of
-    that frame seen so far, so a batch recomputes the records of the frames
-    it touches, writes their sidecars, and publishes the full record set as
-    a new version under ``work_dir/records``."""
+    Distinct detections are logged per batch, partitioned by capture month
+    (a replayed batch rewrites only its own files). The boxes of one frame
+    are ranked over every box of that frame seen so far, so a batch
+    recomputes the records of just the frames it touches (a semi join on the
+    frame key, whose month lets dynamic partition pruning skip the rest of
+    the log), writes their sidecars, and publishes a new record version: the
+    previous one minus those frames, plus their new records."""
     if run_time is None:
         run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     log_path = f"{work_dir}/detections"
+    versions_path = f"{work_dir}/records"
     fixed_ts = F.coalesce(F.col("timestamp"), F.lit(run_time).cast("timestamp_ntz"))
 
     def capture(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        keyed = batch.withColumn("__ts", fixed_ts).withColumn("month", F.trunc("__ts", "month"))
         (
-            batch.withColumn("batch", F.lit(batch_id))
+            keyed.drop("__ts").withColumn("batch", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
+            .partitionBy("month", "batch")
             .parquet(log_path)
         )
+        touched = keyed.select("month", "camera_id", F.col("__ts").alias("timestamp"),
+                               "frame_index").distinct().checkpoint(eager=True)
         logged = (
             spark.read.parquet(log_path)
             .where(F.col("batch") <= batch_id)
-            .select(*schemas.DETECTION_COLUMNS)
+            .withColumn("__ts", fixed_ts)
         )
-        records = M.capture_records(logged, videos, root, run_time).checkpoint(eager=True)
-        records.write.mode("overwrite").parquet(f"{work_dir}/records/v={batch_id:012d}")
-        touched = batch.select("camera_id", fixed_ts.alias("timestamp"), "frame_index").distinct()
-        changed = records.join(touched, ["camera_id", "timestamp", "frame_index"], "left_semi")
-        write_blobs(M.sidecar_payloads(changed), out_base).where(F.col("error").isNotNull()).count()
+        frames_rows = logged.join(
+            touched.withColumnRenamed("timestamp", "__ts"), ["month", "camera_id", "__ts", "frame_index"],
+            "left_semi",
+        ).select(*schemas.DETECTION_COLUMNS)
+        fresh = M.capture_records(frames_rows, videos, root, run_time).checkpoint(eager=True)
+        earlier = [v for v in _versions(spark, versions_path) if v < batch_id]
+        if earlier:
+            previous = spark.read.parquet(f"{versions_path}/v={earlier[-1]:012d}")
+            kept = previous.join(touched.drop("month"), RECORD_KEY, "left_anti")
+            current = kept.unionByName(fresh)
+        else:
+            current = fresh
+        current.write.mode("overwrite").parquet(f"{versions_path}/v={batch_id:012d}")
+        write_blobs(M.sidecar_payloads(fresh), out_base).where(F.col("error").isNotNull()).count()
 
     return _start(detections.dropDuplicates(), capture, checkpoint, "append", available_now)
 
@@ -145,7 +171,7 @@ def capture_evidence_stream(detections: DataFrame, videos: DataFrame, work_dir:
 def latest_records(spark: SparkSession, work_dir: str) -> DataFrame:
     """The newest record set ``capture_evidence_stream`` published."""
     base = f"{work_dir}/records"
-    if not path_exists(spark, base):
+    versions = _versions(spark, base)
+    if not versions:
         return spark.createDataFrame([], schemas.CAPTURED)
-    versions = spark.read.parquet(base).select(F.max("v").alias("v"))
-    return spark.read.parquet(base).join(versions, "v", "left_semi").drop("v")
+    return spark.read.parquet(f"{base}/v={versions[-1]:012d}")
