@@ -8,7 +8,8 @@ regexp_replace(upper(replace(coalesce({col}, ''), 'ß', 'SS')), '[^A-Z0-9]', '',
 """
 
 
-def _normalized(col: str) -> str:
+def normalized_plate_sql(col: str) -> str:
+    """The plate normalisation as a DuckDB expression over ``col``."""
     kept = NORMALIZED_TEXT.format(col=col).strip()
     digits = f"length(regexp_replace({kept}, '[^0-9]', '', 'g'))"
     return (
@@ -18,11 +19,11 @@ def _normalized(col: str) -> str:
 
 
 NORMALIZE_PLATE_SQL = f"""
-SELECT evidence_id, pos, text, {_normalized('text')} AS plate FROM plate_reads
+SELECT evidence_id, pos, text, {normalized_plate_sql('text')} AS plate FROM plate_reads
 """
 
 BEST_PLATE_SQL = f"""
-SELECT evidence_id, {_normalized('text')} AS plate_text, prob FROM (
+SELECT evidence_id, {normalized_plate_sql('text')} AS plate_text, prob FROM (
   SELECT *, row_number() OVER (PARTITION BY evidence_id ORDER BY prob DESC, pos) AS rn
   FROM plate_reads) WHERE rn = 1
 """

@@ -54,3 +54,12 @@ def accepted_evidence_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'accepted_evidence_export')}/accepted"
     P.export_accepted(evidence, reviews, tables.plate_reads(spark, tables_dir), path)
     return read_csv(spark, path, P.ACCEPTED_EXPORT_SCHEMA)
+
+
+def reviewer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Rv.reviewer_activity(*_inputs(spark, tables_dir))
+
+
+def repeat_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    evidence, reviews = _inputs(spark, tables_dir)
+    return P.repeat_plates(evidence, reviews, tables.plate_reads(spark, tables_dir))

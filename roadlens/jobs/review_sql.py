@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the review jobs."""
 
-from roadlens.jobs.plates_sql import BEST_PLATE_SQL
+from roadlens.jobs.plates_sql import BEST_PLATE_SQL, normalized_plate_sql
 
 LATEST_VERDICTS = """
 WITH verdicts AS (
@@ -69,3 +69,32 @@ JOIN evidence_store e ON e.id = a.id
 LEFT JOIN ({BEST_PLATE_SQL}) b ON b.evidence_id = a.id
 WHERE a.status = 'accepted'
 """
+
+REVIEWER_ACTIVITY_SQL = """
+WITH given AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY review_seq) AS copy FROM review_log
+    WHERE status IN ('accepted', 'rejected')
+      AND evidence_id IN (SELECT id FROM evidence_store)) WHERE copy = 1
+), latest AS (
+  SELECT evidence_id, max(review_seq) AS review_seq FROM given GROUP BY evidence_id
+)
+SELECT g.reviewer, count(*)::BIGINT AS verdicts,
+  count(*) FILTER (WHERE g.status = 'accepted')::BIGINT AS accepted,
+  count(*) FILTER (WHERE g.status = 'rejected')::BIGINT AS rejected,
+  count(DISTINCT g.evidence_id)::BIGINT AS items,
+  count(l.review_seq)::BIGINT AS standing
+FROM given g LEFT JOIN latest l USING (evidence_id, review_seq)
+GROUP BY g.reviewer
+"""
+
+REPEAT_PLATES_SQL = f"""
+SELECT x.plate AS plate_text, count(*)::BIGINT AS items,
+  count(DISTINCT e.camera_id)::BIGINT AS cameras,
+  min(e.timestamp) AS first_seen, max(e.timestamp) AS last_seen
+FROM (SELECT id, {normalized_plate_sql('plate_text')} AS plate
+      FROM ({ACCEPTED_EVIDENCE_EXPORT_SQL}) a) x
+JOIN evidence_store e ON e.id = x.id
+WHERE length(x.plate) > 0
+GROUP BY x.plate HAVING count(*) >= 2
+"""

@@ -106,3 +106,11 @@ def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     folders = _write_reports(spark, tables_dir)
     return V.map_points(R.read_hotspots_text(spark, folders))
+
+
+def weekday_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.weekday_hour_counts(_clean(spark, tables_dir))
+
+
+def hotspot_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.hotspot_type_mix(_clean(spark, tables_dir), THRESHOLD)

@@ -109,3 +109,18 @@ SELECT ({TOTAL_VIOLATIONS_SQL}) AS total_violations,
 """
 
 MAP_POINTS_SQL = HOTSPOTS_SQL
+
+WEEKDAY_HOUR_COUNTS_SQL = f"""
+SELECT day_of_week, hour, count(*)::BIGINT AS count
+FROM ({CLEAN_VIOLATIONS_SQL}) c GROUP BY day_of_week, hour
+"""
+
+HOTSPOT_TYPE_MIX_SQL = f"""
+WITH mix AS (
+  SELECT lat_bin, lon_bin, violation_type, count(*)::BIGINT AS count
+  FROM ({CLEAN_VIOLATIONS_SQL}) c GROUP BY lat_bin, lon_bin, violation_type
+)
+SELECT m.lat_bin, m.lon_bin, h.area, m.violation_type, m.count,
+  m.count / h.violation_count AS share
+FROM mix m JOIN ({HOTSPOTS_SQL}) h USING (lat_bin, lon_bin)
+"""

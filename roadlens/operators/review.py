@@ -105,3 +105,25 @@ def review_status_counts(state: DataFrame) -> DataFrame:
     return statuses.join(F.broadcast(counts), "status", "left").select(
         "status", F.coalesce("items", F.lit(0)).cast("bigint").alias("items")
     )
+
+
+def reviewer_activity(evidence: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per reviewer: verdicts given on stored evidence (a replayed row counts
+    once), how many accepted and rejected, distinct items decided, and how
+    many of those verdicts still stand as the item's latest.
+
+    The latest verdict per item is a grouped ``max`` of ``review_seq`` joined
+    back on (item, seq); no window spans a reviewer's whole history."""
+    known = evidence.select(F.col("id").alias("evidence_id"))
+    given = verdicts(reviews).dropDuplicates(["review_seq"]).join(known, "evidence_id", "left_semi")
+    latest = given.groupBy("evidence_id").agg(F.max("review_seq").alias("review_seq")).withColumn(
+        "__standing", F.lit(1)
+    )
+    marked = given.join(latest, ["evidence_id", "review_seq"], "left")
+    return marked.groupBy("reviewer").agg(
+        F.count(F.lit(1)).alias("verdicts"),
+        F.count_if(F.col("status") == "accepted").alias("accepted"),
+        F.count_if(F.col("status") == "rejected").alias("rejected"),
+        F.count_distinct("evidence_id").alias("items"),
+        F.count("__standing").alias("standing"),
+    )

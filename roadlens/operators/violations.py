@@ -193,3 +193,23 @@ def approx_hotspots(log: DataFrame, threshold: int = 1000, decimals: int = 2) ->
         .agg(F.count(F.lit(1)).cast("double").alias("violation_count"))
         .where(F.col("violation_count") > F.lit(threshold))
     )
+
+
+def weekday_hour_counts(clean: DataFrame) -> DataFrame:
+    """Clean rows by weekday (1 = Sunday) and hour: the heatmap behind a
+    'when do violations happen' view. Only cells holding rows appear."""
+    return clean.groupBy("day_of_week", "hour").agg(F.count(F.lit(1)).alias("count"))
+
+
+def hotspot_type_mix(clean: DataFrame, threshold: int = 1000) -> DataFrame:
+    """For each hotspot cell, its clean rows by violation type (as written,
+    null a group of its own) and each type's share of the cell.
+
+    Both sides are aggregates (cells x types, and hotspot cells), so the join
+    is between two small tables whatever the log size."""
+    cells = hotspots(cell_counts(clean), threshold)
+    mix = clean.groupBy("lat_bin", "lon_bin", "violation_type").agg(F.count(F.lit(1)).alias("count"))
+    return mix.join(cells, ["lat_bin", "lon_bin"]).select(
+        "lat_bin", "lon_bin", "area", "violation_type", "count",
+        (F.col("count") / F.col("violation_count")).alias("share"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens import schemas
-from roadlens.functions import format_bbox, seconds_text
+from roadlens.functions import format_bbox, normalize_plate, seconds_text
 from roadlens.operators.plates import best_plate
 from roadlens.operators.review import apply_reviews
 from roadlens.sources.evidence_csv import write_csv
@@ -49,3 +49,28 @@ def accepted_export_rows(evidence: DataFrame, reviews: DataFrame, reads: DataFra
 
 def export_accepted(evidence: DataFrame, reviews: DataFrame, reads: DataFrame, path: str) -> None:
     write_csv(accepted_export_rows(evidence, reviews, reads), path)
+
+
+def repeat_plates(evidence: DataFrame, reviews: DataFrame, reads: DataFrame,
+                  min_items: int = 2) -> DataFrame:
+    """Plates seen on at least ``min_items`` accepted evidence items, the
+    final plate (as in the accepted export) compared after normalisation:
+    how many items, on how many cameras, and the first and last capture
+    time. Plates that normalise to nothing are left out. Only counts and bounds are kept per plate, never a list of items,
+    so a very common plate costs no more than a rare one."""
+    rows = accepted_export_rows(evidence, reviews, reads).select(
+        "id", normalize_plate("plate_text").alias("plate_text")
+    )
+    times = evidence.select("id", "camera_id", "timestamp")
+    return (
+        rows.where(F.length("plate_text") > 0)
+        .join(times, "id")
+        .groupBy("plate_text")
+        .agg(
+            F.count(F.lit(1)).alias("items"),
+            F.count_distinct("camera_id").alias("cameras"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
+        .where(F.col("items") >= F.lit(min_items))
+    )

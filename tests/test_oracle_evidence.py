@@ -37,6 +37,8 @@ CASES = [
     (media.clip_requests, media_sql.CLIP_REQUESTS_SQL),
     (streams.violation_reports_stream, violations_sql.VIOLATION_REPORTS_SQL),
     (streams.apply_reviews_stream, review_sql.APPLY_REVIEWS_SQL),
+    (review.reviewer_activity, review_sql.REVIEWER_ACTIVITY_SQL),
+    (review.repeat_plates, review_sql.REPEAT_PLATES_SQL),
 ]
 
 
