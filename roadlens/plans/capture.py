@@ -135,3 +135,48 @@ def index_detections(detections: DataFrame, frames: DataFrame, videos: DataFrame
     )
     append_captured(records.join(best, "crop_path", "left"), table)
     return reads
+
+
+def cut_requested_clips(requests: DataFrame, cutter: Callable, out_base: str) -> DataFrame:
+    """Cut the clip of every ``clip_requests`` row that has a source video.
+
+    ``cutter(source_video, offset_seconds, clip_seconds, target)`` runs on
+    the executors; the target is ``out_base/<camera>/<time>_<frame>.mp4``.
+    Rows are all kept: ``clip_path`` names the written clip, and a cutter
+    failure becomes the row's ``clip_error``."""
+    from roadlens.functions import iso_text
+
+    target = F.when(
+        F.col("clip_error").isNull(),
+        F.concat_ws("/", F.col("camera_id"),
+                    F.concat(F.translate(iso_text("timestamp"), ":", "-"), F.lit("_"),
+                             F.col("frame_index").cast("string"), F.lit(".mp4"))),
+    )
+    staged = requests.withColumn("clip_path", target)
+    cols = staged.columns
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in staged.schema.fields)
+
+    def cut(batches):
+        for pdf in batches:
+            paths, errors = [], []
+            for video, offset, seconds, rel, err in zip(
+                pdf["source_video"], pdf["offset_seconds"], pdf["clip_seconds"],
+                pdf["clip_path"], pdf["clip_error"],
+            ):
+                if rel is None:
+                    paths.append(None)
+                    errors.append(err)
+                    continue
+                try:
+                    cutter(video, float(offset), int(seconds), f"{out_base.rstrip('/')}/{rel}")
+                    paths.append(rel)
+                    errors.append(None)
+                except Exception as exc:
+                    paths.append(None)
+                    errors.append(f"{type(exc).__name__}: {exc}")
+            out = pdf[cols].copy()
+            out["clip_path"] = paths
+            out["clip_error"] = errors
+            yield out
+
+    return staged.mapInPandas(cut, schema)

@@ -173,3 +173,31 @@ def test_report_stream_equals_batch(spark, sf001, scratch):
     streamed = R.read_reports(spark, R.ReportFolders(out))
     batch = R.long_form(*R.build_reports(tables.violation_log(spark, sf001), 300))
     assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_cutter_errors_are_kept_per_row(spark, scratch):
+    v = videos(spark, [("v.mp4", "c", 10.0, 600, START, 4, 4)])
+    dets = spark.createDataFrame(
+        [("x", "c", 1, START + dt.timedelta(seconds=1), [0, 0, 1, 1], 0.5, "car"),
+         ("x", "c", 2, START + dt.timedelta(seconds=2), [0, 0, 1, 1], 0.5, "car"),
+         ("x", "c", 3, None, [0, 0, 1, 1], 0.5, "car")],
+        schemas.DETECTIONS,
+    )
+
+    def cutter(video, offset, seconds, target):
+        if offset > 1.5:
+            raise RuntimeError("codec failure")  # a made-up failure for the test
+        import os
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as fh:
+            fh.write(f"{video}@{offset}+{seconds}".encode())
+
+    out = C.cut_requested_clips(M.clip_requests(dets, v), cutter, f"{scratch}/clips").collect()
+    got = sorted((r.frame_index, r.clip_path, r.clip_error) for r in out)
+    assert got == [
+        (1, "c/2025-04-01T12-00-01_1.mp4", None),
+        (2, None, "RuntimeError: codec failure"),
+        (3, None, "no_capture_time"),
+    ]
+    with open(f"{scratch}/clips/c/2025-04-01T12-00-01_1.mp4", "rb") as fh:
+        assert fh.read() == b"v.mp4@1.0+2"
