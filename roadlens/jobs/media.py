@@ -23,9 +23,13 @@ IMAGE_DIR = "images/"
 CAPTURE_COLUMNS = C.CAPTURE_COLUMNS
 
 
-def run_time() -> dt.datetime:
-    """The capture time given to detections that carry none: now, in UTC."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+def run_time(spark: SparkSession, tables_dir: str) -> dt.datetime:
+    """The capture time given to detections that carry none: the latest
+    detection time in the table, a stand-in for the scheduler's logical run
+    time. It depends only on the data, so a rerun names every file the same
+    way and appends nothing new."""
+    latest = tables.detections(spark, tables_dir).agg(F.max("timestamp")).first()[0]
+    return latest or dt.datetime(1970, 1, 1)
 
 
 def sample_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +83,7 @@ def capture_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "capture_evidence")
     records = C.capture_evidence(
         tables.detections(spark, tables_dir), tables.videos(spark, tables_dir), f"{run}/files",
-        run_time=run_time(), frames=tables.frames(spark, tables_dir),
+        run_time=run_time(spark, tables_dir), frames=tables.frames(spark, tables_dir),
     )
     return records.select(*CAPTURE_COLUMNS)
 
@@ -88,7 +92,7 @@ def append_captured_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     run, table = seeded_table(spark, tables_dir, "append_captured_evidence")
     records = C.capture_evidence(
         tables.detections(spark, tables_dir), tables.videos(spark, tables_dir), f"{run}/files",
-        run_time=run_time(),
+        run_time=run_time(spark, tables_dir),
     )
     C.append_captured(records, table)
     return ET.read_evidence(spark, table)

@@ -59,3 +59,41 @@ SELECT m.camera_id, m.frame_index, m.timestamp, m.bbox,
        WHEN m.source_video IS NULL THEN 'no_covering_video' END AS clip_error
 FROM matched m LEFT JOIN videos v ON v.video_path = m.source_video
 """
+
+# Capture with the run time the job uses: the latest detection time.
+CAPTURE_EVIDENCE_SQL = """
+WITH dets AS (SELECT DISTINCT * FROM detections),
+spans AS (
+  SELECT camera_id, video_path, started_at,
+    started_at + to_microseconds(round(total_frames / fps * 1000000)::BIGINT) AS ended_at
+  FROM videos WHERE started_at IS NOT NULL AND fps > 0
+),
+timed AS (
+  SELECT d.*, coalesce(d.timestamp, (SELECT max(timestamp) FROM detections)) AS ts,
+    (SELECT arg_max(s.video_path, (s.started_at, s.video_path)) FROM spans s
+     WHERE s.camera_id = d.camera_id AND s.started_at <= d.timestamp
+       AND d.timestamp < s.ended_at) AS source_video
+  FROM dets d
+),
+named AS (
+  SELECT *,
+    'evidence/' || camera_id || '/' || replace(
+      strftime(ts, '%Y-%m-%dT%H:%M:%S')
+      || CASE WHEN strftime(ts, '%f') = '000000' THEN '' ELSE '.' || strftime(ts, '%f') END,
+      ':', '-') AS evidence_dir,
+    row_number() OVER (PARTITION BY camera_id, ts, frame_index
+                       ORDER BY bbox ASC NULLS FIRST, detection_confidence ASC NULLS FIRST,
+                                class ASC NULLS FIRST, video_path ASC NULLS FIRST,
+                                timestamp ASC NULLS FIRST) AS r
+  FROM timed
+)
+SELECT camera_id, frame_index, ts AS timestamp, bbox, detection_confidence, class, evidence_dir,
+  evidence_dir || '/crop_' || frame_index::VARCHAR
+    || CASE WHEN r = 1 THEN '' ELSE '_' || r::VARCHAR END || '.jpg' AS crop_path,
+  CASE WHEN timestamp IS NOT NULL AND source_video IS NOT NULL THEN
+    evidence_dir || '/clip_' || frame_index::VARCHAR
+    || CASE WHEN r = 1 THEN '' ELSE '_' || r::VARCHAR END || '.mp4' END AS clip_path,
+  CASE WHEN timestamp IS NULL THEN 'no_capture_time'
+       WHEN source_video IS NULL THEN 'no_covering_video' END AS clip_error
+FROM named
+"""

@@ -47,6 +47,6 @@ def capture_evidence_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     dets = tables.stream_table(spark, tables_dir, "detections", schemas.DETECTIONS)
     S.capture_evidence_stream(
         dets, tables.videos(spark, tables_dir), f"{run}/work", f"{run}/files",
-        f"{run}/checkpoint", run_time=run_time(),
+        f"{run}/checkpoint", run_time=run_time(spark, tables_dir),
     ).awaitTermination()
     return S.latest_records(spark, f"{run}/work").select(*CAPTURE_COLUMNS)

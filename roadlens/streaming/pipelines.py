@@ -114,6 +114,19 @@ def _versions(spark: SparkSession, base: str) -> list[int]:
     return sorted(int(n[2:]) for n in names if n.startswith("v="))
 
 
+def _stable_run_time(spark: SparkSession, work_dir: str, run_time: dt.datetime | None) -> dt.datetime:
+    """The run time the stream started with, kept in ``work_dir`` so that a
+    restart names time-less detections exactly as before; the first start
+    records ``run_time`` (now, in UTC, when not given)."""
+    path = f"{work_dir}/run_time"
+    if path_exists(spark, path):
+        return spark.read.parquet(path).first()[0]
+    if run_time is None:
+        run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    spark.createDataFrame([(run_time,)], "run_time timestamp_ntz").write.parquet(path)
+    return run_time
+
+
 def capture_evidence_stream(detections: DataFrame, videos: DataFrame, work_dir: str,
                             out_base: str, checkpoint: str, root: str = "evidence",
                             run_time: dt.datetime | None = None,
@@ -127,8 +140,7 @@ def capture_evidence_stream(detections: DataFrame, videos: DataFrame, work_dir:
     frame key, whose month lets dynamic partition pruning skip the rest of
     the log), writes their sidecars, and publishes a new record version: the
     previous one minus those frames, plus their new records."""
-    if run_time is None:
-        run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    run_time = _stable_run_time(detections.sparkSession, work_dir, run_time)
     log_path = f"{work_dir}/detections"
     versions_path = f"{work_dir}/records"
     fixed_ts = F.coalesce(F.col("timestamp"), F.lit(run_time).cast("timestamp_ntz"))

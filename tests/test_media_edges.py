@@ -201,3 +201,21 @@ def test_cutter_errors_are_kept_per_row(spark, scratch):
     ]
     with open(f"{scratch}/clips/c/2025-04-01T12-00-01_1.mp4", "rb") as fh:
         assert fh.read() == b"v.mp4@1.0+2"
+
+
+def test_append_captured_twice_adds_nothing(spark, sf001, scratch):
+    from roadlens.sources import evidence_table as ET
+
+    run_time = dt.datetime(2026, 2, 3, 4, 5, 6)
+    table = f"{scratch}/evidence"
+    ET.append_rows(tables.evidence_store(spark, sf001), table)
+    for i in range(2):
+        recs = C.capture_evidence(tables.detections(spark, sf001), tables.videos(spark, sf001),
+                                  f"{scratch}/files", run_time=run_time)
+        C.append_captured(recs, table)
+        counts = ET.read_evidence(spark, table).count()
+        if i == 0:
+            first = counts
+    assert counts == first > tables.evidence_store(spark, sf001).count()
+    ids = ET.read_evidence(spark, table).select("id")
+    assert ids.distinct().count() == ids.count()

@@ -35,6 +35,8 @@ CASES = [
     (media.frame_time, media_sql.FRAME_TIME_SQL),
     (media.video_evidence_records, media_sql.VIDEO_EVIDENCE_RECORDS_SQL),
     (media.clip_requests, media_sql.CLIP_REQUESTS_SQL),
+    (media.capture_evidence, media_sql.CAPTURE_EVIDENCE_SQL),
+    (streams.capture_evidence_stream, media_sql.CAPTURE_EVIDENCE_SQL),
     (streams.violation_reports_stream, violations_sql.VIOLATION_REPORTS_SQL),
     (streams.apply_reviews_stream, review_sql.APPLY_REVIEWS_SQL),
     (review.reviewer_activity, review_sql.REVIEWER_ACTIVITY_SQL),
