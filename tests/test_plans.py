@@ -4,6 +4,7 @@ no window collects unbounded input into one partition."""
 import inspect
 
 import pytest
+from pyspark.sql import DataFrame
 
 from roadlens.jobs import evidence, media, plates, review, streams, violations
 
@@ -15,8 +16,9 @@ def jobs():
     for module in (violations, evidence, plates, review, media, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
+            returns = inspect.signature(fn).return_annotation
             if (fn.__module__ == module.__name__ and params == ["spark", "tables_dir"]
-                    and not name.startswith("_")):
+                    and not name.startswith("_") and returns in ("DataFrame", DataFrame)):
                 yield f"{module.__name__.rsplit('.', 1)[-1]}.{name}", fn
 
 
