@@ -57,7 +57,10 @@ def cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.hotspots(V.cell_counts(_clean(spark, tables_dir)), THRESHOLD)
+    """Hotspot cells, busiest first, then by cell."""
+    return V.hotspots(V.cell_counts(_clean(spark, tables_dir)), THRESHOLD).orderBy(
+        F.desc("violation_count"), "lat_bin", "lon_bin"
+    )
 
 
 def type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructField, StructType
 
 from roadlens import schemas
 from roadlens.functions import parse_event_time
@@ -25,6 +26,7 @@ from roadlens.plans.ingest import ingest_files
 from roadlens.plans.reports import ReportFolders
 from roadlens.sources.blobs import write_blobs
 from roadlens.sources.reports import path_exists, write_report
+from roadlens.sources.versioned import publish, read_latest
 
 
 def _start(df: DataFrame, batch_fn, checkpoint: str, mode: str = "append",
@@ -101,17 +103,8 @@ def apply_reviews_stream(reviews: DataFrame, evidence: DataFrame, state_path: st
 
 
 RECORD_KEY = ["camera_id", "timestamp", "frame_index"]
-
-
-def _versions(spark: SparkSession, base: str) -> list[int]:
-    """Batch ids of the record versions published under ``base``."""
-    if not path_exists(spark, base):
-        return []
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [st.getPath().getName() for st in fs.listStatus(path)]
-    return sorted(int(n[2:]) for n in names if n.startswith("v="))
+RECORD_MONTH = "month"
+RECORDS_STORED = StructType(schemas.CAPTURED.fields + [StructField(RECORD_MONTH, DateType(), True)])
 
 
 def _stable_run_time(spark: SparkSession, work_dir: str, run_time: dt.datetime | None) -> dt.datetime:
@@ -138,8 +131,9 @@ def capture_evidence_stream(detections: DataFrame, videos: DataFrame, work_dir:
     are ranked over every box of that frame seen so far, so a batch
     recomputes the records of just the frames it touches (a semi join on the
     frame key, whose month lets dynamic partition pruning skip the rest of
-    the log), writes their sidecars, and publishes a new record version: the
-    previous one minus those frames, plus their new records."""
+    the log), writes their sidecars, and publishes new versions of only the
+    capture months it touched: each month's previous records minus those
+    frames, plus their new records. Untouched months are not rewritten."""
     run_time = _stable_run_time(detections.sparkSession, work_dir, run_time)
     log_path = f"{work_dir}/detections"
     versions_path = f"{work_dir}/records"
@@ -147,15 +141,15 @@ def capture_evidence_stream(detections: DataFrame, videos: DataFrame, work_dir:
 
     def capture(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        keyed = batch.withColumn("__ts", fixed_ts).withColumn("month", F.trunc("__ts", "month"))
+        keyed = batch.withColumn("__ts", fixed_ts).withColumn(RECORD_MONTH, F.trunc("__ts", "month"))
         (
             keyed.drop("__ts").withColumn("batch", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month", "batch")
+            .partitionBy(RECORD_MONTH, "batch")
             .parquet(log_path)
         )
-        touched = keyed.select("month", "camera_id", F.col("__ts").alias("timestamp"),
+        touched = keyed.select(RECORD_MONTH, "camera_id", F.col("__ts").alias("timestamp"),
                                "frame_index").distinct().checkpoint(eager=True)
         logged = (
             spark.read.parquet(log_path)
@@ -163,27 +157,23 @@ def capture_evidence_stream(detections: DataFrame, videos: DataFrame, work_dir:
             .withColumn("__ts", fixed_ts)
         )
         frames_rows = logged.join(
-            touched.withColumnRenamed("timestamp", "__ts"), ["month", "camera_id", "__ts", "frame_index"],
-            "left_semi",
+            touched.withColumnRenamed("timestamp", "__ts"),
+            [RECORD_MONTH, "camera_id", "__ts", "frame_index"], "left_semi",
         ).select(*schemas.DETECTION_COLUMNS)
-        fresh = M.capture_records(frames_rows, videos, root, run_time).checkpoint(eager=True)
-        earlier = [v for v in _versions(spark, versions_path) if v < batch_id]
-        if earlier:
-            previous = spark.read.parquet(f"{versions_path}/v={earlier[-1]:012d}")
-            kept = previous.join(touched.drop("month"), RECORD_KEY, "left_anti")
-            current = kept.unionByName(fresh)
-        else:
-            current = fresh
-        current.write.mode("overwrite").parquet(f"{versions_path}/v={batch_id:012d}")
+        fresh = M.capture_records(frames_rows, videos, root, run_time).withColumn(
+            RECORD_MONTH, F.trunc("timestamp", "month")
+        ).checkpoint(eager=True)
+        # Months touched by one batch are few, so their names fit on the driver.
+        months = {f"{RECORD_MONTH}={r[0]}" for r in touched.select(RECORD_MONTH).distinct().collect()}
+        previous = read_latest(spark, versions_path, RECORDS_STORED, below=batch_id, parts=months)
+        kept = previous.join(touched.drop(RECORD_MONTH), RECORD_KEY, "left_anti")
+        publish(kept.unionByName(fresh.select(*kept.columns)), versions_path, RECORD_MONTH, batch_id)
         write_blobs(M.sidecar_payloads(fresh), out_base).where(F.col("error").isNotNull()).count()
 
     return _start(detections.dropDuplicates(), capture, checkpoint, "append", available_now)
 
 
 def latest_records(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The newest record set ``capture_evidence_stream`` published."""
-    base = f"{work_dir}/records"
-    versions = _versions(spark, base)
-    if not versions:
-        return spark.createDataFrame([], schemas.CAPTURED)
-    return spark.read.parquet(f"{base}/v={versions[-1]:012d}")
+    """The current record set ``capture_evidence_stream`` maintains: the
+    newest published version of every capture month."""
+    return read_latest(spark, f"{work_dir}/records", RECORDS_STORED).drop(RECORD_MONTH)
