@@ -10,7 +10,6 @@ from roadlens import schemas
 from roadlens.jobs.evidence import seeded_table
 from roadlens.jobs.media import CAPTURE_COLUMNS, run_time
 from roadlens.plans import reports as R
-from roadlens.plans import review as P
 from roadlens.sources import evidence_table as ET
 from roadlens.sources import tables
 from roadlens.sources.workspace import new_run_dir
@@ -39,7 +38,7 @@ def apply_reviews_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     evidence = tables.evidence_store(spark, tables_dir)
     state = f"{run}/review_state"
     S.apply_reviews_stream(reviews, evidence, state, f"{run}/checkpoint").awaitTermination()
-    return P.read_review_state(spark, state)
+    return S.read_review_state(spark, state)
 
 
 def capture_evidence_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

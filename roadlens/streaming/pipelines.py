@@ -26,7 +26,7 @@ from roadlens.plans.ingest import ingest_files
 from roadlens.plans.reports import ReportFolders
 from roadlens.sources.blobs import write_blobs
 from roadlens.sources.reports import path_exists, write_report
-from roadlens.sources.versioned import publish, read_latest
+from roadlens.sources.versioned import latest_paths, publish, read_latest
 
 
 def _start(df: DataFrame, batch_fn, checkpoint: str, mode: str = "append",
@@ -86,20 +86,49 @@ def ingest_evidence_stream(files: DataFrame, table: str, quarantine: str, checkp
     return _start(files, ingest, checkpoint, "append", available_now)
 
 
+STATE_MONTH = "capture_month"
+STATE_STORED = StructType(schemas.REVIEW_STATE.fields + [StructField(STATE_MONTH, DateType(), True)])
+
+
+def _with_month(df: DataFrame) -> DataFrame:
+    return df.withColumn(STATE_MONTH, F.trunc("timestamp", "month"))
+
+
 def apply_reviews_stream(reviews: DataFrame, evidence: DataFrame, state_path: str,
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the review state table current as verdicts arrive.
 
     The latest verdict and latest plate edit per evidence id are a streaming
     aggregate ordered by ``review_seq``, so a verdict that arrives late
-    cannot override a later one that arrived first. Each batch replaces the
-    state table from the evidence table and those aggregates."""
+    cannot override a later one that arrived first. The state table is
+    partitioned by the evidence's capture month and starts with every item
+    pending; each batch receives only the items whose aggregate changed and
+    republishes just the months those items belong to."""
+    spark = evidence.sparkSession
+    if not latest_paths(spark, state_path):
+        no_verdicts = spark.createDataFrame([], schemas.REVIEW_LOG)
+        publish(_with_month(Rv.apply_reviews(evidence, no_verdicts)), state_path, STATE_MONTH, 0)
     latest = Rv.latest_verdicts(reviews)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        Rv.current_state(evidence, batch).write.mode("overwrite").parquet(state_path)
-
-    return _start(latest, write, checkpoint, "complete", available_now)
+        version = batch_id + 1
+        changed = _with_month(Rv.current_state(
+            evidence.join(batch.select(F.col("evidence_id").alias("id")), "id", "left_semi"), batch
+        )).checkpoint(eager=True)
+        # A batch's items fall in a bounded set of capture months.
+        months = {f"{STATE_MONTH}={r[0]}" for r in changed.select(STATE_MONTH).distinct().collect()}
+        if not months:
+            return
+        previous = read_latest(spark, state_path, STATE_STORED, below=version, parts=months)
+        kept = previous.join(changed.select("id"), "id", "left_anti")
+        publish(kept.unionByName(changed.select(*kept.columns)), state_path, STATE_MONTH, version)
+
+    return _start(latest, write, checkpoint, "update", available_now)
+
+
+def read_review_state(spark: SparkSession, state_path: str) -> DataFrame:
+    """The review state ``apply_reviews_stream`` maintains."""
+    return read_latest(spark, state_path, STATE_STORED).drop(STATE_MONTH)
 
 
 RECORD_KEY = ["camera_id", "timestamp", "frame_index"]

@@ -92,6 +92,6 @@ def test_stream_state_equals_batch(spark, sf001, scratch):
     run()
     split_table(sf001, "review_log", src, 5, order_by="reviewed_at", first=3)
     run()
-    streamed = sorted(map(tuple, spark.read.parquet(state).collect()), key=str)
+    streamed = sorted(map(tuple, S.read_review_state(spark, state).collect()), key=str)
     batch = sorted(map(tuple, Rv.apply_reviews(store, tables.review_log(spark, sf001)).collect()), key=str)
     assert streamed == batch
