@@ -13,7 +13,6 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 READ_SCHEMA = "pos int, box array<array<double>>, text string, prob double, error string"
 

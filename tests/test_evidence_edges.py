@@ -5,7 +5,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from roadlens import schemas
 from roadlens.operators import evidence as E

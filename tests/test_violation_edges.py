@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from roadlens import schemas
 from roadlens.operators import violations as V
