@@ -167,15 +167,22 @@ def type_evidence_records(records: DataFrame) -> DataFrame:
     )
 
 
-def filter_cameras(records: DataFrame, cameras: Sequence[str] | None = None) -> DataFrame:
+def filter_cameras(records: DataFrame,
+                   cameras: Sequence[str] | DataFrame | None = None) -> DataFrame:
     """Rows of the chosen cameras; all rows when ``cameras`` is None, none
-    for an empty list. Matching is exact."""
+    for an empty list. Matching is exact. A long choice can be given as a
+    one-column DataFrame of camera ids; it is then a semi join, which the
+    planner broadcasts when the choice is small."""
     if cameras is None:
         return records
+    if isinstance(cameras, DataFrame):
+        chosen = cameras.select(F.col(cameras.columns[0]).alias("camera_id")).distinct()
+        return records.join(chosen, "camera_id", "left_semi").select(*records.columns)
     return records.where(F.col("camera_id").isin(list(cameras)))
 
 
-def evidence_count(records: DataFrame, cameras: Sequence[str] | None = None) -> DataFrame:
+def evidence_count(records: DataFrame,
+                   cameras: Sequence[str] | DataFrame | None = None) -> DataFrame:
     return filter_cameras(records, cameras).agg(F.count(F.lit(1)).alias("evidence_count"))
 
 

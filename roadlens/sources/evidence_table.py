@@ -71,3 +71,22 @@ def new_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
         .withColumn("id", F.col("__top") + 1 + F.monotonically_increasing_id())
         .drop("__top")
     )
+
+
+def append_evidence(rows: DataFrame, path: str, skip_existing: bool = True) -> None:
+    """Append evidence rows (the evidence columns, without ``id``) to the
+    table under fresh ids.
+
+    With ``skip_existing`` a detection (camera, time, frame, box) already in
+    the table, or repeated within ``rows``, is added once at most, so running
+    the same append twice adds nothing; without it every row is appended, as
+    a plain insert would."""
+    spark = rows.sparkSession
+    init_evidence_table(spark, path)
+    fields = [c for c in schemas.EVIDENCE_COLUMNS if c != "id"]
+    fresh = rows.select(*fields)
+    if skip_existing:
+        fresh = fresh.dropDuplicates(schemas.EVIDENCE_KEY)
+        fresh = fresh.join(existing_keys(spark, path, fresh), schemas.EVIDENCE_KEY, "left_anti")
+    fresh = fresh.checkpoint(eager=True)
+    append_rows(new_ids(fresh, read_evidence(spark, path)), path)

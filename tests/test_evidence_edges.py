@@ -210,3 +210,32 @@ def test_duplicates_and_media(spark):
     )
     got = {r.id: (r.has_crop, r.has_clip) for r in E.media_availability(ev, media).collect()}
     assert got == {9: (True, False), 3: (False, True), 4: (False, False)}
+
+
+def test_append_evidence_skips_stored_and_repeated(spark, scratch):
+    rows = spark.createDataFrame(
+        [(0, "c", 1, T0, [1, 2, 3, 4], 0.5, "car", "", None, None, None, None),
+         (0, "c", 1, T0, [1, 2, 3, 4], 0.7, "car", "", None, None, None, None),
+         (0, "c", 2, T0, [1, 2, 3, 4], 0.5, "car", None, None, None, None, None)],
+        schemas.EVIDENCE,
+    ).drop("id")
+    table = f"{scratch}/evidence"
+    ET.append_evidence(rows, table)
+    ET.append_evidence(rows, table)
+    assert ET.read_evidence(spark, table).count() == 2
+    ET.append_evidence(rows, table, skip_existing=False)
+    out = ET.read_evidence(spark, table)
+    assert out.count() == 5
+    assert out.select("id").distinct().count() == 5
+
+
+def test_camera_choice_as_a_table(spark):
+    recs = spark.createDataFrame(
+        [(0, "cam_1", 5, None, None, 0.5, "[1, 2, 3, 4]", "a.jpg"),
+         (1, "cam_2", 6, None, None, 0.5, "[1, 2, 3, 4]", "b.jpg"),
+         (2, "cam_2", 7, None, None, 0.5, "[1, 2, 3, 4]", "c.jpg")],
+        schemas.FRAME_RECORDS,
+    )
+    chosen = spark.createDataFrame([("cam_2",), ("cam_2",), ("cam_9",)], "cam string")
+    assert sorted(r.frame_id for r in E.filter_cameras(recs, chosen).collect()) == [6, 7]
+    assert E.evidence_count(recs, chosen).first()[0] == 2
