@@ -7,6 +7,7 @@ from roadlens.functions.paths import file_name, same_file_key
 from roadlens.functions.plates import normalize_plate
 from roadlens.functions.times import (
     add_seconds,
+    default_capture_time,
     iso_text,
     parse_event_time,
     parse_iso_time,
@@ -15,6 +16,7 @@ from roadlens.functions.times import (
 
 __all__ = [
     "add_seconds",
+    "default_capture_time",
     "file_name",
     "format_bbox",
     "grid_bin",

@@ -61,3 +61,14 @@ def add_seconds(ts: Column | str, seconds: Column) -> Column:
     """``ts`` plus a fractional number of seconds, to the nearest microsecond."""
     micros = F.round(seconds * 1000000).cast("long")
     return F.timestamp_add("MICROSECOND", micros, _col(ts))
+
+
+def default_capture_time(ts: Column | str, now=None) -> Column:
+    """A detection's capture time, or ``now`` when it has none. Pass the
+    run's logical time as ``now`` so reruns repeat; without it the current
+    UTC time (to the second) is used."""
+    import datetime as dt
+
+    if now is None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    return F.coalesce(_col(ts), F.lit(now).cast("timestamp_ntz"))

@@ -16,7 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens import schemas
-from roadlens.functions import add_seconds, format_bbox, iso_text, seconds_text
+from roadlens.functions import (
+    add_seconds,
+    default_capture_time,
+    format_bbox,
+    iso_text,
+    seconds_text,
+)
 
 # Crop outcomes other than success.
 FRAME_MISSING = "frame_missing"
@@ -237,40 +243,50 @@ def clip_requests(detections: DataFrame, videos: DataFrame, clip_seconds: int =
     )
 
 
-def capture_records(detections: DataFrame, videos: DataFrame, root: str = "evidence",
-                    run_time: dt.datetime | None = None) -> DataFrame:
-    """Evidence records for detections: the folder, crop and clip paths each
-    would be saved under.
-
-    Equal rows count once. A missing time becomes ``run_time``. Boxes of one
-    frame (same camera, time and frame) are ranked by box, confidence, class
-    and video path; the first is named by the frame index, the others get
-    '_<rank>', so no two records share a file. The window is partitioned by
-    that frame key, so each window holds only one frame's boxes."""
-    if run_time is None:
-        run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    cov = covering_videos(detections.select(*schemas.DETECTION_COLUMNS), videos)
-    ts = F.coalesce(F.col("timestamp"), F.lit(run_time).cast("timestamp_ntz"))
-    with_ts = cov.withColumn("__raw_ts", F.col("timestamp")).withColumn("timestamp", ts)
+def evidence_paths(records: DataFrame, root: str = "evidence") -> DataFrame:
+    """Add the folder and file names a capture is saved under.
+
+    ``evidence_dir`` is ``root/<camera>/<ISO time>`` with ':' made '-'. Boxes
+    of one frame (same camera, time and frame) are ranked by box, confidence,
+    class and video path, nulls first; the first is named by the frame index
+    (``n``), the others ``n_<rank>``, so no two records share a file. Adds
+    ``crop_path``, ``meta_path`` and ``clip_path`` (only when a covering
+    recording was found, i.e. ``clip_error`` is null). The window is
+    partitioned by the frame key, so each holds one frame's boxes."""
     frame_key = Window.partitionBy("camera_id", "timestamp", "frame_index").orderBy(
         F.asc_nulls_first("bbox"), F.asc_nulls_first("detection_confidence"),
         F.asc_nulls_first("class"), F.asc_nulls_first("video_path"), F.asc_nulls_first("__raw_ts"),
     )
-    ranked = with_ts.withColumn("__r", F.row_number().over(frame_key))
+    ranked = records.withColumn("__r", F.row_number().over(frame_key))
     n = F.when(F.col("__r") == 1, F.col("frame_index").cast("string")).otherwise(
         F.concat(F.col("frame_index").cast("string"), F.lit("_"), F.col("__r").cast("string"))
     )
     ev_dir = F.concat_ws("/", F.lit(root.rstrip("/")), F.col("camera_id"),
                          F.translate(iso_text("timestamp"), ":", "-"))
     named = ranked.withColumn("evidence_dir", ev_dir).withColumn("__n", n)
-    covered = F.col("clip_error").isNull()
-    return named.select(
+
+    def file(prefix: str, ext: str) -> Column:
+        return F.concat(F.col("evidence_dir"), F.lit(f"/{prefix}_"), F.col("__n"), F.lit(ext))
+
+    return named.withColumn("crop_path", file("crop", ".jpg")).withColumn(
+        "clip_path", F.when(F.col("clip_error").isNull(), file("clip", ".mp4"))
+    ).withColumn("meta_path", file("meta", ".json")).drop("__r", "__n")
+
+
+def capture_records(detections: DataFrame, videos: DataFrame, root: str = "evidence",
+                    run_time: dt.datetime | None = None) -> DataFrame:
+    """Evidence records for detections: the folder, crop and clip paths each
+    would be saved under (see ``evidence_paths``).
+
+    Equal rows count once. A missing time becomes ``run_time``; the clip is
+    looked up on the detection's own time."""
+    cov = covering_videos(detections.select(*schemas.DETECTION_COLUMNS), videos)
+    timed = cov.withColumn("__raw_ts", F.col("timestamp")).withColumn(
+        "timestamp", default_capture_time("timestamp", run_time)
+    )
+    return evidence_paths(timed, root).select(
         "camera_id", "frame_index", "timestamp", "bbox", "detection_confidence", "class",
-        "evidence_dir",
-        F.concat(F.col("evidence_dir"), F.lit("/crop_"), F.col("__n"), F.lit(".jpg")).alias("crop_path"),
-        F.when(covered, F.concat(F.col("evidence_dir"), F.lit("/clip_"), F.col("__n"), F.lit(".mp4"))).alias("clip_path"),
-        "clip_error",
-        F.concat(F.col("evidence_dir"), F.lit("/meta_"), F.col("__n"), F.lit(".json")).alias("meta_path"),
+        "evidence_dir", "crop_path", "clip_path", "clip_error", "meta_path",
         "video_path", "source_video", "video_started_at",
     )
 

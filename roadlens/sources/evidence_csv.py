@@ -4,6 +4,7 @@ text. Nulls are written as ``\\N`` so that '' and null stay distinct."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlens import schemas
 from roadlens.functions import format_bbox, seconds_text
@@ -32,6 +33,22 @@ def evidence_export_rows(evidence: DataFrame) -> DataFrame:
     )
 
 
+def export_csv(rows: DataFrame, path: str) -> None:
+    """Replace ``path`` with ``rows`` as header CSV parts in export form:
+    every zone-less time to the second and every integer-list column (a
+    box) as '[x1, y1, x2, y2]' text; other columns as they are."""
+    cols = []
+    for field in rows.schema.fields:
+        kind = field.dataType.simpleString()
+        if kind == "timestamp_ntz":
+            cols.append(seconds_text(field.name).alias(field.name))
+        elif kind in ("array<int>", "array<bigint>"):
+            cols.append(format_bbox(field.name).alias(field.name))
+        else:
+            cols.append(F.col(field.name))
+    write_csv(rows.select(*cols), path)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace ``path`` with header CSV parts, one per partition."""
     rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

@@ -1,6 +1,6 @@
 """Evidence sidecar files: one JSON object per detection.
 
-``read_sidecar_folder`` finds every file under an evidence folder, at any
+``read_sidecars`` finds every file under an evidence folder, at any
 depth, as one row per file (path, arrival time, whole text), the shape the
 validation step takes. ``write_sidecars`` writes evidence metadata as JSON
 Lines grouped in one folder per camera, and ``read_written_sidecars`` reads
@@ -27,7 +27,7 @@ def _file_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def read_sidecar_folder(spark: SparkSession, root: str) -> DataFrame:
+def read_sidecars(spark: SparkSession, root: str) -> DataFrame:
     """Every ``*.json`` file under ``root`` as (file_path, modified_at,
     content); a missing folder gives no rows."""
     if not path_exists(spark, root):
@@ -40,7 +40,7 @@ def read_sidecar_folder(spark: SparkSession, root: str) -> DataFrame:
     return _file_rows(raw)
 
 
-def stream_sidecar_folder(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_sidecars(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The same rows as a stream: each micro-batch holds files that arrived
     since the last one, oldest first."""
     reader = (

@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from roadlens import schemas
 
 
+def read_violations(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+    """The violation log at ``path`` as header CSV (``fmt="csv"``) or
+    Parquet, always with the declared schema."""
+    if fmt == "parquet":
+        return spark.read.schema(schemas.VIOLATION_LOG).parquet(path)
+    if fmt != "csv":
+        raise ValueError(f"unsupported format {fmt!r}")
+    return read_violation_csv(spark, path)
+
+
 def read_violation_csv(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV with the declared violation schema: no inference pass, and
     the time stays text until it is parsed leniently. Fields that do not

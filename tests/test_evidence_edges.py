@@ -11,7 +11,7 @@ from roadlens.operators import evidence as E
 from roadlens.plans.ingest import ingest_files
 from roadlens.sources import evidence_table as ET
 from roadlens.sources import tables
-from roadlens.sources.sidecars import read_sidecar_folder, read_written_sidecars, write_sidecars
+from roadlens.sources.sidecars import read_sidecars, read_written_sidecars, write_sidecars
 from roadlens.streaming import pipelines as S
 from tests.helpers import split_table
 
@@ -122,7 +122,7 @@ def test_ingest_skips_detections_already_stored(spark, files, scratch):
 
 
 def test_missing_folder_is_a_no_op(spark, scratch):
-    assert read_sidecar_folder(spark, f"{scratch}/nothing").count() == 0
+    assert read_sidecars(spark, f"{scratch}/nothing").count() == 0
 
 
 def test_folder_reader_feeds_validation(spark, scratch):
@@ -131,7 +131,7 @@ def test_folder_reader_feeds_validation(spark, scratch):
         os.makedirs(os.path.dirname(full), exist_ok=True)
         with open(full, "w") as fh:
             fh.write(content)
-    found = read_sidecar_folder(spark, f"{scratch}/ev")
+    found = read_sidecars(spark, f"{scratch}/ev")
     # Spark's file listing skips names starting with '_' or '.', and empty
     # files give no row; '.txt' names are filtered by the glob.
     errors = [r.error for r in E.validate_evidence(found).collect()]
@@ -239,3 +239,17 @@ def test_camera_choice_as_a_table(spark):
     chosen = spark.createDataFrame([("cam_2",), ("cam_2",), ("cam_9",)], "cam string")
     assert sorted(r.frame_id for r in E.filter_cameras(recs, chosen).collect()) == [6, 7]
     assert E.evidence_count(recs, chosen).first()[0] == 2
+
+
+def test_export_csv_formats_times_and_boxes(spark, scratch):
+    from roadlens.sources.evidence_csv import export_csv, read_csv
+
+    rows = spark.createDataFrame(
+        [(1, dt.datetime(2025, 3, 30, 2, 30, 0, 999999), [1, 2, 3, 4], ""),
+         (2, None, None, None)],
+        "id bigint, timestamp timestamp_ntz, bbox array<int>, crop_path string",
+    )
+    export_csv(rows, f"{scratch}/out")
+    back = read_csv(spark, f"{scratch}/out", "id bigint, timestamp string, bbox string, crop_path string")
+    assert sorted(map(tuple, back.collect()), key=str) == [
+        (1, "2025-03-30 02:30:00", "[1, 2, 3, 4]", ""), (2, None, None, None)]
