@@ -55,7 +55,11 @@ def ingest_files(files: DataFrame, table: str, quarantine: str,
     would."""
     spark = files.sparkSession
     ET.init_evidence_table(spark, table)
-    parsed = parse_sidecars(files).checkpoint(eager=True)
+    # Only failing files need their text (for the quarantine), so valid
+    # files are checkpointed as parsed fields alone.
+    parsed = parse_sidecars(files).withColumn(
+        "content", F.when(F.col("error").isNotNull(), F.col("content"))
+    ).checkpoint(eager=True)
     quarantine_failures(parsed, quarantine)
     valid = parsed.where(F.col("error").isNull())
     if skip_existing:
