@@ -97,3 +97,26 @@ SELECT camera_id, frame_index, ts AS timestamp, bbox, detection_confidence, clas
        WHEN source_video IS NULL THEN 'no_covering_video' END AS clip_error
 FROM named
 """
+
+# The evidence table after appending captured records, without the (open)
+# ids of new rows: one record per new natural key, most confident first,
+# then smallest crop path.
+APPENDED_CAPTURE_ROWS_SQL = f"""
+WITH cap AS ({CAPTURE_EVIDENCE_SQL}),
+picked AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY camera_id, timestamp, frame_index, bbox
+                                 ORDER BY detection_confidence DESC, crop_path) AS rn
+    FROM cap) WHERE rn = 1
+),
+fresh AS (
+  SELECT p.* FROM picked p WHERE NOT EXISTS (
+    SELECT 1 FROM evidence_store e WHERE e.camera_id = p.camera_id AND e.timestamp = p.timestamp
+      AND e.frame_index = p.frame_index AND e.bbox = p.bbox)
+)
+SELECT camera_id, frame_index, timestamp, bbox, detection_confidence, class, crop_path,
+       evidence_dir, clip_path, clip_error, plate_text FROM evidence_store
+UNION ALL
+SELECT camera_id, frame_index, timestamp, bbox, detection_confidence, class, crop_path,
+       evidence_dir, clip_path, clip_error, NULL::VARCHAR FROM fresh
+"""

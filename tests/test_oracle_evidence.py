@@ -57,3 +57,10 @@ def test_ingest_rows_match_reference_sql(spark, sf001, job):
     """Ingest output without the ids, whose values are open."""
     table = job(spark, sf001).drop("id")
     assert_same(table, sf001, evidence_sql.INGESTED_ROWS_SQL)
+
+
+def test_appended_capture_rows_match_reference_sql(spark, sf001):
+    from roadlens.jobs import media_sql
+
+    table = media.append_captured_evidence(spark, sf001).drop("id")
+    assert_same(table, sf001, media_sql.APPENDED_CAPTURE_ROWS_SQL)
