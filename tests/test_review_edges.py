@@ -95,3 +95,34 @@ def test_stream_state_equals_batch(spark, sf001, scratch):
     streamed = sorted(map(tuple, S.read_review_state(spark, state).collect()), key=str)
     batch = sorted(map(tuple, Rv.apply_reviews(store, tables.review_log(spark, sf001)).collect()), key=str)
     assert streamed == batch
+
+
+def test_recorded_verdicts_feed_the_state(spark, scratch):
+    from roadlens.sources.review_log import append_verdicts, read_review_log
+
+    log = f"{scratch}/review_log"
+    first = spark.createDataFrame([(1, "accepted", "ok", "AB12", "r1"), (2, "rejected", "", None, "r2")],
+                                  "evidence_id bigint, status string, notes string, plate_text string, reviewer string")
+    append_verdicts(first, log, dt.datetime(2026, 1, 1))
+    second = spark.createDataFrame([(1, "rejected", "second look", None, "r3")],
+                                   "evidence_id bigint, status string, notes string, plate_text string, reviewer string")
+    append_verdicts(second, log, dt.datetime(2026, 1, 2))
+    rows = read_review_log(spark, log).collect()
+    assert len({r.review_seq for r in rows}) == 3
+    state = {r.id: r for r in Rv.apply_reviews(evidence(spark), read_review_log(spark, log)).collect()}
+    assert (state[1].status, state[1].notes, state[1].plate_text) == ("rejected", "second look", "AB12")
+    assert state[2].status == "rejected"
+    with pytest.raises(ValueError):
+        append_verdicts(spark.createDataFrame(
+            [(3, "approve", "", None, "r1")],
+            "evidence_id bigint, status string, notes string, plate_text string, reviewer string"), log)
+    assert read_review_log(spark, log).count() == 3
+
+
+def test_command_line_lists_and_runs(capsys, spark, sf001, scratch):
+    from roadlens.__main__ import main
+
+    assert main(["list"]) == 0
+    assert "violation_reports" in capsys.readouterr().out
+    assert main(["run", "review_status_counts", sf001, "--out", f"{scratch}/counts"]) == 0
+    assert spark.read.parquet(f"{scratch}/counts").count() == 3
