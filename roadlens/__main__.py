@@ -4,8 +4,8 @@
     python -m roadlens run violation_reports /data/tables --out /data/out/reports
 
 ``run`` starts (or joins) a Spark session, runs the job over the tables in
-the folder and writes its result as Parquet (or CSV) at ``--out``, or shows
-the first rows when no output is given. Jobs are the ``(spark, tables_dir)``
+the folder and writes its result as Parquet (or CSV) at ``--out`` (which
+must not exist yet), or shows the first rows when no output is given. Jobs are the ``(spark, tables_dir)``
 functions of ``roadlens.jobs``.
 """
 
@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"roadlens-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.tables_dir)
     if args.out:
-        writer = result.write.mode("overwrite")
+        writer = result.write
         if args.format == "csv":
             writer.option("header", "true").option("nullValue", "\\N").csv(args.out)
         else:

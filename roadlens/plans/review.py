@@ -10,6 +10,8 @@ from roadlens.functions import format_bbox, normalize_plate, seconds_text
 from roadlens.operators.plates import best_plate
 from roadlens.operators.review import apply_reviews
 from roadlens.sources.evidence_csv import write_csv
+from roadlens.sources.reports import current_folder
+from roadlens.sources.versioned import next_version_dir
 
 ACCEPTED_EXPORT_SCHEMA = schemas._struct(
     "id bigint, camera_id string, timestamp string, bbox string, class string, "
@@ -17,14 +19,19 @@ ACCEPTED_EXPORT_SCHEMA = schemas._struct(
 )
 
 
-def write_review_state(evidence: DataFrame, reviews: DataFrame, path: str) -> None:
-    """Replace the review state table at ``path``; the verdict log itself is
-    only ever read."""
-    apply_reviews(evidence, reviews).write.mode("overwrite").parquet(path)
+def write_review_state(evidence: DataFrame, reviews: DataFrame, path: str) -> str:
+    """Write the review state as a new version of the table at ``path``
+    (readers take the newest); the verdict log itself is only ever read."""
+    target = next_version_dir(evidence.sparkSession, path)
+    apply_reviews(evidence, reviews).write.parquet(target)
+    return target
 
 
 def read_review_state(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.REVIEW_STATE).parquet(path)
+    folder = current_folder(spark, path)
+    if folder is None:
+        return spark.createDataFrame([], schemas.REVIEW_STATE)
+    return spark.read.schema(schemas.REVIEW_STATE).parquet(folder)
 
 
 def accepted_export_rows(evidence: DataFrame, reviews: DataFrame, reads: DataFrame) -> DataFrame:
@@ -47,8 +54,9 @@ def accepted_export_rows(evidence: DataFrame, reviews: DataFrame, reads: DataFra
     )
 
 
-def export_accepted(evidence: DataFrame, reviews: DataFrame, reads: DataFrame, path: str) -> None:
-    write_csv(accepted_export_rows(evidence, reviews, reads), path)
+def export_accepted(evidence: DataFrame, reviews: DataFrame, reads: DataFrame, path: str) -> str:
+    """Write the accepted export as a new version of ``path``."""
+    return write_csv(accepted_export_rows(evidence, reviews, reads), path)
 
 
 def repeat_plates(evidence: DataFrame, reviews: DataFrame, reads: DataFrame,

@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 from roadlens import schemas
 from roadlens.functions import format_bbox, seconds_text
 from roadlens.operators.evidence import type_evidence_records
-from roadlens.sources.reports import CSV_OPTIONS, path_exists
+from roadlens.sources.reports import CSV_OPTIONS, current_folder
+from roadlens.sources.versioned import next_version_dir
 
 
 def read_evidence_csv(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
     """Rows of evidence CSV exports as typed evidence columns. A missing
     folder is an error unless ``missing_ok``, then an empty table."""
-    if not path_exists(spark, path):
+    folder = current_folder(spark, path)
+    if folder is None:
         if not missing_ok:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schemas.EVIDENCE_CSV_TYPED)
-    raw = spark.read.schema(schemas.FRAME_RECORDS).options(**CSV_OPTIONS).csv(path)
+    raw = spark.read.schema(schemas.FRAME_RECORDS).options(**CSV_OPTIONS).csv(folder)
     return type_evidence_records(raw)
 
 
@@ -33,8 +35,8 @@ def evidence_export_rows(evidence: DataFrame) -> DataFrame:
     )
 
 
-def export_csv(rows: DataFrame, path: str) -> None:
-    """Replace ``path`` with ``rows`` as header CSV parts in export form:
+def export_csv(rows: DataFrame, path: str) -> str:
+    """Write ``rows`` as a new version of ``path``, header CSV in export form:
     every zone-less time to the second and every integer-list column (a
     box) as '[x1, y1, x2, y2]' text; other columns as they are."""
     cols = []
@@ -46,13 +48,20 @@ def export_csv(rows: DataFrame, path: str) -> None:
             cols.append(format_bbox(field.name).alias(field.name))
         else:
             cols.append(F.col(field.name))
-    write_csv(rows.select(*cols), path)
+    return write_csv(rows.select(*cols), path)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace ``path`` with header CSV parts, one per partition."""
-    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def write_csv(rows: DataFrame, path: str) -> str:
+    """Write header CSV parts (one per partition) as a new version of
+    ``path``, which replaces the export for readers; returns the folder."""
+    target = next_version_dir(rows.sparkSession, path)
+    rows.write.options(**CSV_OPTIONS).csv(target)
+    return target
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """The current version of a CSV export with declared types."""
+    folder = current_folder(spark, path)
+    if folder is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(folder)

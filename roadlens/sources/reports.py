@@ -1,7 +1,10 @@
 """Header-CSV reports: small aggregate tables written as one sorted file.
 
-Nulls are written as ``\\N`` so that a null text and an empty text read back
-as themselves; every other value is plain CSV.
+A report folder holds numbered versions (``v=1``, ``v=2``, ...); each write
+adds the next version and readers take the newest complete one, so a rerun
+replaces the report without deleting the earlier output. Nulls are written
+as ``\\N`` so that a null text and an empty text read back as themselves;
+every other value is plain CSV.
 """
 
 from __future__ import annotations
@@ -17,16 +20,21 @@ CSV_OPTIONS = {"header": "true", "nullValue": NULL_MARK}
 
 
 def write_report(report: DataFrame, path: str, order_by: Sequence = (),
-                 single_file: bool = True) -> None:
-    """Replace ``path`` with the report as header CSV, sorted by ``order_by``.
+                 single_file: bool = True) -> str:
+    """Write the report as a new version of ``path``: header CSV sorted by
+    ``order_by``. Returns the version folder.
 
     A report is an aggregate (hours, cells, types), so one file is cheap: the
     ``repartition(1)`` adds a shuffle boundary, which keeps the aggregation
     above it parallel instead of collapsing it into one task."""
+    from roadlens.sources.versioned import next_version_dir
+
     out = report.repartition(1) if single_file else report
     if order_by:
         out = out.sortWithinPartitions(*order_by)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    target = next_version_dir(report.sparkSession, path)
+    out.write.options(**CSV_OPTIONS).csv(target)
+    return target
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -36,16 +44,28 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Every ``part-*.csv`` of a report folder with declared types; an absent
-    folder gives a typed empty table."""
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder holding a sink's current files: its newest complete
+    version, or ``path`` itself when it holds files written without
+    versions; None when nothing is there."""
+    from roadlens.sources.versioned import latest_version_dir
+
     if not _exists(spark, path):
+        return None
+    return latest_version_dir(spark, path) or path
+
+
+def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Every ``part-*.csv`` of the report's current version with declared
+    types; an absent folder gives a typed empty table."""
+    folder = current_folder(spark, path)
+    if folder is None:
         return spark.createDataFrame([], schema)
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("pathGlobFilter", "part-*.csv")
-        .csv(path)
+        .csv(folder)
     )
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens import schemas
-from roadlens.sources.reports import path_exists
+from roadlens.sources.reports import current_folder, path_exists
+from roadlens.sources.versioned import next_version_dir
 
 # Six fraction digits, so times are not cut to milliseconds.
 NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -52,22 +53,28 @@ def stream_sidecars(spark: SparkSession, root: str, files_per_batch: int | None
     return _file_rows(reader.text(root, wholetext=True))
 
 
-def write_sidecars(evidence: DataFrame, root: str) -> None:
-    """Replace ``root`` with the rows' metadata as JSON Lines, one subfolder
-    per camera. Absent optional fields are omitted; times keep microseconds."""
+def write_sidecars(evidence: DataFrame, root: str) -> str:
+    """Write the rows' metadata as JSON Lines, one subfolder per camera, as a
+    new version of ``root`` (which replaces the export for readers without
+    deleting the old one). Absent optional fields are omitted; times keep
+    microseconds. Returns the version folder."""
+    target = next_version_dir(evidence.sparkSession, root)
     (
-        evidence.write.mode("overwrite")
-        .partitionBy("camera_id")
+        evidence.write.partitionBy("camera_id")
         .option("timestampNTZFormat", NTZ_FORMAT)
-        .json(root)
+        .json(target)
     )
+    return target
 
 
 def read_written_sidecars(spark: SparkSession, root: str) -> DataFrame:
-    """Read ``write_sidecars`` output back with the evidence schema."""
+    """Read the current ``write_sidecars`` output with the evidence schema."""
+    folder = current_folder(spark, root)
+    if folder is None:
+        return spark.createDataFrame([], schemas.EVIDENCE)
     return (
         spark.read.schema(schemas.EVIDENCE)
         .option("timestampNTZFormat", NTZ_FORMAT)
-        .json(root)
+        .json(folder)
         .select(*schemas.EVIDENCE_COLUMNS)
     )

@@ -76,3 +76,38 @@ def read_latest(spark: SparkSession, base: str, schema: StructType, below: int |
         .parquet(*paths)
         .drop("v")
     )
+
+
+def _version_numbers(spark: SparkSession, base: str) -> list[int]:
+    if not path_exists(spark, base):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v=") and name[2:].isdigit():
+            found.append(int(name[2:]))
+    return sorted(found)
+
+
+def next_version_dir(spark: SparkSession, base: str) -> str:
+    """A new, empty version folder under ``base`` (``base/v=<n>``, one above
+    the newest). Writing there replaces the output for readers without
+    removing the earlier version; versions assume one writer at a time."""
+    found = _version_numbers(spark, base)
+    return f"{base.rstrip('/')}/v={(found[-1] + 1) if found else 1}"
+
+
+def latest_version_dir(spark: SparkSession, base: str) -> str | None:
+    """The newest complete version folder under ``base`` (one holding
+    ``_SUCCESS``), or None."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for n in reversed(_version_numbers(spark, base)):
+        candidate = f"{base.rstrip('/')}/v={n}"
+        marker = jvm.org.apache.hadoop.fs.Path(f"{candidate}/_SUCCESS")
+        if marker.getFileSystem(conf).exists(marker):
+            return candidate
+    return None

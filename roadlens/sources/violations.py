@@ -31,8 +31,11 @@ def read_violation_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_violation_csv(log: DataFrame, path: str) -> None:
-    """Replace ``path`` with the log as header CSV parts."""
-    log.select(*[F.col(c) for c in schemas.VIOLATION_COLUMNS]).write.mode("overwrite").option(
-        "header", "true"
-    ).csv(path)
+def write_violation_csv(log: DataFrame, path: str) -> str:
+    """Write the log as header CSV parts into a new version folder of
+    ``path``; returns that folder."""
+    from roadlens.sources.versioned import next_version_dir
+
+    target = next_version_dir(log.sparkSession, path)
+    log.select(*[F.col(c) for c in schemas.VIOLATION_COLUMNS]).write.option("header", "true").csv(target)
+    return target

@@ -174,7 +174,7 @@ def test_write_sidecars_round_trip(spark, scratch):
     write_sidecars(rows, f"{scratch}/side")
     back = read_written_sidecars(spark, f"{scratch}/side")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
-    folders = sorted(d for d in os.listdir(f"{scratch}/side") if d.startswith("camera_id="))
+    folders = sorted(d for d in os.listdir(f"{scratch}/side/v=2") if d.startswith("camera_id="))
     assert folders == ["camera_id=cam 2", "camera_id=cam_1"]
 
 

@@ -85,7 +85,7 @@ def test_peak_and_total_on_ties_and_empty(spark):
 def test_reports_written_sorted_single_file_and_replaced(spark, log, scratch):
     folders = R.violation_reports(log, f"{scratch}/reports", threshold=0)
     for folder in (folders.hourly, folders.hotspots, folders.types):
-        parts = [f for f in os.listdir(folder) if f.startswith("part-")]
+        parts = [f for f in os.listdir(f"{folder}/v=1") if f.startswith("part-")]
         assert len(parts) == 1
     hours = [r.hour for r in read_report(spark, folders.hourly, schemas.HOURLY_REPORT).collect()]
     assert hours == sorted(hours)
@@ -95,6 +95,8 @@ def test_reports_written_sorted_single_file_and_replaced(spark, log, scratch):
     assert long.where("report = 'types' AND violation_type IS NULL").count() == 1
     R.violation_reports(log.limit(0), f"{scratch}/reports", threshold=0)
     assert R.read_reports(spark, folders).count() == 0
+    # the earlier output is superseded, not deleted
+    assert os.path.isdir(f"{folders.hourly}/v=1") and os.path.isdir(f"{folders.hourly}/v=2")
 
 
 def test_absent_report_reads_empty(spark, scratch):
