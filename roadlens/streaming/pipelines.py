@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
 from roadlens import schemas
-from roadlens.functions import parse_event_time
 from roadlens.operators import media as M
 from roadlens.operators import review as Rv
 from roadlens.operators import violations as V
@@ -48,13 +47,7 @@ def violation_reports_stream(log: DataFrame, out_root: str, checkpoint: str,
     counted into the (hour, cell, place, type) pre-aggregate, whose complete
     current value is small; every batch rewrites the three reports from it."""
     folders = ReportFolders(out_root)
-    parsed = parse_event_time("timestamp")
-    clean = V.grid_bins(
-        V.time_features(
-            V.with_event_time(log.where(V.complete_rows(log) & parsed.isNotNull()).dropDuplicates())
-        )
-    )
-    cube = V.violation_cube(clean)
+    cube = V.violation_cube(V.clean_violations(log))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         current = batch.checkpoint(eager=True)
