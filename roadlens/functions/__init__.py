@@ -9,9 +9,11 @@ from roadlens.functions.times import (
     add_seconds,
     default_capture_time,
     iso_text,
+    ntz_literal,
     parse_event_time,
     parse_iso_time,
     seconds_text,
+    wall_clock_micros,
 )
 
 __all__ = [
@@ -22,9 +24,11 @@ __all__ = [
     "grid_bin",
     "iso_text",
     "normalize_plate",
+    "ntz_literal",
     "parse_bbox",
     "parse_event_time",
     "parse_iso_time",
     "same_file_key",
     "seconds_text",
+    "wall_clock_micros",
 ]

@@ -71,4 +71,25 @@ def default_capture_time(ts: Column | str, now=None) -> Column:
 
     if now is None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    return F.coalesce(_col(ts), F.lit(now).cast("timestamp_ntz"))
+    return F.coalesce(_col(ts), ntz_literal(now))
+
+
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 on the wall clock, with no time
+    zone: days from the date part plus the time of day. Differences of these
+    are exact wall-clock differences, even across clock-change hours, which
+    ``timestamp_diff`` would pass through the session zone."""
+    t = _col(ts)
+    day = F.unix_date(F.to_date(t)).cast("long")
+    time_of_day = (
+        F.hour(t).cast("long") * 3600000000
+        + F.minute(t).cast("long") * 60000000
+        + (F.date_part(F.lit("SECOND"), t) * 1000000).cast("long")
+    )
+    return day * 86400000000 + time_of_day
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal for a naive ``datetime``, built from its
+    text so that neither the driver's nor the session's time zone moves it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -22,6 +22,7 @@ from roadlens.functions import (
     format_bbox,
     iso_text,
     seconds_text,
+    wall_clock_micros,
 )
 
 # Crop outcomes other than success.
@@ -177,10 +178,14 @@ def _ddl(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
+def _hour_number(ts: Column) -> Column:
+    """Whole wall-clock hours since 1970, with no time zone involved."""
+    return F.floor(wall_clock_micros(ts) / 3600000000).cast("long")
+
+
 def _hour_buckets(start: Column, end: Column) -> Column:
-    """Every clock hour a [start, end) span touches."""
-    return F.sequence(F.date_trunc("hour", start), F.date_trunc("hour", end),
-                      F.expr("INTERVAL 1 HOUR"))
+    """Every hour number a [start, end) span touches."""
+    return F.sequence(_hour_number(start), _hour_number(end))
 
 
 def covering_videos(detections: DataFrame, videos: DataFrame) -> DataFrame:
@@ -201,7 +206,7 @@ def covering_videos(detections: DataFrame, videos: DataFrame) -> DataFrame:
         add_seconds(F.col("started_at"), F.col("total_frames") / F.col("fps")).alias("__end"),
     )
     spans = usable.withColumn("__hour", F.explode(_hour_buckets(F.col("__start"), F.col("__end"))))
-    keyed = distinct.withColumn("__hour", F.date_trunc("hour", F.col("timestamp")))
+    keyed = distinct.withColumn("__hour", _hour_number(F.col("timestamp")))
     cond = (
         (keyed["camera_id"] == spans["__cam"])
         & (keyed["__hour"] == spans["__hour"])
@@ -230,7 +235,7 @@ def clip_requests(detections: DataFrame, videos: DataFrame, clip_seconds: int =
     """One row per detection row: the covering recording and the offset
     into it where the clip starts, or why there is none."""
     cov = covering_videos(detections, videos)
-    offset = F.timestamp_diff("MICROSECOND", F.col("video_started_at"), F.col("timestamp")) / 1e6
+    offset = (wall_clock_micros("timestamp") - wall_clock_micros("video_started_at")) / 1e6
     return cov.select(
         "*",
         F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("__copies"))).alias("__n"),

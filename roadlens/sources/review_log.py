@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens import schemas
+from roadlens.functions import ntz_literal
 from roadlens.operators.review import VERDICTS
 from roadlens.sources.reports import path_exists
 
@@ -41,6 +42,6 @@ def append_verdicts(verdicts: DataFrame, path: str, reviewed_at: dt.datetime | N
     rows = staged.crossJoin(F.broadcast(top)).select(
         (F.col("__top") + 1 + F.monotonically_increasing_id()).alias("review_seq"),
         F.col("evidence_id").cast("bigint"), "status", "notes", "plate_text", "reviewer",
-        F.lit(reviewed_at).cast("timestamp_ntz").alias("reviewed_at"),
+        ntz_literal(reviewed_at).alias("reviewed_at"),
     )
     rows.write.mode("append").parquet(path)

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
 from roadlens import schemas
+from roadlens.functions import default_capture_time, ntz_literal
 from roadlens.operators import media as M
 from roadlens.operators import review as Rv
 from roadlens.operators import violations as V
@@ -138,7 +139,7 @@ def _stable_run_time(spark: SparkSession, work_dir: str, run_time: dt.datetime |
         return spark.read.parquet(path).first()[0]
     if run_time is None:
         run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    spark.createDataFrame([(run_time,)], "run_time timestamp_ntz").write.parquet(path)
+    spark.range(1).select(ntz_literal(run_time).alias("run_time")).write.parquet(path)
     return run_time
 
 
@@ -159,7 +160,7 @@ def capture_evidence_stream(detections: DataFrame, videos: DataFrame, work_dir:
     run_time = _stable_run_time(detections.sparkSession, work_dir, run_time)
     log_path = f"{work_dir}/detections"
     versions_path = f"{work_dir}/records"
-    fixed_ts = F.coalesce(F.col("timestamp"), F.lit(run_time).cast("timestamp_ntz"))
+    fixed_ts = default_capture_time("timestamp", run_time)
 
     def capture(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

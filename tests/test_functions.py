@@ -115,3 +115,20 @@ def test_paths(spark):
         "string",
     ).select(same_file_key(F.col("x")))
     assert {r[0] for r in keys.collect()} == {"ev/cam/a.jpg"}
+
+
+def test_zone_free_literals_and_differences(spark):
+    from roadlens.functions import ntz_literal, wall_clock_micros
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        gap = dt.datetime(2025, 3, 9, 2, 30, 0, 5)
+        row = spark.range(1).select(
+            ntz_literal(gap).alias("t"),
+            (wall_clock_micros(ntz_literal(gap)) - wall_clock_micros(ntz_literal(dt.datetime(2025, 3, 9)))).alias("d"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row.t == gap
+    assert row.d == (2 * 3600 + 30 * 60) * 1000000 + 5

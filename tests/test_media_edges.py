@@ -218,3 +218,20 @@ def test_append_captured_twice_adds_nothing(spark, sf001, scratch):
     assert counts == first > tables.evidence_store(spark, sf001).count()
     ids = ET.read_evidence(spark, table).select("id")
     assert ids.distinct().count() == ids.count()
+
+
+def test_clip_lookup_ignores_the_session_time_zone(spark):
+    v = videos(spark, [("v.mp4", "c", 1.0, 4 * 3600, dt.datetime(2025, 3, 9, 0, 30), 4, 4)])
+    dets = spark.createDataFrame(
+        [("x", "c", 1, dt.datetime(2025, 3, 9, 2, 30), [0, 0, 1, 1], 0.5, "car"),
+         ("x", "c", 2, dt.datetime(2025, 3, 9, 3, 45), [0, 0, 1, 1], 0.5, "car")],
+        schemas.DETECTIONS,
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = sorted((r.frame_index, r.source_video, r.offset_seconds)
+                     for r in M.clip_requests(dets, v).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [(1, "v.mp4", 7200.0), (2, "v.mp4", 11700.0)]
