@@ -9,7 +9,7 @@ existing files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -59,17 +59,27 @@ def existing_keys(spark: SparkSession, path: str, candidates: DataFrame) -> Data
 
 
 def new_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give ``rows`` ids above every stored id.
+    """Give ``rows`` the ids stored maximum + 1, + 2, ... (dense, unique).
 
-    ``rows`` must be materialised (checkpointed) first: the id is the stored
-    maximum plus one plus ``monotonically_increasing_id``, which is unique
-    across partitions and stable on a materialised input. The maximum is a
-    one-row aggregate joined to every row."""
+    ``rows`` must be materialised (checkpointed) first, so that each row keeps
+    its partition and position. Rows are counted per partition (one small
+    row per partition), the running offsets are joined back by partition,
+    and each row adds its position within the partition; no row moves
+    between tasks."""
+    spark = rows.sparkSession
+    placed = rows.withColumn("__pid", F.spark_partition_id()).withColumn(
+        "__pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    )
+    sizes = placed.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of ``rows``: small whatever the data size.
+    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
     top = stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__top"))
     return (
-        rows.crossJoin(F.broadcast(top))
-        .withColumn("id", F.col("__top") + 1 + F.monotonically_increasing_id())
-        .drop("__top")
+        placed.join(F.broadcast(offsets), "__pid")
+        .crossJoin(F.broadcast(top))
+        .withColumn("id", F.col("__top") + 1 + F.col("__offset") + F.col("__pos"))
+        .drop("__pid", "__pos", "__offset", "__top")
     )
 
 

@@ -253,3 +253,10 @@ def test_export_csv_formats_times_and_boxes(spark, scratch):
     back = read_csv(spark, f"{scratch}/out", "id bigint, timestamp string, bbox string, crop_path string")
     assert sorted(map(tuple, back.collect()), key=str) == [
         (1, "2025-03-30 02:30:00", "[1, 2, 3, 4]", ""), (2, None, None, None)]
+
+
+def test_new_ids_are_dense_above_stored(spark):
+    stored = spark.createDataFrame([(41,), (7,)], "id bigint")
+    rows = spark.range(0, 1000, numPartitions=7).withColumnRenamed("id", "x").checkpoint(eager=True)
+    ids = sorted(r.id for r in ET.new_ids(rows, stored).collect())
+    assert ids == list(range(42, 1042))
