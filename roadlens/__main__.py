@@ -2,7 +2,13 @@
 
     python -m roadlens list
     python -m roadlens run violation_reports /data/tables --out /data/out/reports
+    python -m roadlens reports /data/violations.csv /data/out/reports --threshold 1000
+    python -m roadlens ingest /data/evidence /data/evidence_table /data/quarantine
 
+``reports`` cleans a violation log (header CSV, or Parquet with
+``--format parquet``) and writes the hourly, hotspot and type reports;
+``ingest`` loads every JSON sidecar under an evidence folder into the
+evidence table, quarantining failures, and prints the counts.
 ``run`` starts (or joins) a Spark session, runs the job over the tables in
 the folder and writes its result as Parquet (or CSV) at ``--out`` (which
 must not exist yet), or shows the first rows when no output is given. Jobs are the ``(spark, tables_dir)``
@@ -41,7 +47,18 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("--out")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    rep = sub.add_parser("reports", help="violation log -> hourly, hotspot and type reports")
+    rep.add_argument("log")
+    rep.add_argument("out_root")
+    rep.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    rep.add_argument("--threshold", type=int, default=1000)
+    ing = sub.add_parser("ingest", help="evidence sidecar folder -> evidence table")
+    ing.add_argument("folder")
+    ing.add_argument("table")
+    ing.add_argument("quarantine")
     args = parser.parse_args(argv)
+    if args.command in ("reports", "ingest"):
+        return _pipeline(args)
     jobs = available_jobs()
     if args.command == "list":
         for name, fn in sorted(jobs.items()):
@@ -66,5 +83,26 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _pipeline(args) -> int:
+    from pyspark.sql import SparkSession
+
+    from roadlens.plans.ingest import ingest_files
+    from roadlens.plans.reports import violation_reports
+    from roadlens.sources.sidecars import read_sidecars
+    from roadlens.sources.violations import read_violations
+    from roadlens.sources.workspace import shared_dir
+
+    spark = SparkSession.builder.appName(f"roadlens-{args.command}").getOrCreate()
+    shared_dir(spark)
+    if args.command == "reports":
+        folders = violation_reports(read_violations(spark, args.log, args.format), args.out_root,
+                                    args.threshold)
+        print(f"reports written under {folders.root}")
+    else:
+        summary = ingest_files(read_sidecars(spark, args.folder), args.table, args.quarantine).first()
+        print(f"processed {summary.processed} files, {summary.errors} errors")
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

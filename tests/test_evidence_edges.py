@@ -260,3 +260,16 @@ def test_new_ids_are_dense_above_stored(spark):
     rows = spark.range(0, 1000, numPartitions=7).withColumnRenamed("id", "x").checkpoint(eager=True)
     ids = sorted(r.id for r in ET.new_ids(rows, stored).collect())
     assert ids == list(range(42, 1042))
+
+
+def test_command_line_ingest(spark, scratch, capsys):
+    from roadlens.__main__ import main
+
+    for path, (_, content, _) in FILES.items():
+        full = f"{scratch}/{path}"
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "w") as fh:
+            fh.write(content)
+    assert main(["ingest", f"{scratch}/ev", f"{scratch}/table", f"{scratch}/q"]) == 0
+    assert "processed 5 files, 10 errors" in capsys.readouterr().out
+    assert ET.read_evidence(spark, f"{scratch}/table").count() == 4

@@ -133,3 +133,15 @@ def test_approx_hotspots_within_bounds(spark, sf001):
             assert cell in approx
         if n <= 0.99 * threshold:
             assert cell not in approx
+
+
+def test_command_line_reports_from_csv(spark, log, scratch, capsys):
+    from roadlens.__main__ import main
+    from roadlens.sources.violations import read_violations, write_violation_csv
+
+    write_violation_csv(log, f"{scratch}/log")
+    assert read_violations(spark, f"{scratch}/log/v=1").count() == len(ROWS)
+    assert main(["reports", f"{scratch}/log/v=1", f"{scratch}/out", "--threshold", "0"]) == 0
+    assert "reports written" in capsys.readouterr().out
+    hourly = read_report(spark, f"{scratch}/out/hourly_patterns", schemas.HOURLY_REPORT)
+    assert sum(r["count"] for r in hourly.collect()) == 7
