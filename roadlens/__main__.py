@@ -75,7 +75,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.out:
         writer = result.write
         if args.format == "csv":
-            writer.option("header", "true").option("nullValue", "\\N").csv(args.out)
+            from roadlens.sources.reports import CSV_OPTIONS
+
+            writer.options(**CSV_OPTIONS).csv(args.out)
         else:
             writer.parquet(args.out)
     else:

@@ -16,7 +16,14 @@ from pyspark.sql.types import StructType
 
 NULL_MARK = "\\N"
 
-CSV_OPTIONS = {"header": "true", "nullValue": NULL_MARK}
+# Spark's CSV writer trims leading and trailing white space unless told not
+# to; text such as a place name with surrounding spaces must survive as is.
+CSV_OPTIONS = {
+    "header": "true",
+    "nullValue": NULL_MARK,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_report(report: DataFrame, path: str, order_by: Sequence = (),

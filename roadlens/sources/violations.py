@@ -1,4 +1,8 @@
-"""Violation logs kept as header CSV (the format field systems export)."""
+"""Violation logs kept as header CSV (the format field systems export).
+
+These files follow plain CSV conventions: an empty field is a null. White
+space around values is kept, since the cleaning compares text exactly.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,12 @@ from pyspark.sql import functions as F
 
 from roadlens import schemas
 
+RAW_CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def read_violations(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """The violation log at ``path`` as header CSV (``fmt="csv"``) or
@@ -25,7 +35,7 @@ def read_violation_csv(spark: SparkSession, path: str) -> DataFrame:
     path is an error."""
     return (
         spark.read.schema(schemas.VIOLATION_LOG)
-        .option("header", "true")
+        .options(**RAW_CSV_OPTIONS)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
@@ -37,5 +47,5 @@ def write_violation_csv(log: DataFrame, path: str) -> str:
     from roadlens.sources.versioned import next_version_dir
 
     target = next_version_dir(log.sparkSession, path)
-    log.select(*[F.col(c) for c in schemas.VIOLATION_COLUMNS]).write.option("header", "true").csv(target)
+    log.select(*[F.col(c) for c in schemas.VIOLATION_COLUMNS]).write.options(**RAW_CSV_OPTIONS).csv(target)
     return target

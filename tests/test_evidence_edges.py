@@ -273,3 +273,12 @@ def test_command_line_ingest(spark, scratch, capsys):
     assert main(["ingest", f"{scratch}/ev", f"{scratch}/table", f"{scratch}/q"]) == 0
     assert "processed 5 files, 10 errors" in capsys.readouterr().out
     assert ET.read_evidence(spark, f"{scratch}/table").count() == 4
+
+
+def test_csv_keeps_surrounding_white_space(spark, scratch):
+    from roadlens.sources.evidence_csv import read_csv, write_csv
+
+    rows = spark.createDataFrame([(1, "  ZX 7314\t"), (2, " "), (3, ""), (4, None)], "id bigint, t string")
+    write_csv(rows, f"{scratch}/ws")
+    back = read_csv(spark, f"{scratch}/ws", "id bigint, t string")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
