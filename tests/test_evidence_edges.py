@@ -282,3 +282,34 @@ def test_csv_keeps_surrounding_white_space(spark, scratch):
     write_csv(rows, f"{scratch}/ws")
     back = read_csv(spark, f"{scratch}/ws", "id bigint, t string")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_folder_stream_ingest_resumes_with_new_files(spark, scratch):
+    from roadlens.sources.sidecars import stream_sidecars
+
+    def drop(items):
+        for path, content in items:
+            full = f"{scratch}/ev/{path}"
+            os.makedirs(os.path.dirname(full), exist_ok=True)
+            with open(full, "w") as fh:
+                fh.write(content)
+
+    first = [(f"d1/cam_1/meta_{i}.json", doc(frame_index=i)) for i in range(3)]
+    first.append(("d1/cam_1/meta_bad.json", '{"camera_id": "cam_1"'))
+    drop(first)
+    table, ckpt = f"{scratch}/table", f"{scratch}/ckpt"
+
+    def run():
+        files = stream_sidecars(spark, f"{scratch}/ev", files_per_batch=2)
+        S.ingest_evidence_stream(files, table, f"{scratch}/q", ckpt).awaitTermination()
+
+    run()
+    assert ET.read_evidence(spark, table).count() == 3
+    # a resent copy and two new detections arrive after a restart
+    drop([("d2/cam_1/meta_0.json", doc(frame_index=0)),
+          ("d2/cam_1/meta_7.json", doc(frame_index=7)),
+          ("d2/cam_1/meta_8.json", doc(frame_index=8))])
+    run()
+    out = ET.read_evidence(spark, table)
+    assert sorted(r.frame_index for r in out.collect()) == [0, 1, 2, 7, 8]
+    assert spark.read.parquet(f"{scratch}/q").count() == 1
