@@ -188,7 +188,8 @@ def _hour_buckets(start: Column, end: Column) -> Column:
     return F.sequence(_hour_number(start), _hour_number(end))
 
 
-def covering_videos(detections: DataFrame, videos: DataFrame) -> DataFrame:
+def covering_videos(detections: DataFrame, videos: DataFrame,
+                    cluster_by: list[str] | None = None) -> DataFrame:
     """Each distinct detection row with ``__copies`` (how often it occurs)
     and the recording covering its time: ``source_video``,
     ``video_started_at`` and ``clip_error``.
@@ -196,9 +197,14 @@ def covering_videos(detections: DataFrame, videos: DataFrame) -> DataFrame:
     A camera's recordings are spread over hour buckets, and detections join
     on (camera, hour), so one busy camera does not land in one task; the
     exact time-range test is applied on the matches. The latest start, then
-    the largest path, wins when recordings overlap."""
+    the largest path, wins when recordings overlap. Repeated rows are folded
+    in the same aggregation: a row present k times that matches m
+    recordings yields k x m join rows, so k = rows / max(m, 1).
+
+    ``cluster_by`` (a subset of the detection columns) repartitions the
+    matches once so that later steps keyed by a superset of it (such as a
+    window over one frame's boxes) need no further shuffle."""
     cols = detections.columns
-    distinct = detections.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     usable = videos.where(F.col("started_at").isNotNull() & (F.col("fps") > 0)).select(
         F.col("camera_id").alias("__cam"),
         F.col("video_path").alias("__video"),
@@ -206,7 +212,7 @@ def covering_videos(detections: DataFrame, videos: DataFrame) -> DataFrame:
         add_seconds(F.col("started_at"), F.col("total_frames") / F.col("fps")).alias("__end"),
     )
     spans = usable.withColumn("__hour", F.explode(_hour_buckets(F.col("__start"), F.col("__end"))))
-    keyed = distinct.withColumn("__hour", _hour_number(F.col("timestamp")))
+    keyed = detections.withColumn("__hour", _hour_number(F.col("timestamp")))
     cond = (
         (keyed["camera_id"] == spans["__cam"])
         & (keyed["__hour"] == spans["__hour"])
@@ -214,17 +220,24 @@ def covering_videos(detections: DataFrame, videos: DataFrame) -> DataFrame:
         & (keyed["timestamp"] < spans["__end"])
     )
     matched = keyed.join(spans, cond, "left")
+    if cluster_by:
+        matched = matched.repartition(*cluster_by)
     best = F.max_by(
         F.struct(F.col("__video").alias("v"), F.col("__start").alias("s")),
         F.when(F.col("__video").isNotNull(), F.struct(F.col("__start"), F.col("__video"))),
     )
-    picked = matched.groupBy(*cols, "__copies").agg(best.alias("__w"))
+    picked = matched.groupBy(*cols).agg(
+        best.alias("__w"),
+        F.count(F.lit(1)).alias("__rows"),
+        F.size(F.collect_set("__video")).alias("__videos"),
+    )
     err = (
         F.when(F.col("timestamp").isNull(), F.lit(NO_CAPTURE_TIME))
         .when(F.col("__w.v").isNull(), F.lit(NO_COVERING_VIDEO))
     )
     return picked.select(
-        *cols, "__copies",
+        *cols,
+        (F.col("__rows") / F.greatest(F.col("__videos"), F.lit(1))).cast("long").alias("__copies"),
         F.when(err.isNull(), F.col("__w.v")).alias("source_video"),
         F.when(err.isNull(), F.col("__w.s")).alias("video_started_at"),
         err.alias("clip_error"),
@@ -285,7 +298,8 @@ def capture_records(detections: DataFrame, videos: DataFrame, root: str = "evide
 
     Equal rows count once. A missing time becomes ``run_time``; the clip is
     looked up on the detection's own time."""
-    cov = covering_videos(detections.select(*schemas.DETECTION_COLUMNS), videos)
+    cov = covering_videos(detections.select(*schemas.DETECTION_COLUMNS), videos,
+                          cluster_by=["camera_id", "frame_index"])
     timed = cov.withColumn("__raw_ts", F.col("timestamp")).withColumn(
         "timestamp", default_capture_time("timestamp", run_time)
     )
