@@ -41,15 +41,17 @@ def latest_verdicts(reviews: DataFrame) -> DataFrame:
     )
 
 
-def current_state(evidence: DataFrame, latest: DataFrame) -> DataFrame:
+def current_state(evidence: DataFrame, latest: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per evidence row with its review state; 'pending' when it has
-    no verdict. Verdicts on unknown ids fall away in the left join."""
+    no verdict. Verdicts on unknown ids fall away in the left join. ``keep``
+    names further evidence columns to carry along (saving a second join)."""
     lv = latest.withColumnRenamed("evidence_id", "id")
     return evidence.join(lv, "id", "left").select(
         "id", "camera_id", "timestamp",
         F.coalesce("status", F.lit(PENDING)).alias("status"),
         "notes", "reviewer", "review_seq", "reviewed_at",
         F.coalesce(F.col("edited_plate"), evidence["plate_text"]).alias("plate_text"),
+        *[evidence[c] for c in keep],
     )
 
 

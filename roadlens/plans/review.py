@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadlens import schemas
 from roadlens.functions import format_bbox, normalize_plate, seconds_text
 from roadlens.operators.plates import best_plate
-from roadlens.operators.review import apply_reviews
+from roadlens.operators.review import apply_reviews, current_state, latest_verdicts
 from roadlens.sources.evidence_csv import write_csv
 from roadlens.sources.reports import current_folder
 from roadlens.sources.versioned import next_version_dir
@@ -34,23 +34,29 @@ def read_review_state(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.REVIEW_STATE).parquet(folder)
 
 
-def accepted_export_rows(evidence: DataFrame, reviews: DataFrame, reads: DataFrame) -> DataFrame:
+def accepted_with_plates(evidence: DataFrame, reviews: DataFrame, reads: DataFrame) -> DataFrame:
     """Accepted evidence with its final plate: the reviewed or stored plate,
-    else the best read, else ''; time to the second and the box as text."""
-    state = apply_reviews(evidence, reviews).where(F.col("status") == "accepted")
+    else the best read, else ''. One pass over the evidence table: the box
+    and class ride along with the review state."""
+    state = current_state(evidence, latest_verdicts(reviews), keep=("bbox", "class")).where(
+        F.col("status") == "accepted"
+    )
     best = best_plate(reads).select(F.col("evidence_id").alias("id"),
                                     F.col("plate_text").alias("read_plate"))
-    ev = evidence.select("id", "bbox", "class")
-    return (
-        state.join(ev, "id").join(best, "id", "left")
-        .select(
-            "id", "camera_id",
-            seconds_text("timestamp").alias("timestamp"),
-            format_bbox("bbox").alias("bbox"),
-            "class",
-            F.coalesce("plate_text", "read_plate", F.lit("")).alias("plate_text"),
-            "notes", "reviewer",
-        )
+    return state.join(best, "id", "left").select(
+        "id", "camera_id", "timestamp", "bbox", "class",
+        F.coalesce("plate_text", "read_plate", F.lit("")).alias("plate_text"),
+        "notes", "reviewer",
+    )
+
+
+def accepted_export_rows(evidence: DataFrame, reviews: DataFrame, reads: DataFrame) -> DataFrame:
+    """Accepted evidence in export form: time to the second, box as text."""
+    return accepted_with_plates(evidence, reviews, reads).select(
+        "id", "camera_id",
+        seconds_text("timestamp").alias("timestamp"),
+        format_bbox("bbox").alias("bbox"),
+        "class", "plate_text", "notes", "reviewer",
     )
 
 
@@ -66,13 +72,11 @@ def repeat_plates(evidence: DataFrame, reviews: DataFrame, reads: DataFrame,
     how many items, on how many cameras, and the first and last capture
     time. Plates that normalise to nothing are left out. Only counts and bounds are kept per plate, never a list of items,
     so a very common plate costs no more than a rare one."""
-    rows = accepted_export_rows(evidence, reviews, reads).select(
-        "id", normalize_plate("plate_text").alias("plate_text")
+    rows = accepted_with_plates(evidence, reviews, reads).select(
+        "camera_id", "timestamp", normalize_plate("plate_text").alias("plate_text")
     )
-    times = evidence.select("id", "camera_id", "timestamp")
     return (
         rows.where(F.length("plate_text") > 0)
-        .join(times, "id")
         .groupBy("plate_text")
         .agg(
             F.count(F.lit(1)).alias("items"),
