@@ -205,10 +205,16 @@ def hotspot_type_mix(clean: DataFrame, threshold: int = 1000) -> DataFrame:
     """For each hotspot cell, its clean rows by violation type (as written,
     null a group of its own) and each type's share of the cell.
 
-    Both sides are aggregates (cells x types, and hotspot cells), so the join
-    is between two small tables whatever the log size."""
-    cells = hotspots(cell_counts(clean), threshold)
-    mix = clean.groupBy("lat_bin", "lon_bin", "violation_type").agg(F.count(F.lit(1)).alias("count"))
+    The cleaned rows are counted once by (cell, place, type); the hotspot
+    cells, their labels and the type mix are all sums over that small
+    table, so the log is deduplicated a single time."""
+    base = clean.groupBy("lat_bin", "lon_bin", "location_name", "violation_type").agg(
+        F.count(F.lit(1)).alias("n")
+    ).checkpoint(eager=True)
+    cells = hotspots(cell_counts(base, "n"), threshold)
+    mix = base.groupBy("lat_bin", "lon_bin", "violation_type").agg(
+        F.sum("n").cast("bigint").alias("count")
+    )
     return mix.join(cells, ["lat_bin", "lon_bin"]).select(
         "lat_bin", "lon_bin", "area", "violation_type", "count",
         (F.col("count") / F.col("violation_count")).alias("share"),
