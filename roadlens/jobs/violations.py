@@ -116,4 +116,6 @@ def weekday_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hotspot_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.hotspot_type_mix(_clean(spark, tables_dir), THRESHOLD)
+    """Counted once into the shared pre-aggregate, then summed two ways."""
+    cube = V.violation_cube(_clean(spark, tables_dir)).checkpoint(eager=True)
+    return V.hotspot_type_mix(cube, THRESHOLD, weight="n")

@@ -201,20 +201,15 @@ def weekday_hour_counts(clean: DataFrame) -> DataFrame:
     return clean.groupBy("day_of_week", "hour").agg(F.count(F.lit(1)).alias("count"))
 
 
-def hotspot_type_mix(clean: DataFrame, threshold: int = 1000) -> DataFrame:
+def hotspot_type_mix(df: DataFrame, threshold: int = 1000, weight: str | None = None) -> DataFrame:
     """For each hotspot cell, its clean rows by violation type (as written,
     null a group of its own) and each type's share of the cell.
 
-    The cleaned rows are counted once by (cell, place, type); the hotspot
-    cells, their labels and the type mix are all sums over that small
-    table, so the log is deduplicated a single time."""
-    base = clean.groupBy("lat_bin", "lon_bin", "location_name", "violation_type").agg(
-        F.count(F.lit(1)).alias("n")
-    ).checkpoint(eager=True)
-    cells = hotspots(cell_counts(base, "n"), threshold)
-    mix = base.groupBy("lat_bin", "lon_bin", "violation_type").agg(
-        F.sum("n").cast("bigint").alias("count")
-    )
+    Takes clean rows, or with ``weight`` a pre-aggregate such as
+    ``violation_cube``; the hotspot cells, their labels and the type mix are
+    then all sums over that one small table."""
+    cells = hotspots(cell_counts(df, weight), threshold)
+    mix = df.groupBy("lat_bin", "lon_bin", "violation_type").agg(_count(weight).alias("count"))
     return mix.join(cells, ["lat_bin", "lon_bin"]).select(
         "lat_bin", "lon_bin", "area", "violation_type", "count",
         (F.col("count") / F.col("violation_count")).alias("share"),
