@@ -20,7 +20,7 @@ from roadlens.operators import media as M
 from roadlens.operators.plates import best_plate
 from roadlens.operators.recognition import read_plates
 from roadlens.sources import evidence_table as ET
-from roadlens.sources.blobs import encode_images, write_blobs
+from roadlens.sources.blobs import encode_images, safe_target, write_blobs
 
 CAPTURE_COLUMNS = [f.name for f in schemas.CAPTURED.fields]
 
@@ -62,8 +62,12 @@ def cut_clips(records: DataFrame, cutter: Callable, out_base: str, clip_seconds:
                     errors.append(None)
                     continue
                 offset = (pd.Timestamp(ts) - pd.Timestamp(start)).total_seconds()
+                target = safe_target(out_base, clip)
+                if target is None:
+                    errors.append("unsafe_path")
+                    continue
                 try:
-                    cutter(video, offset, clip_seconds, f"{out_base.rstrip('/')}/{clip}")
+                    cutter(video, offset, clip_seconds, target)
                     errors.append(None)
                 except Exception as exc:
                     errors.append(f"{type(exc).__name__}: {exc}")
@@ -167,8 +171,13 @@ def cut_requested_clips(requests: DataFrame, cutter: Callable, out_base: str) ->
                     paths.append(None)
                     errors.append(err)
                     continue
+                target = safe_target(out_base, rel)
+                if target is None:
+                    paths.append(None)
+                    errors.append("unsafe_path")
+                    continue
                 try:
-                    cutter(video, float(offset), int(seconds), f"{out_base.rstrip('/')}/{rel}")
+                    cutter(video, float(offset), int(seconds), target)
                     paths.append(rel)
                     errors.append(None)
                 except Exception as exc:

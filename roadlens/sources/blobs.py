@@ -27,10 +27,14 @@ def _filesystem(base: str):
     return fs.LocalFileSystem(), base
 
 
-def _join(base: str, rel: str) -> str:
+def safe_target(base: str, rel: str) -> str | None:
+    """``base/rel``, or None when ``rel`` would leave ``base`` (an absolute
+    path, a drive or scheme, or a '..' segment): paths are built partly from
+    data, and data must not choose where outside the output folder to write."""
     rel = rel.replace("\\", "/")
-    if rel.startswith("/"):
-        return rel
+    parts = rel.split("/")
+    if rel.startswith("/") or ":" in parts[0] or ".." in parts or not rel.strip("/"):
+        return None
     return f"{base.rstrip('/')}/{rel}"
 
 
@@ -54,7 +58,11 @@ def write_blobs(rows: DataFrame, base_dir: str, path_col: str = "path",
                     out_bytes.append(None)
                     errors.append("nothing_to_write")
                     continue
-                target = _join(root, rel)
+                target = safe_target(root, rel)
+                if target is None:
+                    out_bytes.append(None)
+                    errors.append("unsafe_path")
+                    continue
                 try:
                     parent = target.rsplit("/", 1)[0]
                     if parent not in made:

@@ -66,3 +66,16 @@ def test_encode_and_write_images(spark, scratch):
     with open(os.path.join(scratch, "img/f.jpg"), "rb") as fh:
         img = decode_png(fh.read())
     assert (img == np.frombuffer(pixels, np.uint8).reshape(h, w, 3)[:, :, ::-1]).all()
+
+
+def test_paths_cannot_leave_the_output_folder(spark, scratch):
+    rows = spark.createDataFrame(
+        [("../escape.bin", b"x"), ("/abs/escape.bin", b"x"), ("a/../../escape.bin", b"x"),
+         ("c:/escape.bin", b"x"), ("ok/inside.bin", b"x")],
+        "path string, payload binary",
+    )
+    out = {r.path: r.error for r in write_blobs(rows, f"{scratch}/out").collect()}
+    assert out == {"../escape.bin": "unsafe_path", "/abs/escape.bin": "unsafe_path",
+                   "a/../../escape.bin": "unsafe_path", "c:/escape.bin": "unsafe_path",
+                   "ok/inside.bin": None}
+    assert not os.path.exists(f"{scratch}/escape.bin")
