@@ -49,3 +49,12 @@ def write_violation_csv(log: DataFrame, path: str) -> str:
     target = next_version_dir(log.sparkSession, path)
     log.select(*[F.col(c) for c in schemas.VIOLATION_COLUMNS]).write.options(**RAW_CSV_OPTIONS).csv(target)
     return target
+
+
+def stream_violation_csv(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Header-CSV violation files as they land in ``folder``, as a stream
+    with the declared schema; each micro-batch holds newly arrived files."""
+    reader = spark.readStream.schema(schemas.VIOLATION_LOG).options(**RAW_CSV_OPTIONS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.csv(folder)

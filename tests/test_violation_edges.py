@@ -145,3 +145,29 @@ def test_command_line_reports_from_csv(spark, log, scratch, capsys):
     assert "reports written" in capsys.readouterr().out
     hourly = read_report(spark, f"{scratch}/out/hourly_patterns", schemas.HOURLY_REPORT)
     assert sum(r["count"] for r in hourly.collect()) == 7
+
+
+def test_report_stream_from_csv_drops(spark, log, scratch):
+    from roadlens.sources.violations import stream_violation_csv, write_violation_csv
+    from roadlens.streaming import pipelines as S
+
+    drops = f"{scratch}/drops"
+    os.makedirs(drops)
+    first = write_violation_csv(log.limit(6), f"{scratch}/w1")
+    for name in os.listdir(first):
+        if name.endswith(".csv"):
+            os.rename(f"{first}/{name}", f"{drops}/a_{name}")
+
+    def run():
+        S.violation_reports_stream(stream_violation_csv(spark, drops, 1), f"{scratch}/out",
+                                   f"{scratch}/ckpt", threshold=0).awaitTermination()
+
+    run()
+    second = write_violation_csv(log, f"{scratch}/w2")
+    for name in os.listdir(second):
+        if name.endswith(".csv"):
+            os.rename(f"{second}/{name}", f"{drops}/b_{name}")
+    run()
+    folders = R.ReportFolders(f"{scratch}/out")
+    hourly = read_report(spark, folders.hourly, schemas.HOURLY_REPORT)
+    assert sum(r["count"] for r in hourly.collect()) == V.clean_violations(log).count()
