@@ -1,4 +1,4 @@
-"""Properties over generated violation logs (made-up rows)."""
+"""Properties over generated (made-up) violation logs and verdict logs."""
 
 import string
 
@@ -6,6 +6,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from roadlens import schemas
+from pyspark.sql import functions as F
+
 from roadlens.functions import normalize_plate
 from roadlens.operators import violations as V
 
@@ -47,3 +49,35 @@ def test_plate_normalisation_is_idempotent(spark, texts):
     b = [r.q for r in twice.collect()]
     assert a == b
     assert all(ch in string.ascii_uppercase + string.digits for p in a for ch in p)
+
+
+statuses = st.sampled_from(["accepted", "rejected", "Accepted", " rejected", "pending", None])
+plates = st.one_of(st.none(), st.sampled_from(["", "AB12", "XY 9"]))
+verdict_rows = st.lists(
+    st.tuples(st.integers(1, 60), st.integers(1, 6), statuses, plates, st.sampled_from(["r1", "r2"])),
+    max_size=30, unique_by=lambda r: r[0],
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=verdict_rows)
+def test_review_state_partitions_items_and_ignores_order(spark, rows):
+    import datetime as dt
+
+    from roadlens.operators import review as Rv
+
+    when = dt.datetime(2025, 6, 1)
+    evidence = spark.createDataFrame(
+        [(i, "c", i, when, [0, 0, 1, 1], 0.5, "car", "", None, None, None, None) for i in range(1, 6)],
+        schemas.EVIDENCE,
+    )
+    log = spark.createDataFrame(
+        [(seq, item, status, "", plate, who, when) for seq, item, status, plate, who in rows],
+        schemas.REVIEW_LOG,
+    )
+    state = Rv.apply_reviews(evidence, log)
+    counts = {r.status: r.items for r in Rv.review_status_counts(state).collect()}
+    assert sum(counts.values()) == 5
+    assert counts["pending"] == Rv.pending_evidence(evidence, log).count()
+    shuffled = Rv.apply_reviews(evidence, log.repartition(3).orderBy(F.rand(7)))
+    assert sorted(map(tuple, state.collect())) == sorted(map(tuple, shuffled.collect()))
