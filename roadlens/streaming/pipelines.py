@@ -84,12 +84,22 @@ STATE_MONTH = "capture_month"
 STATE_STORED = StructType(schemas.REVIEW_STATE.fields + [StructField(STATE_MONTH, DateType(), True)])
 
 
-def _with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn(STATE_MONTH, F.trunc("timestamp", "month"))
+def _period(ts, grain: str):
+    """The partition a capture time falls in: its day or its month."""
+    if grain == "day":
+        return F.to_date(ts)
+    if grain == "month":
+        return F.trunc(ts, "month")
+    raise ValueError(f"grain must be 'day' or 'month', got {grain!r}")
+
+
+def _with_month(df: DataFrame, grain: str = "month") -> DataFrame:
+    return df.withColumn(STATE_MONTH, _period(F.col("timestamp"), grain))
 
 
 def apply_reviews_stream(reviews: DataFrame, evidence: DataFrame, state_path: str,
-                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                         checkpoint: str, available_now: bool = True,
+                         grain: str = "month") -> StreamingQuery:
     """Keep the review state table current as verdicts arrive.
 
     The latest verdict and latest plate edit per evidence id are a streaming
@@ -97,18 +107,19 @@ def apply_reviews_stream(reviews: DataFrame, evidence: DataFrame, state_path: st
     cannot override a later one that arrived first. The state table is
     partitioned by the evidence's capture month and starts with every item
     pending; each batch receives only the items whose aggregate changed and
-    republishes just the months those items belong to."""
+    republishes just the months (or days, with ``grain="day"``) those items
+    belong to. A state folder keeps the grain it was started with."""
     spark = evidence.sparkSession
     if not latest_paths(spark, state_path):
         no_verdicts = spark.createDataFrame([], schemas.REVIEW_LOG)
-        publish(_with_month(Rv.apply_reviews(evidence, no_verdicts)), state_path, STATE_MONTH, 0)
+        publish(_with_month(Rv.apply_reviews(evidence, no_verdicts), grain), state_path, STATE_MONTH, 0)
     latest = Rv.latest_verdicts(reviews)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         changed = _with_month(Rv.current_state(
             evidence.join(batch.select(F.col("evidence_id").alias("id")), "id", "left_semi"), batch
-        )).checkpoint(eager=True)
+        ), grain).checkpoint(eager=True)
         # A batch's items fall in a bounded set of capture months.
         months = {f"{STATE_MONTH}={r[0]}" for r in changed.select(STATE_MONTH).distinct().collect()}
         if not months:
@@ -146,7 +157,7 @@ def _stable_run_time(spark: SparkSession, work_dir: str, run_time: dt.datetime |
 def capture_evidence_stream(detections: DataFrame, videos: DataFrame, work_dir: str,
                             out_base: str, checkpoint: str, root: str = "evidence",
                             run_time: dt.datetime | None = None,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, grain: str = "month") -> StreamingQuery:
     """Capture detections as they arrive.
 
     Distinct detections are logged per batch, partitioned by capture month
@@ -155,8 +166,10 @@ def capture_evidence_stream(detections: DataFrame, videos: DataFrame, work_dir:
     recomputes the records of just the frames it touches (a semi join on the
     frame key, whose month lets dynamic partition pruning skip the rest of
     the log), writes their sidecars, and publishes new versions of only the
-    capture months it touched: each month's previous records minus those
-    frames, plus their new records. Untouched months are not rewritten."""
+    capture months (or days, with ``grain="day"``) it touched: each one's
+    previous records minus those frames, plus their new records. Untouched
+    periods are not rewritten. A work folder keeps the grain it was started
+    with."""
     run_time = _stable_run_time(detections.sparkSession, work_dir, run_time)
     log_path = f"{work_dir}/detections"
     versions_path = f"{work_dir}/records"
@@ -164,7 +177,7 @@ def capture_evidence_stream(detections: DataFrame, videos: DataFrame, work_dir:
 
     def capture(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        keyed = batch.withColumn("__ts", fixed_ts).withColumn(RECORD_MONTH, F.trunc("__ts", "month"))
+        keyed = batch.withColumn("__ts", fixed_ts).withColumn(RECORD_MONTH, _period(F.col("__ts"), grain))
         (
             keyed.drop("__ts").withColumn("batch", F.lit(batch_id))
             .write.mode("overwrite")
@@ -184,7 +197,7 @@ def capture_evidence_stream(detections: DataFrame, videos: DataFrame, work_dir:
             [RECORD_MONTH, "camera_id", "__ts", "frame_index"], "left_semi",
         ).select(*schemas.DETECTION_COLUMNS)
         fresh = M.capture_records(frames_rows, videos, root, run_time).withColumn(
-            RECORD_MONTH, F.trunc("timestamp", "month")
+            RECORD_MONTH, _period(F.col("timestamp"), grain)
         ).checkpoint(eager=True)
         # Months touched by one batch are few, so their names fit on the driver.
         months = {f"{RECORD_MONTH}={r[0]}" for r in touched.select(RECORD_MONTH).distinct().collect()}

@@ -126,3 +126,14 @@ def test_command_line_lists_and_runs(capsys, spark, sf001, scratch):
     assert "violation_reports" in capsys.readouterr().out
     assert main(["run", "review_status_counts", sf001, "--out", f"{scratch}/counts"]) == 0
     assert spark.read.parquet(f"{scratch}/counts").count() == 3
+
+
+def test_daily_state_equals_batch(spark, sf001, scratch):
+    src = f"{scratch}/src"
+    split_table(sf001, "review_log", src, 3, order_by="reviewed_at")
+    store = tables.evidence_store(spark, sf001)
+    stream = tables.stream_table(spark, src, "review_log", schemas.REVIEW_LOG, 1)
+    S.apply_reviews_stream(stream, store, f"{scratch}/state", f"{scratch}/ckpt", grain="day").awaitTermination()
+    streamed = sorted(map(tuple, S.read_review_state(spark, f"{scratch}/state").collect()), key=str)
+    batch = sorted(map(tuple, Rv.apply_reviews(store, tables.review_log(spark, sf001)).collect()), key=str)
+    assert streamed == batch
