@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens import schemas
+from roadlens.functions import iso_text
 from roadlens.operators import media as M
 from roadlens.operators.plates import best_plate
 from roadlens.operators.recognition import read_plates
@@ -30,13 +31,21 @@ def _run_writes(written: DataFrame) -> DataFrame:
     return written.where(F.col("error").isNotNull() & (F.col("error") != "nothing_to_write"))
 
 
+def record_crops(records: DataFrame, frames: DataFrame) -> DataFrame:
+    """Each record's crop cut from its stored frame (see ``crop_detections``)."""
+    return M.crop_detections(records.select("video_path", "frame_index", "bbox", "crop_path"), frames)
+
+
 def write_crop_images(records: DataFrame, frames: DataFrame, out_base: str) -> DataFrame:
     """Write each record's crop, cut from its stored frame, at its
     ``crop_path`` as a lossless image. Records whose frame is not stored
     write nothing. Returns the failed writes."""
-    crops = M.crop_detections(
-        records.select("video_path", "frame_index", "bbox", "crop_path"), frames
-    ).where(F.col("crop").isNotNull())
+    return write_cut_crops(record_crops(records, frames), out_base)
+
+
+def write_cut_crops(crops: DataFrame, out_base: str) -> DataFrame:
+    """Write already cut crops (``crop_path``, ``crop``, sizes) as images."""
+    crops = crops.where(F.col("crop").isNotNull())
     images = crops.select(
         F.col("crop_path"),
         F.col("crop_height").alias("height"),
@@ -128,12 +137,15 @@ def index_detections(detections: DataFrame, frames: DataFrame, videos: DataFrame
                      run_time: dt.datetime | None = None) -> DataFrame:
     """Capture detections, cut their crops, read each crop's plate with the
     caller's model, keep the best read per crop and append the records with
-    their plates. Returns every candidate read (keyed by ``crop_path``)."""
-    records = capture_evidence(detections, videos, out_base, root, run_time, frames=frames)
-    crops = M.crop_detections(
-        records.select("video_path", "frame_index", "bbox", "crop_path"), frames
-    ).withColumnRenamed("crop_path", "evidence_id")
-    reads = read_plates(crops, recognizer_factory).checkpoint(eager=True)
+    their plates. Returns every candidate read (keyed by ``crop_path``).
+    Each crop is cut once and checkpointed; the image files and the model
+    both read that."""
+    records = capture_evidence(detections, videos, out_base, root, run_time)
+    crops = record_crops(records, frames).checkpoint(eager=True)
+    write_cut_crops(crops, out_base).count()
+    reads = read_plates(
+        crops.withColumnRenamed("crop_path", "evidence_id"), recognizer_factory
+    ).checkpoint(eager=True)
     best = best_plate(reads.where(F.col("error").isNull())).select(
         F.col("evidence_id").alias("crop_path"), "plate_text"
     )
@@ -148,8 +160,6 @@ def cut_requested_clips(requests: DataFrame, cutter: Callable, out_base: str) ->
     the executors; the target is ``out_base/<camera>/<time>_<frame>.mp4``.
     Rows are all kept: ``clip_path`` names the written clip, and a cutter
     failure becomes the row's ``clip_error``."""
-    from roadlens.functions import iso_text
-
     target = F.when(
         F.col("clip_error").isNull(),
         F.concat_ws("/", F.col("camera_id"),
