@@ -92,3 +92,7 @@ def camera_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evidence_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.evidence_cards(tables.frame_records(spark, tables_dir))
+
+
+def evidence_by_camera_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.evidence_by_camera_hour(tables.evidence_store(spark, tables_dir))

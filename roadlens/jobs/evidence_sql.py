@@ -162,3 +162,9 @@ SELECT camera_id, frame_id,
   regexp_extract(image_path, '[^/\\]*$') AS image_name
 FROM frame_records
 """
+
+EVIDENCE_BY_CAMERA_HOUR_SQL = """
+SELECT camera_id, timestamp::DATE AS capture_date, hour(timestamp)::INT AS hour,
+  count(*)::BIGINT AS records
+FROM evidence_store GROUP BY ALL
+"""

@@ -245,3 +245,12 @@ def media_availability(evidence: DataFrame, media: DataFrame,
             F.coalesce("clip_hit", F.lit(False)).alias("has_clip"),
         )
     )
+
+
+def evidence_by_camera_hour(evidence: DataFrame) -> DataFrame:
+    """Stored evidence per camera, capture date and hour of day (wall
+    clock, no time zone): the load behind review staffing. Partial
+    aggregation collapses a busy camera's rows before the shuffle."""
+    return evidence.groupBy(
+        "camera_id", F.to_date("timestamp").alias("capture_date"), F.hour("timestamp").alias("hour")
+    ).agg(F.count(F.lit(1)).alias("records"))

@@ -21,6 +21,7 @@ CASES = [
     (evidence.evidence_per_camera, evidence_sql.EVIDENCE_PER_CAMERA_SQL),
     (evidence.camera_list, evidence_sql.CAMERA_LIST_SQL),
     (evidence.evidence_cards, evidence_sql.EVIDENCE_CARDS_SQL),
+    (evidence.evidence_by_camera_hour, evidence_sql.EVIDENCE_BY_CAMERA_HOUR_SQL),
     (plates.normalize_plate, plates_sql.NORMALIZE_PLATE_SQL),
     (plates.best_plate, plates_sql.BEST_PLATE_SQL),
     (plates.attach_plates, plates_sql.ATTACH_PLATES_SQL),
