@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from roadlens import schemas
 from roadlens.operators.evidence import ingest_summary, parse_sidecars
@@ -20,22 +21,41 @@ from roadlens.sources.reports import path_exists
 FIELDS = [c for c in schemas.EVIDENCE_COLUMNS if c != "id"]
 
 
+ARRIVAL = "arrival_month"
+QUARANTINE_STORED = StructType(schemas.QUARANTINE.fields + [StructField(ARRIVAL, DateType(), True)])
+
+
 def init_quarantine(spark, path: str) -> None:
     if not path_exists(spark, path):
-        spark.createDataFrame([], schemas.QUARANTINE).write.parquet(path)
+        spark.createDataFrame([], QUARANTINE_STORED).write.partitionBy(ARRIVAL).parquet(path)
+
+
+def read_quarantine(spark, path: str) -> DataFrame:
+    """Failing files held so far: file_path, reason, content."""
+    return spark.read.schema(QUARANTINE_STORED).parquet(path).drop(ARRIVAL)
 
 
 def quarantine_failures(parsed: DataFrame, path: str) -> None:
-    """Append failing files (path, reason, whole text) not already held."""
+    """Append failing files (path, reason, whole text) not already held.
+
+    The quarantine is partitioned by the files' arrival month, and the
+    "already held?" check semi-joins on it, so dynamic partition pruning
+    reads only the months this batch's failures arrived in."""
     spark = parsed.sparkSession
     init_quarantine(spark, path)
-    held = spark.read.schema(schemas.QUARANTINE).parquet(path).select("file_path", "content")
     failures = parsed.where(F.col("error").isNotNull()).select(
-        "file_path", F.col("error").alias("reason"), "content"
+        "file_path", F.col("error").alias("reason"), "content",
+        F.trunc("modified_at", "month").alias(ARRIVAL),
+    )
+    months = failures.select(ARRIVAL).distinct()
+    held = (
+        spark.read.schema(QUARANTINE_STORED).parquet(path)
+        .join(months, ARRIVAL, "left_semi")
+        .select(ARRIVAL, "file_path", "content")
     )
-    failures.join(held, ["file_path", "content"], "left_anti").select(
-        "file_path", "reason", "content"
-    ).write.mode("append").parquet(path)
+    failures.join(held, [ARRIVAL, "file_path", "content"], "left_anti").select(
+        "file_path", "reason", "content", ARRIVAL
+    ).write.mode("append").partitionBy(ARRIVAL).parquet(path)
 
 
 def first_file_per_detection(valid: DataFrame) -> DataFrame:

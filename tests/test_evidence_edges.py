@@ -8,7 +8,7 @@ import pytest
 
 from roadlens import schemas
 from roadlens.operators import evidence as E
-from roadlens.plans.ingest import ingest_files
+from roadlens.plans.ingest import ingest_files, read_quarantine
 from roadlens.sources import evidence_table as ET
 from roadlens.sources import tables
 from roadlens.sources.sidecars import read_sidecars, read_written_sidecars, write_sidecars
@@ -100,9 +100,9 @@ def test_ingest_is_idempotent_and_first_file_wins(spark, files, scratch):
     again = ET.read_evidence(spark, table).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, first))
     assert len({r.id for r in again}) == 4
-    held = spark.read.parquet(quarantine)
+    held = read_quarantine(spark, quarantine)
     assert held.count() == 10
-    assert set(held.columns) == {"file_path", "reason", "content"}
+    assert held.columns == ["file_path", "reason", "content"]
 
 
 def test_ingest_skips_detections_already_stored(spark, files, scratch):
@@ -312,4 +312,4 @@ def test_folder_stream_ingest_resumes_with_new_files(spark, scratch):
     run()
     out = ET.read_evidence(spark, table)
     assert sorted(r.frame_index for r in out.collect()) == [0, 1, 2, 7, 8]
-    assert spark.read.parquet(f"{scratch}/q").count() == 1
+    assert read_quarantine(spark, f"{scratch}/q").count() == 1
