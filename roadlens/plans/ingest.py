@@ -55,7 +55,7 @@ def quarantine_failures(parsed: DataFrame, path: str) -> None:
     )
     failures.join(held, [ARRIVAL, "file_path", "content"], "left_anti").select(
         "file_path", "reason", "content", ARRIVAL
-    ).write.mode("append").partitionBy(ARRIVAL).parquet(path)
+    ).hint("rebalance", ARRIVAL).write.mode("append").partitionBy(ARRIVAL).parquet(path)
 
 
 def first_file_per_detection(valid: DataFrame) -> DataFrame:

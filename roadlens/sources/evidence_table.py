@@ -42,6 +42,9 @@ def append_rows(rows: DataFrame, path: str) -> None:
     (
         rows.select(*schemas.EVIDENCE_COLUMNS)
         .withColumn(PARTITION, capture_month("timestamp"))
+        # Adaptive rebalancing: a few well-sized files per month, and a busy
+        # month split across tasks rather than written by one.
+        .hint("rebalance", PARTITION)
         .write.mode("append")
         .partitionBy(PARTITION)
         .parquet(path)

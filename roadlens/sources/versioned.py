@@ -21,6 +21,7 @@ def publish(df: DataFrame, base: str, part_col: str, version: int) -> None:
     """Write ``df`` as version ``version`` of each ``part_col`` value it holds."""
     (
         df.withColumn("v", F.lit(version).cast("bigint"))
+        .hint("rebalance", part_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part_col, "v")
