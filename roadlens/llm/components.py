@@ -1,0 +1,43 @@
+"""Connected components of a large edge list."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadlens.llm.common import settled
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges`` (columns ``a`` and ``b``,
+    any ordered type); a component is named by its smallest node.
+
+    Alternates two steps until nothing changes: every node links its larger
+    neighbours to its smallest neighbour, then its smaller neighbours too. The
+    number of rounds grows with the logarithm of the longest chain. Each step is
+    a minimum per node joined back, so a node with very many edges is
+    pre-aggregated and its join can be split. Edges with a null end and loops
+    are ignored.
+    """
+    links = settled(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            break
+        before = state
+        links = settled(_small_star(_large_star(links)))
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.union(links.select("b", "a"))
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    moved = links.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.union(least).distinct()
