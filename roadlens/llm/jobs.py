@@ -7,10 +7,13 @@ compared without comparing texts.
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import decontaminate, language, mixing, near_dup, url_filter
+from roadlens.llm import decontaminate, language, mixing, near_dup, repeats, url_filter
 from roadlens.sources.tables import read_table
 
 #: Hosts and paths to block or allow; the longest rule that fits an address decides.
@@ -61,3 +64,31 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose runs of three words are to 85 % the same."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return near_dup.near_duplicates(docs, words=3, similarity=0.85).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document in passages of 50 that an earlier document has."""
+    def digest(table: pa.Table, spans: dict) -> pa.Table:
+        rows = []
+        for doc, text in zip(table["doc_id"].to_pylist(), table["text"].to_pylist()):
+            data, own = (text or "").encode(), spans.get(doc, [])
+            kept = hashlib.sha256(b"".join(repeats.outside(data, own))).hexdigest()
+            rows.append({"doc_id": doc, "n_bytes": len(data), "n_removed": sum(b - a for a, b in own), "n_spans": len(own), "kept_sha256": kept})
+        return pa.Table.from_pylist(rows, pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]))
+
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeats.apply_to_repeats(docs, repeats.BYTES, digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+
+
+def repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document in passages of 13 that an earlier document has."""
+    def digest(table: pa.Table, spans: dict) -> pa.Table:
+        rows = []
+        for doc, text in zip(table["doc_id"].to_pylist(), table["text"].to_pylist()):
+            words, own = (text or "").encode().split(), spans.get(doc, [])
+            kept = [w for part in repeats.outside(words, own) for w in part]
+            rows.append({"doc_id": doc, "n_words": len(words), "n_removed": sum(b - a for a, b in own), "kept_sha256": hashlib.sha256(b" ".join(kept)).hexdigest()})
+        return pa.Table.from_pylist(rows, pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string())]))
+
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeats.apply_to_repeats(docs, repeats.WORDS, digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
