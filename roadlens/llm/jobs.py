@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import decontaminate, language, mixing, near_dup, repeats, url_filter
+from roadlens.llm import decontaminate, language, mixing, near_dup, repeats, suffix_tree, url_filter
 from roadlens.sources.tables import read_table
 
 #: Hosts and paths to block or allow; the longest rule that fits an address decides.
@@ -92,3 +92,10 @@ def repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeats.apply_to_repeats(docs, repeats.WORDS, digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document by a suffix tree that four fifths of them taught."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = suffix_tree.score_texts(docs.withColumn("taught", fold(F.col("doc_id"), 5) != 1), "taught")
+    return scored.withColumn("held_out", fold(F.col("doc_id"), 5) == 1)
