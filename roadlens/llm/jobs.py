@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import decontaminate, language, mixing, near_dup, repeats, suffix_tree, url_filter
+from roadlens.llm import decontaminate, language, mixing, near_dup, neighbours, repeats, suffix_tree, url_filter
 from roadlens.sources.tables import read_table
 
 #: Hosts and paths to block or allow; the longest rule that fits an address decides.
@@ -99,3 +99,9 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     scored = suffix_tree.score_texts(docs.withColumn("taught", fold(F.col("doc_id"), 5) != 1), "taught")
     return scored.withColumn("held_out", fold(F.col("doc_id"), 5) == 1)
+
+
+def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings that point in nearly the same direction."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.embedding_duplicates(vectors).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
