@@ -31,7 +31,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that an earlier document has; emptied ones go."""
-    return repeats.without_repeats(docs)
+    return repeats.without_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def without_tests(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
