@@ -73,13 +73,12 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"roadlens-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.tables_dir)
     if args.out:
-        writer = result.write
         if args.format == "csv":
-            from roadlens.sources.reports import CSV_OPTIONS
+            from roadlens.sources.reports import write_csv_files
 
-            writer.options(**CSV_OPTIONS).csv(args.out)
+            write_csv_files(result, args.out)
         else:
-            writer.parquet(args.out)
+            result.write.parquet(args.out)
     else:
         result.show(20, truncate=False)
     return 0

@@ -13,7 +13,7 @@ from roadlens.operators import media as M
 from roadlens.plans import capture as C
 from roadlens.sources import evidence_table as ET
 from roadlens.sources import tables
-from roadlens.sources.blobs import encode_images, write_blobs
+from roadlens.sources.blobs import check_written, encode_images, write_blobs
 from roadlens.sources.evidence_csv import read_csv, write_csv
 from roadlens.sources.workspace import new_run_dir
 
@@ -54,9 +54,7 @@ def video_evidence_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(sampled.select("video_path", "frame_index", "camera_id"), ["video_path", "frame_index"])
         .withColumn("image_path", M.still_path(IMAGE_DIR))
     )
-    write_blobs(encode_images(stills, "image_path"), f"{run}/stills").where(
-        F.col("error").isNotNull()
-    ).count()
+    check_written(write_blobs(encode_images(stills, "image_path"), f"{run}/stills"))
     return read_csv(spark, f"{run}/evidence_records", VIDEO_RECORD_SCHEMA)
 
 

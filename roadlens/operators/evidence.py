@@ -64,16 +64,16 @@ def parse_sidecars(files: DataFrame) -> DataFrame:
     (the first failing reason, or null) and the parsed fields (null when the
     file fails). Parsing is Spark's native JSON-to-VARIANT parser; a field's
     kind comes from the variant's schema, so a number written as text or a
-    list holding a non-integer is told apart without Python."""
+    list holding a non-integer is told apart without Python. White space around
+    the object is fine; anything else there, or a key given twice, is bad JSON."""
     content = F.col("content")
     v = F.col("__v")
-    trimmed = F.trim(content)
-    is_object = (
-        v.isNotNull()
-        & F.schema_of_variant(v).startswith("OBJECT<")
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
+    # Parsers stop after the first value. What follows it would have to fit
+    # both a list and an object around it to pass, which only white space does.
+    alone = (F.json_array_length(F.concat(F.lit("["), content, F.lit("]"))) == 1) & (
+        F.size(F.json_object_keys(F.concat(F.lit('{"x":'), content, F.lit("}")))) == 1
     )
+    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT<") & F.coalesce(alone, F.lit(False))
     ts_kind = _kind(v, "timestamp")
     ts_text = _get(v, "timestamp", "string")
     parsed_ts = parse_iso_time(ts_text)

@@ -176,7 +176,8 @@ def approx_hotspots(log: DataFrame, threshold: int = 1000, decimals: int = 2) ->
     only fall short of the exact one by the number of fingerprint collisions
     within a cell: about n^2 / 2^97 for n rows, far below 1 % at any size.
     Cells come from real rows, so no cell is invented."""
-    cols = [F.col(c) for c in log.columns]
+    # Hashes skip nulls, so where they stand is hashed, too.
+    cols = [F.col(c) for c in log.columns] + [F.isnull(c) for c in log.columns]
     parsed = parse_event_time("timestamp")
     prints = (
         log.where(complete_rows(log) & parsed.isNotNull())

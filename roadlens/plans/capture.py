@@ -21,29 +21,24 @@ from roadlens.operators import media as M
 from roadlens.operators.plates import best_plate
 from roadlens.operators.recognition import read_plates
 from roadlens.sources import evidence_table as ET
-from roadlens.sources.blobs import encode_images, safe_target, write_blobs
+from roadlens.sources.blobs import check_written, encode_images, safe_target, write_blobs
 
 CAPTURE_COLUMNS = [f.name for f in schemas.CAPTURED.fields]
 
 
-def _run_writes(written: DataFrame) -> DataFrame:
-    """Force a lazy file-writing step; returns its rows that failed."""
-    return written.where(F.col("error").isNotNull() & (F.col("error") != "nothing_to_write"))
-
-
 def record_crops(records: DataFrame, frames: DataFrame) -> DataFrame:
     """Each record's crop cut from its stored frame (see ``crop_detections``)."""
     return M.crop_detections(records.select("video_path", "frame_index", "bbox", "crop_path"), frames)
 
 
-def write_crop_images(records: DataFrame, frames: DataFrame, out_base: str) -> DataFrame:
+def write_crop_images(records: DataFrame, frames: DataFrame, out_base: str) -> None:
     """Write each record's crop, cut from its stored frame, at its
     ``crop_path`` as a lossless image. Records whose frame is not stored
-    write nothing. Returns the failed writes."""
-    return write_cut_crops(record_crops(records, frames), out_base)
+    write nothing; a write that fails is an error."""
+    write_cut_crops(record_crops(records, frames), out_base)
 
 
-def write_cut_crops(crops: DataFrame, out_base: str) -> DataFrame:
+def write_cut_crops(crops: DataFrame, out_base: str) -> None:
     """Write already cut crops (``crop_path``, ``crop``, sizes) as images."""
     crops = crops.where(F.col("crop").isNotNull())
     images = crops.select(
@@ -53,7 +48,7 @@ def write_cut_crops(crops: DataFrame, out_base: str) -> DataFrame:
         (F.length("crop") / (F.col("crop_height") * F.col("crop_width"))).cast("int").alias("channels"),
         F.col("crop").alias("pixels"),
     )
-    return _run_writes(write_blobs(encode_images(images, "crop_path"), out_base))
+    check_written(write_blobs(encode_images(images, "crop_path"), out_base))
 
 
 def cut_clips(records: DataFrame, cutter: Callable, out_base: str, clip_seconds: int = 2) -> DataFrame:
@@ -97,9 +92,6 @@ def capture_evidence(detections: DataFrame, videos: DataFrame, out_base: str,
     rows. Returns the records; a cutter's failures replace ``clip_path`` by
     ``clip_error`` without losing the record."""
     records = M.capture_records(detections, videos, root, run_time).checkpoint(eager=True)
-    failures = _run_writes(write_blobs(M.sidecar_payloads(records), out_base)).count()
-    if frames is not None:
-        failures += write_crop_images(records, frames, out_base).count()
     if cutter is not None:
         cuts = cut_clips(records, cutter, out_base, clip_seconds).where(F.col("cut_error").isNotNull())
         records = records.join(cuts, "clip_path", "left").select(
@@ -107,6 +99,10 @@ def capture_evidence(detections: DataFrame, videos: DataFrame, out_base: str,
             F.when(F.col("cut_error").isNull(), F.col("clip_path")).alias("clip_path"),
             F.coalesce("cut_error", "clip_error").alias("clip_error"),
         ).checkpoint(eager=True)
+    if frames is not None:
+        write_crop_images(records, frames, out_base)
+    # Last, so that a sidecar names no clip that could not be cut.
+    check_written(write_blobs(M.sidecar_payloads(records), out_base))
     return records
 
 
@@ -142,7 +138,7 @@ def index_detections(detections: DataFrame, frames: DataFrame, videos: DataFrame
     both read that."""
     records = capture_evidence(detections, videos, out_base, root, run_time)
     crops = record_crops(records, frames).checkpoint(eager=True)
-    write_cut_crops(crops, out_base).count()
+    write_cut_crops(crops, out_base)
     reads = read_plates(
         crops.withColumnRenamed("crop_path", "evidence_id"), recognizer_factory
     ).checkpoint(eager=True)

@@ -38,9 +38,8 @@ def read_quarantine(spark, path: str) -> DataFrame:
 def quarantine_failures(parsed: DataFrame, path: str) -> None:
     """Append failing files (path, reason, whole text) not already held.
 
-    The quarantine is partitioned by the files' arrival month, and the
-    "already held?" check semi-joins on it, so dynamic partition pruning
-    reads only the months this batch's failures arrived in."""
+    The quarantine is partitioned by the files' arrival month, and only the
+    months that this batch's failures arrived in are read."""
     spark = parsed.sparkSession
     init_quarantine(spark, path)
     failures = parsed.where(F.col("error").isNotNull()).select(
@@ -50,7 +49,7 @@ def quarantine_failures(parsed: DataFrame, path: str) -> None:
     months = failures.select(ARRIVAL).distinct()
     held = (
         spark.read.schema(QUARANTINE_STORED).parquet(path)
-        .join(months, ARRIVAL, "left_semi")
+        .where(ET.in_periods(ARRIVAL, months))
         .select(ARRIVAL, "file_path", "content")
     )
     failures.join(held, [ARRIVAL, "file_path", "content"], "left_anti").select(

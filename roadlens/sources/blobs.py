@@ -13,18 +13,37 @@ import struct
 import zlib
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WRITTEN_SCHEMA = "path string, bytes bigint, error string"
 
 
+def qualified(spark: SparkSession, base: str) -> str:
+    """``base`` with the file system that Spark itself would use for it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def _filesystem(base: str):
+    """PyArrow's file system for a qualified path, and the path in it."""
     from pyarrow import fs
 
-    if "://" in base:
-        return fs.FileSystem.from_uri(base)
-    return fs.LocalFileSystem(), base
+    if base.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + base[5:].lstrip("/")
+    return fs.FileSystem.from_uri(base)
+
+
+def check_written(written: DataFrame) -> None:
+    """Write all rows of a ``write_blobs`` result; an error if a file could not
+    be written. Rows with nothing to write, or refused for their path, are no
+    such failure."""
+    failed = F.col("error").isNotNull() & ~F.col("error").isin("nothing_to_write", "unsafe_path")
+    count, path, error = written.agg(
+        F.count_if(failed), F.min(F.when(failed, F.col("path"))), F.min(F.when(failed, F.col("error")))
+    ).first()
+    if count:
+        raise OSError(f"{count} files could not be written, among them {path}: {error}")
 
 
 def safe_target(base: str, rel: str) -> str | None:
@@ -46,10 +65,12 @@ def write_blobs(rows: DataFrame, base_dir: str, path_col: str = "path",
     error message (null on success). Lazy: nothing is written until the
     result is evaluated."""
 
+    base = qualified(rows.sparkSession, base_dir)
+
     def write(batches):
         import pandas as pd
 
-        filesystem, root = _filesystem(base_dir)
+        filesystem, root = _filesystem(base)
         made = set()
         for pdf in batches:
             out_bytes, errors = [], []

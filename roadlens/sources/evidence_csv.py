@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadlens import schemas
 from roadlens.functions import format_bbox, seconds_text
 from roadlens.operators.evidence import type_evidence_records
-from roadlens.sources.reports import CSV_OPTIONS, current_folder
+from roadlens.sources.reports import current_folder, read_csv_files, write_csv_files
 from roadlens.sources.versioned import next_version_dir
 
 
@@ -21,7 +21,7 @@ def read_evidence_csv(spark: SparkSession, path: str, missing_ok: bool = False)
         if not missing_ok:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schemas.EVIDENCE_CSV_TYPED)
-    raw = spark.read.schema(schemas.FRAME_RECORDS).options(**CSV_OPTIONS).csv(folder)
+    raw = read_csv_files(spark, folder, schemas.FRAME_RECORDS)
     return type_evidence_records(raw)
 
 
@@ -55,7 +55,7 @@ def write_csv(rows: DataFrame, path: str) -> str:
     """Write header CSV parts (one per partition) as a new version of
     ``path``, which replaces the export for readers; returns the folder."""
     target = next_version_dir(rows.sparkSession, path)
-    rows.write.options(**CSV_OPTIONS).csv(target)
+    write_csv_files(rows, target)
     return target
 
 
@@ -64,4 +64,4 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     folder = current_folder(spark, path)
     if folder is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(folder)
+    return read_csv_files(spark, folder, schema)

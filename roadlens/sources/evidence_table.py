@@ -9,7 +9,7 @@ existing files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -54,11 +54,18 @@ def append_rows(rows: DataFrame, path: str) -> None:
 def existing_keys(spark: SparkSession, path: str, candidates: DataFrame) -> DataFrame:
     """Natural keys already stored in the capture months ``candidates`` touch.
 
-    The semi join on the partition column lets dynamic partition pruning skip
-    every month folder the candidates do not fall in."""
-    dates = candidates.select(capture_month("timestamp").alias(PARTITION)).distinct()
+    The months are few, so their names go to the driver and into the scan's
+    partition filter; other month folders are not read."""
+    months = candidates.select(capture_month("timestamp").alias(PARTITION)).distinct()
     stored = read_evidence(spark, path, with_partition=True)
-    return stored.join(dates, PARTITION, "left_semi").select(*schemas.EVIDENCE_KEY)
+    return stored.where(in_periods(PARTITION, months)).select(*schemas.EVIDENCE_KEY)
+
+
+def in_periods(column: str, periods: DataFrame) -> Column:
+    """A filter for the few values, null included, of a one-column table."""
+    found = [r[0] for r in periods.collect()]
+    listed = F.coalesce(F.col(column).isin([p for p in found if p is not None]), F.lit(False))
+    return listed | F.col(column).isNull() if None in found else listed
 
 
 def new_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -3,16 +3,18 @@
 A report folder holds numbered versions (``v=1``, ``v=2``, ...); each write
 adds the next version and readers take the newest complete one, so a rerun
 replaces the report without deleting the earlier output. Nulls are written
-as ``\\N`` so that a null text and an empty text read back as themselves;
-every other value is plain CSV.
+as ``\\N`` so that a null text and an empty text read back as themselves; a
+text that looks like this mark gets one more backslash. Every other value is
+plain CSV, with quotes doubled and line breaks kept inside quotes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 NULL_MARK = "\\N"
 
@@ -23,9 +25,31 @@ CSV_OPTIONS = {
     "nullValue": NULL_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+    "multiLine": "true",
+    # A file whose texts may hold line breaks is read by one task.
+    "maxRecordsPerFile": "1000000",
 }
 
 
+def _each_text(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return rows.select(*[
+        change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
+        for f in rows.schema.fields
+    ])
+
+
+def write_csv_files(rows: DataFrame, folder: str) -> None:
+    """Header CSV in ``folder`` that ``read_csv_files`` reads back unchanged."""
+    marked = _each_text(rows, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c))
+    marked.write.options(**CSV_OPTIONS).csv(folder)
+
+
+def read_csv_files(spark: SparkSession, folder: str, schema: StructType, files: str = "*") -> DataFrame:
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS).option("pathGlobFilter", files).csv(folder)
+    return _each_text(rows, lambda c: F.when(c.rlike(r"^\\{2,}N$"), F.substr(c, F.lit(2))).otherwise(c))
+
+
 def write_report(report: DataFrame, path: str, order_by: Sequence = (),
                  single_file: bool = True) -> str:
     """Write the report as a new version of ``path``: header CSV sorted by
@@ -40,7 +64,7 @@ def write_report(report: DataFrame, path: str, order_by: Sequence = (),
     if order_by:
         out = out.sortWithinPartitions(*order_by)
     target = next_version_dir(report.sparkSession, path)
-    out.write.options(**CSV_OPTIONS).csv(target)
+    write_csv_files(out, target)
     return target
 
 
@@ -68,12 +92,7 @@ def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     folder = current_folder(spark, path)
     if folder is None:
         return spark.createDataFrame([], schema)
-    return (
-        spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
-        .option("pathGlobFilter", "part-*.csv")
-        .csv(folder)
-    )
+    return read_csv_files(spark, folder, schema, "part-*.csv")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

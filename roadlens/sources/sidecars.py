@@ -60,7 +60,7 @@ def write_sidecars(evidence: DataFrame, root: str) -> str:
     microseconds. Returns the version folder."""
     target = next_version_dir(evidence.sparkSession, root)
     (
-        evidence.write.partitionBy("camera_id")
+        evidence.hint("rebalance", "camera_id").write.partitionBy("camera_id")
         .option("timestampNTZFormat", NTZ_FORMAT)
         .json(target)
     )

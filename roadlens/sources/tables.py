@@ -67,9 +67,10 @@ def frame_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
                  files_per_batch: int | None = None) -> DataFrame:
-    """A table folder's ``<name>*.parquet`` files as a stream: each
-    micro-batch holds the files added since the last one."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """A table as a stream: each micro-batch holds the files added since the
+    last one, be they ``<name>*.parquet`` files or part files in a folder of
+    such a name."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet")

@@ -24,7 +24,8 @@ from roadlens.operators import review as Rv
 from roadlens.operators import violations as V
 from roadlens.plans.ingest import ingest_files
 from roadlens.plans.reports import ReportFolders
-from roadlens.sources.blobs import write_blobs
+from roadlens.sources.blobs import check_written, write_blobs
+from roadlens.sources.evidence_table import in_periods
 from roadlens.sources.reports import path_exists, write_report
 from roadlens.sources.versioned import latest_paths, publish, read_latest
 
@@ -189,7 +190,7 @@ def capture_evidence_stream(detections: DataFrame, videos: DataFrame, work_dir:
                                "frame_index").distinct().checkpoint(eager=True)
         logged = (
             spark.read.parquet(log_path)
-            .where(F.col("batch") <= batch_id)
+            .where((F.col("batch") <= batch_id) & in_periods(RECORD_MONTH, touched.select(RECORD_MONTH).distinct()))
             .withColumn("__ts", fixed_ts)
         )
         frames_rows = logged.join(
@@ -204,7 +205,7 @@ def capture_evidence_stream(detections: DataFrame, videos: DataFrame, work_dir:
         previous = read_latest(spark, versions_path, RECORDS_STORED, below=batch_id, parts=months)
         kept = previous.join(touched.drop(RECORD_MONTH), RECORD_KEY, "left_anti")
         publish(kept.unionByName(fresh.select(*kept.columns)), versions_path, RECORD_MONTH, batch_id)
-        write_blobs(M.sidecar_payloads(fresh), out_base).where(F.col("error").isNotNull()).count()
+        check_written(write_blobs(M.sidecar_payloads(fresh), out_base))
 
     return _start(detections.dropDuplicates(), capture, checkpoint, "append", available_now)
 
