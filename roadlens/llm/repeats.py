@@ -165,7 +165,7 @@ def apply_to_repeats(docs: DataFrame, unit: Unit, finish: Callable, schema: Stru
     def ask(table: pa.Table) -> pa.Table:
         """The block's anchors: those of one document, and those that more have."""
         _, texts = _texts(table)
-        found = [(f.key, f.text + begin) for begin, f in fragments(texts, unit)]
+        found = [(f.key, f.text + begin) for begin, f in fragments(texts, unit) if len(f.key)]
         if not found:
             return _table([], asked)
         key, text = (np.concatenate(x) for x in zip(*found))
