@@ -47,12 +47,17 @@ class Tokens(NamedTuple):
 
 
 def tokens(texts: list[bytes]) -> Tokens:
+    parts = [_tokens(texts[a:b], a) for a, b in in_batches(texts)] or [_tokens([], 0)]
+    return Tokens(*map(np.concatenate, zip(*parts)))
+
+
+def _tokens(texts: list[bytes], number: int) -> Tokens:
     words = hash_words(texts, lower=True)
     data = np.frombuffer(words.data, np.uint8).astype(np.int64) | 32
     kind = (data[words.end - 1] * 31 + data[np.maximum(words.end - 2, words.start)] * 7) % CLASSES
     text = np.repeat(np.arange(len(texts)), np.diff(words.first))
     ends = words.first[1:]
-    return Tokens(np.insert(words.hashes, ends, END), np.insert(kind, ends, 0), np.insert(text, ends, np.arange(len(texts))))
+    return Tokens(np.insert(words.hashes, ends, END), np.insert(kind, ends, 0), np.insert(text, ends, np.arange(len(texts))) + number)
 
 
 class SuffixTree(NamedTuple):
