@@ -131,6 +131,21 @@ def _unpack(data: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
+def _squeeze(data: bytes) -> bytes:
+    """Zstandard after the data's size. Text and small numbers take half the room
+    that the shuffle's own fast compression leaves them."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _expand(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+
+
+def _numbers(columns: Iterable[bytes]) -> np.ndarray:
+    """Squeezed whole numbers of several rows, one after the other."""
+    return np.frombuffer(b"".join(map(_expand, columns)), np.int64)
+
+
 def _by(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
     """(part, its rows of each column), in order."""
     order = np.argsort(part, kind="stable")
@@ -197,10 +212,11 @@ def apply_to_repeats(docs: DataFrame, unit: Unit, finish: Callable, schema: Stru
 
     anchors = blocks.select("doc_id", "text", "block").groupBy("block").applyInArrow(ask, "part long, block long, once binary, often binary")
     shared = anchors.groupBy("part").applyInArrow(answer, "block long, shared binary")
-    sent = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("docs", pa.binary()), ("starts", pa.binary()), ("ends", pa.binary()), ("anchors", pa.binary()), ("texts", pa.list_(pa.binary()))])
+    sent = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("docs", pa.binary()), ("starts", pa.binary()), ("ends", pa.binary()), ("anchors", pa.binary()), ("texts", pa.binary())])
 
     def send(table: pa.Table, wanted: pa.Table) -> pa.Table:
-        """Fragments around shared anchors; spans that the block can tell are repeats have no texts."""
+        """Fragments around shared anchors, with ``ends`` counted in their joined texts;
+        spans that the block can tell are repeats have no texts, and ``ends`` in units."""
         ids, texts = _texts(table)
         keys = np.unique(np.concatenate([_unpack(x) for x in wanted["shared"].to_pylist()] or [np.empty(0, U64)]))
         if not len(keys) or not texts:
@@ -218,30 +234,38 @@ def apply_to_repeats(docs: DataFrame, unit: Unit, finish: Callable, schema: Stru
         rows = []
         for part, k, t, s, n in _by((key >> U64(40)) % U64(n_fragment), key, text, first, np.arange(len(key))):
             new = ~later[n]
-            rows.append((part, block, ids[t[new]].tobytes(), s[new].tobytes(), None, k[new].tobytes(), [pieces[j] for j in n[new].tolist()]))
+            if new.any():
+                own = [pieces[j] for j in n[new].tolist()]
+                ends = np.cumsum([len(x) for x in own])
+                rows.append((part, block, *(_squeeze(x.tobytes()) for x in (ids[t[new]], s[new], ends)), _pack(k[new]), _squeeze(b"".join(own))))
         if later.any():
             units = np.array([unit_count(pieces[j], unit) for j in np.flatnonzero(later).tolist()])
-            rows.append((block % n_fragment, block, ids[text[later]].tobytes(), first[later].tobytes(), (first[later] + units).tobytes(), None, None))
+            rows.append((block % n_fragment, block, *(_squeeze(x.tobytes()) for x in (ids[text[later]], first[later], first[later] + units)), None, None))
         return _table(rows, sent)
 
     def settle(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         out = [(r["block"], r["docs"], r["starts"], r["ends"]) for r in rows if r["texts"] is None]
-        rows = [r for r in rows if r["texts"]]
+        rows = [r for r in rows if r["texts"] is not None]
         if rows:
-            docs_, starts, keys = (np.concatenate([np.frombuffer(r[c], kind) for r in rows]) for c, kind in (("docs", np.int64), ("starts", np.int64), ("anchors", U64)))
-            home = dict(zip(docs_.tolist(), np.repeat([r["block"] for r in rows], [len(r["texts"]) for r in rows]).tolist()))
-            spans = np.array(unit.settle(docs_, starts, [t for r in rows for t in r["texts"]], keys, unit.length), np.int64).reshape(-1, 3)
+            texts, home = [], {}
+            for r in rows:
+                joint, ends = _expand(r["texts"]), _numbers([r["ends"]]).tolist()
+                texts += [joint[a:b] for a, b in zip([0, *ends], ends)]
+                home |= dict.fromkeys(_numbers([r["docs"]]).tolist(), r["block"])
+            docs_, starts = (_numbers(r[c] for r in rows) for c in ("docs", "starts"))
+            keys = _unpack(b"".join(r["anchors"] for r in rows))
+            spans = np.array(unit.settle(docs_, starts, texts, keys, unit.length), np.int64).reshape(-1, 3)
             at = np.array([home[d] for d in spans[:, 0].tolist()], np.int64)
-            out += [(b, *(np.ascontiguousarray(s[:, k]).tobytes() for k in range(3))) for b, s in _by(at, spans)]
+            out += [(b, *(_squeeze(np.ascontiguousarray(s[:, k]).tobytes()) for k in range(3))) for b, s in _by(at, spans)]
         return _table(out, pa.schema([("block", pa.int64()), ("docs", pa.binary()), ("starts", pa.binary()), ("ends", pa.binary())]))
 
     pieces = blocks.select("doc_id", "text", "block").groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        send, "part long, block long, docs binary, starts binary, ends binary, anchors binary, texts array<binary>")
+        send, "part long, block long, docs binary, starts binary, ends binary, anchors binary, texts binary")
     spans = pieces.groupBy("part").applyInArrow(settle, SPANS)
 
     def conclude(table: pa.Table, found: pa.Table) -> pa.Table:
-        columns = [np.concatenate([np.frombuffer(x, np.int64) for x in found[c].to_pylist()] or [np.empty(0, np.int64)]) for c in ("docs", "starts", "ends")]
+        columns = [_numbers(found[c].to_pylist()) for c in ("docs", "starts", "ends")]
         return finish(table.drop_columns("block"), {d: joined(s, e) for d, s, e in _by(*columns)})
 
     return blocks.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(conclude, schema)
