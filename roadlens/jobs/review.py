@@ -56,6 +56,10 @@ def accepted_evidence_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_csv(spark, path, P.ACCEPTED_EXPORT_SCHEMA)
 
 
+def review_backlog_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Rv.review_backlog_age(*_inputs(spark, tables_dir))
+
+
 def reviewer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Rv.reviewer_activity(*_inputs(spark, tables_dir))
 

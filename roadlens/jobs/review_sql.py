@@ -70,6 +70,13 @@ LEFT JOIN ({BEST_PLATE_SQL}) b ON b.evidence_id = a.id
 WHERE a.status = 'accepted'
 """
 
+REVIEW_BACKLOG_AGE_SQL = f"""
+SELECT floor(epoch(n.latest - p.timestamp) / 86400)::BIGINT AS age_days, count(*)::BIGINT AS items
+FROM ({PENDING_EVIDENCE_SQL}) p, (SELECT max(timestamp) AS latest FROM evidence_store) n
+WHERE p.timestamp <= n.latest
+GROUP BY age_days
+"""
+
 REVIEWER_ACTIVITY_SQL = """
 WITH given AS (
   SELECT * FROM (

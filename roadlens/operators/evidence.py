@@ -229,17 +229,19 @@ def media_availability(evidence: DataFrame, media: DataFrame,
     """Whether each row's crop and clip appear in the media listing, paths
     compared after normalising separators, the 'file:' scheme and the root."""
     listed = media.select(same_file_key("path", root).alias("key")).distinct()
-    crop = listed.select(F.col("key").alias("crop_key"), F.lit(True).alias("crop_hit"))
-    clip = listed.select(F.col("key").alias("clip_key"), F.lit(True).alias("clip_hit"))
     rows = evidence.select(
         "id", "crop_path", "clip_path",
         F.when(F.length("crop_path") > 0, same_file_key("crop_path", root)).alias("crop_key"),
         F.when(F.length("clip_path") > 0, same_file_key("clip_path", root)).alias("clip_key"),
     )
+    # Rows without a path match nothing; hashing their id spreads them over the join's tasks.
+    for kind in ("crop", "clip"):
+        key = f"{kind}_key"
+        files = listed.select(F.col("key").alias(key), F.xxhash64("key").alias("spread"), F.lit(True).alias(f"{kind}_hit"))
+        spread = F.when(F.col(key).isNull(), F.xxhash64("id")).otherwise(F.xxhash64(key))
+        rows = rows.withColumn("spread", spread).join(files, [key, "spread"], "left").drop("spread")
     return (
-        rows.join(crop, "crop_key", "left")
-        .join(clip, "clip_key", "left")
-        .select(
+        rows.select(
             "id", "crop_path", "clip_path",
             F.coalesce("crop_hit", F.lit(False)).alias("has_crop"),
             F.coalesce("clip_hit", F.lit(False)).alias("has_clip"),

@@ -212,7 +212,10 @@ def covering_videos(detections: DataFrame, videos: DataFrame,
         add_seconds(F.col("started_at"), F.col("total_frames") / F.col("fps")).alias("__end"),
     )
     spans = usable.withColumn("__hour", F.explode(_hour_buckets(F.col("__start"), F.col("__end"))))
-    keyed = detections.withColumn("__hour", _hour_number(F.col("timestamp")))
+    # A detection without a time passes no range test, so any hour will do: a hash spreads them.
+    keyed = detections.withColumn(
+        "__hour", F.coalesce(_hour_number(F.col("timestamp")), F.xxhash64("frame_index", "bbox"))
+    )
     cond = (
         (keyed["camera_id"] == spans["__cam"])
         & (keyed["__hour"] == spans["__hour"])

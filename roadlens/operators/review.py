@@ -9,11 +9,14 @@ plate edit (null means no edit, '' clears) decides the plate.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import file_name
+from roadlens.functions.times import ntz_literal, wall_clock_micros
 
 VERDICTS = ["accepted", "rejected"]
 PENDING = "pending"
@@ -65,6 +68,24 @@ def pending_evidence(evidence: DataFrame, reviews: DataFrame) -> DataFrame:
     return evidence.join(decided, "id", "left_anti")
 
 
+def review_backlog_age(evidence: DataFrame, reviews: DataFrame,
+                       as_of: dt.datetime | None = None) -> DataFrame:
+    """Pending items by their age in full days at ``as_of`` (default: the
+    latest capture in ``evidence``). Items captured later, or without a time,
+    have no age and are left out."""
+    if as_of is None:
+        now = evidence.agg(F.max("timestamp").alias("__now"))
+    else:
+        now = evidence.sparkSession.range(1).select(ntz_literal(as_of).alias("__now"))
+    age = F.floor((wall_clock_micros("__now") - wall_clock_micros("timestamp")) / 86_400_000_000)
+    return (
+        pending_evidence(evidence, reviews)
+        .join(F.broadcast(now), F.col("timestamp") <= F.col("__now"))
+        .groupBy(age.cast("bigint").alias("age_days"))
+        .agg(F.count(F.lit(1)).alias("items"))
+    )
+
+
 def review_queue(pending: DataFrame, limit: int = 25) -> DataFrame:
     """The ``limit`` oldest pending items (then by id), numbered from 0.
 

@@ -40,6 +40,7 @@ CASES = [
     (streams.capture_evidence_stream, media_sql.CAPTURE_EVIDENCE_SQL),
     (streams.violation_reports_stream, violations_sql.VIOLATION_REPORTS_SQL),
     (streams.apply_reviews_stream, review_sql.APPLY_REVIEWS_SQL),
+    (review.review_backlog_age, review_sql.REVIEW_BACKLOG_AGE_SQL),
     (review.reviewer_activity, review_sql.REVIEWER_ACTIVITY_SQL),
     (review.repeat_plates, review_sql.REPEAT_PLATES_SQL),
 ]

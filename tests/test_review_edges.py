@@ -69,6 +69,22 @@ def test_pending_queue_and_counts(spark):
     assert counts == {"pending": 2, "accepted": 1, "rejected": 1}
 
 
+def test_backlog_age_counts_full_days(spark):
+    ages = lambda **at: sorted(map(tuple, Rv.review_backlog_age(evidence(spark), reviews(spark), **at).collect()))
+    assert ages() == [(0, 1), (1, 1)]  # ids 2 and 4, seen from id 3's capture
+    assert ages(as_of=T + dt.timedelta(days=1, microseconds=-1)) == [(0, 1), (1, 1)]
+    assert ages(as_of=T + dt.timedelta(days=1)) == [(1, 1), (2, 1)]
+    assert ages(as_of=T - dt.timedelta(seconds=1)) == [(0, 1)]
+
+
+def test_activity_and_preview_rows(spark):
+    rows = sorted(map(tuple, Rv.reviewer_activity(evidence(spark), reviews(spark)).collect()))
+    # reviewer, verdicts, accepted, rejected, items, standing
+    assert rows == [("r1", 1, 1, 0, 1, 0), ("r2", 1, 0, 1, 1, 1), ("r3", 1, 1, 0, 1, 0), ("r4", 1, 1, 0, 1, 1)]
+    queue = Rv.review_queue(Rv.pending_evidence(evidence(spark), reviews(spark)))
+    assert [tuple(r) for r in Rv.queue_preview(queue, 1).collect()] == [(0, 4, "cam_4", T - dt.timedelta(days=1), "")]
+
+
 @pytest.mark.parametrize("limit", [0, 501, -3, 2.5, True])
 def test_queue_limit_is_checked(spark, limit):
     with pytest.raises(ValueError):
