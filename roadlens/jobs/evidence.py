@@ -96,3 +96,8 @@ def evidence_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evidence_by_camera_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.evidence_by_camera_hour(tables.evidence_store(spark, tables_dir))
+
+
+def orphan_media(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.orphan_media(tables.media_files(spark, tables_dir), tables.evidence_store(spark, tables_dir),
+                          tables.sidecar_files(spark, tables_dir))

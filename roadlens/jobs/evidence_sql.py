@@ -168,3 +168,16 @@ SELECT camera_id, timestamp::DATE AS capture_date, hour(timestamp)::INT AS hour,
   count(*)::BIGINT AS records
 FROM evidence_store GROUP BY ALL
 """
+
+ORPHAN_MEDIA_SQL = rf"""
+WITH named AS (
+  SELECT unnest([crop_path, clip_path]) AS p FROM evidence_store
+  UNION ALL SELECT unnest([crop_path, clip_path]) FROM ({VALIDATE_EVIDENCE_SQL}) v WHERE error IS NULL
+), keys AS (
+  SELECT regexp_replace(regexp_replace(replace(p, '\', '/'), '^file:', ''), '^/srv/enforcement/', '') AS k
+  FROM named WHERE length(p) > 0
+)
+SELECT path, size, modified_at FROM media_files
+WHERE path = '' OR regexp_replace(regexp_replace(replace(path, '\', '/'), '^file:', ''),
+                                  '^/srv/enforcement/', '') NOT IN (SELECT k FROM keys)
+"""

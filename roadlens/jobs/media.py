@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadlens import schemas
 from roadlens.jobs.evidence import seeded_table
+from roadlens.operators import incidents
 from roadlens.operators import media as M
 from roadlens.plans import capture as C
 from roadlens.sources import evidence_table as ET
@@ -94,3 +95,10 @@ def append_captured_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     C.append_captured(records, table)
     return ET.read_evidence(spark, table)
+
+
+def vehicle_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the incident of each distinct detection, then sum up the incidents."""
+    path = f"{new_run_dir(spark, 'vehicle_incidents')}/detections"
+    incidents.detection_incidents(tables.detections(spark, tables_dir)).write.parquet(path)
+    return incidents.vehicle_incidents(spark.read.parquet(path))

@@ -1,4 +1,5 @@
-"""Plate jobs: normalised candidates, the best read and attached plates."""
+"""Plate jobs: normalised candidates, the best read, attached plates and the
+reader's accuracy."""
 
 from __future__ import annotations
 
@@ -20,3 +21,10 @@ def attach_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Pl.attach_plates(
         tables.evidence_store(spark, tables_dir), Pl.best_plate(tables.plate_reads(spark, tables_dir))
     )
+
+
+def plate_read_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Pl.plate_read_accuracy(
+        tables.evidence_store(spark, tables_dir), Pl.best_plate(tables.plate_reads(spark, tables_dir)),
+        tables.review_log(spark, tables_dir),
+    )

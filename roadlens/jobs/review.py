@@ -67,3 +67,8 @@ def reviewer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeat_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
     evidence, reviews = _inputs(spark, tables_dir)
     return P.repeat_plates(evidence, reviews, tables.plate_reads(spark, tables_dir))
+
+
+def reconcile_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{new_run_dir(spark, 'reconcile_evidence')}/items"
+    return spark.read.parquet(P.write_reconciled(*_inputs(spark, tables_dir), path))

@@ -105,3 +105,38 @@ JOIN evidence_store e ON e.id = x.id
 WHERE length(x.plate) > 0
 GROUP BY x.plate HAVING count(*) >= 2
 """
+
+RECONCILE_EVIDENCE_SQL = """
+WITH items AS (
+  SELECT camera_id, timestamp, frame_index, bbox, min(id) AS item, list_sort(list(id)) AS ids,
+    first(crop_path ORDER BY id) FILTER (WHERE crop_path <> '') AS crop_path,
+    first(clip_path ORDER BY id) FILTER (WHERE clip_path <> '') AS clip_path,
+    first(plate_text ORDER BY id) FILTER (WHERE plate_text IS NOT NULL) AS stored
+  FROM evidence_store GROUP BY camera_id, timestamp, frame_index, bbox
+), copies AS (SELECT item, unnest(ids) AS id FROM items
+), given AS (
+  SELECT c.item,
+    first(r.status ORDER BY r.review_seq DESC) AS status,
+    first(r.reviewer ORDER BY r.review_seq DESC) AS reviewer,
+    max(r.review_seq) AS review_seq,
+    first(r.plate_text ORDER BY r.review_seq DESC) FILTER (WHERE r.plate_text IS NOT NULL) AS edited
+  FROM copies c JOIN review_log r ON r.evidence_id = c.id AND r.status IN ('accepted', 'rejected')
+  GROUP BY c.item
+)
+SELECT i.item AS id, i.ids[2:] AS merged_ids, camera_id, timestamp, frame_index, bbox, crop_path, clip_path,
+  coalesce(status, 'pending') AS status, reviewer, review_seq, coalesce(edited, stored) AS plate_text
+FROM items i LEFT JOIN given g ON g.item = i.item
+"""
+
+PLATE_READ_ACCURACY_SQL = f"""
+WITH truth AS (
+  SELECT p.evidence_id, {normalized_plate_sql('p.edited')} AS plate
+  FROM ({LATEST_VERDICTS} SELECT * FROM plates) p
+)
+SELECT floor(b.prob::VARCHAR::DECIMAL(38, 18) * 10)::INT AS band, count(*)::BIGINT AS compared,
+  count(*) FILTER (WHERE b.plate_text = t.plate)::BIGINT AS exact,
+  sum(levenshtein(b.plate_text, t.plate))::BIGINT AS char_errors, sum(length(t.plate))::BIGINT AS characters
+FROM ({BEST_PLATE_SQL}) b JOIN truth t USING (evidence_id)
+WHERE b.evidence_id IN (SELECT id FROM evidence_store)
+GROUP BY band
+"""

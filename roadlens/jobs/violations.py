@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens import schemas
+from roadlens.operators import forecast
 from roadlens.operators import violations as V
 from roadlens.plans import reports as R
+from roadlens.plans.exports import load_exports
 from roadlens.sources import tables
 from roadlens.sources.workspace import new_run_dir
 
 THRESHOLD = 1000
+FORECAST_START = dt.datetime(2026, 12, 1)
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,3 +125,23 @@ def hotspot_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted once into the shared pre-aggregate, then summed two ways."""
     cube = V.violation_cube(_clean(spark, tables_dir)).checkpoint(eager=True)
     return V.hotspot_type_mix(cube, THRESHOLD, weight="n")
+
+
+def hotspot_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.hotspot_trend(_clean(spark, tables_dir), THRESHOLD)
+
+
+def violation_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.violation_forecast(_clean(spark, tables_dir), FORECAST_START, threshold=THRESHOLD)
+
+
+def load_violation_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the export files, then return both written tables as one: loaded
+    violations without an error, quarantined records with the reason only."""
+    run = new_run_dir(spark, "load_violation_exports")
+    load_exports(tables.violation_exports(spark, tables_dir), f"{run}/violations", f"{run}/quarantine")
+    loaded = spark.read.schema(schemas.LOADED_VIOLATIONS).parquet(f"{run}/violations")
+    failed = spark.read.schema(schemas.QUARANTINE).parquet(f"{run}/quarantine")
+    return loaded.withColumn("error", F.lit(None).cast("string")).unionByName(
+        failed.select("file_path", F.col("reason").alias("error")), allowMissingColumns=True
+    )

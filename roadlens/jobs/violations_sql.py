@@ -124,3 +124,19 @@ SELECT m.lat_bin, m.lon_bin, h.area, m.violation_type, m.count,
   m.count / h.violation_count AS share
 FROM mix m JOIN ({HOTSPOTS_SQL}) h USING (lat_bin, lon_bin)
 """
+
+HOTSPOT_TREND_SQL = f"""
+WITH months AS (
+  SELECT lat_bin, lon_bin, date_trunc('month', event_time)::DATE AS month, count(*)::BIGINT AS n
+  FROM ({CLEAN_VIOLATIONS_SQL}) c GROUP BY ALL
+), shown AS (
+  SELECT lat_bin, lon_bin, month FROM months
+  UNION SELECT lat_bin, lon_bin, (month + INTERVAL 1 MONTH)::DATE FROM months
+)
+SELECT s.lat_bin, s.lon_bin, s.month, h.area, coalesce(m.n, 0) AS violation_count,
+  coalesce(p.n, 0) AS previous_count, coalesce(m.n, 0) - coalesce(p.n, 0) AS change
+FROM shown s JOIN ({HOTSPOTS_SQL}) h USING (lat_bin, lon_bin)
+LEFT JOIN months m ON (m.lat_bin, m.lon_bin, m.month) = (s.lat_bin, s.lon_bin, s.month)
+LEFT JOIN months p ON (p.lat_bin, p.lon_bin) = (s.lat_bin, s.lon_bin)
+  AND p.month = (s.month - INTERVAL 1 MONTH)::DATE
+"""

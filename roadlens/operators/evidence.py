@@ -256,3 +256,15 @@ def evidence_by_camera_hour(evidence: DataFrame) -> DataFrame:
     return evidence.groupBy(
         "camera_id", F.to_date("timestamp").alias("capture_date"), F.hour("timestamp").alias("hour")
     ).agg(F.count(F.lit(1)).alias("records"))
+
+
+def orphan_media(media: DataFrame, evidence: DataFrame, sidecars: DataFrame,
+                 root: str = "/srv/enforcement/") -> DataFrame:
+    """Listed media files that neither stored evidence nor a valid sidecar file
+    still waiting to be loaded names as crop or clip. Paths are compared as in
+    ``media_availability``; an empty path names nothing."""
+    waiting = validate_evidence(sidecars).where(F.col("error").isNull())
+    paths = [rows.select(F.explode(F.array("crop_path", "clip_path")).alias("named")) for rows in (evidence, waiting)]
+    named = paths[0].union(paths[1]).where(F.length("named") > 0).select(same_file_key("named", root).alias("key"))
+    key = F.when(F.length("path") > 0, same_file_key("path", root))
+    return media.withColumn("key", key).join(named.distinct(), "key", "left_anti").select("path", "size", "modified_at")

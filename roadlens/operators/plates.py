@@ -1,5 +1,5 @@
-"""Plate-reader candidates: normalisation, the best read per crop, and
-attaching it to evidence."""
+"""Plate-reader candidates: normalisation, the best read per crop, attaching
+it to evidence and checking it against reviewers."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions import normalize_plate
+from roadlens.operators.review import latest_verdicts
 
 
 def normalize_reads(reads: DataFrame) -> DataFrame:
@@ -35,3 +36,27 @@ def attach_plates(evidence: DataFrame, best: DataFrame) -> DataFrame:
         F.coalesce("__plate", F.lit("")).alias("plate_text"),
         "plate_prob",
     )
+
+
+def plate_read_accuracy(evidence: DataFrame, best: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How often, and by how many characters, the best read differs from the
+    plate a reviewer gave, per tenth of the read's probability.
+
+    Compared are stored items that have both. The probability is judged on its
+    decimal value, so 0.7 falls in band 7 whatever its binary form."""
+    reviewed = latest_verdicts(reviews).where(F.col("edited_plate").isNotNull()).select(
+        "evidence_id", normalize_plate("edited_plate").alias("truth")
+    )
+    stored = evidence.select(F.col("id").alias("evidence_id"))
+    band = F.floor(F.col("prob").cast("decimal(38,18)") * 10).cast("int")
+    return (
+        best.join(reviewed, "evidence_id")
+        .join(stored, "evidence_id", "left_semi")
+        .groupBy(band.alias("band"))
+        .agg(
+            F.count(F.lit(1)).alias("compared"),
+            F.count_if(F.col("plate_text") == F.col("truth")).alias("exact"),
+            F.sum(F.levenshtein("plate_text", "truth")).cast("bigint").alias("char_errors"),
+            F.sum(F.length("truth")).cast("bigint").alias("characters"),
+        )
+    )

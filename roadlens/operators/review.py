@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from roadlens import schemas
 from roadlens.functions import file_name
 from roadlens.functions.times import ntz_literal, wall_clock_micros
 
@@ -150,3 +151,40 @@ def reviewer_activity(evidence: DataFrame, reviews: DataFrame) -> DataFrame:
         F.count_distinct("evidence_id").alias("items"),
         F.count("__standing").alias("standing"),
     )
+
+
+def reconcile_evidence(evidence: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One item per detection, however many ids it is stored under.
+
+    The smallest id stands for the item and ``merged_ids`` lists the others. A
+    verdict on any of them counts for all, the latest deciding as in
+    ``apply_reviews``; crop, clip and stored plate are the first there are, in id
+    order. Verdicts are reduced to one row per id before they meet the evidence."""
+    edit = F.when(F.col("plate_text").isNotNull(), F.struct("review_seq", "plate_text"))
+    decided = verdicts(reviews).groupBy(F.col("evidence_id").alias("id")).agg(
+        F.max(F.struct("review_seq", "status", "reviewer")).alias("verdict"), F.max(edit).alias("edit")
+    )
+
+    def first(column: str, usable: Column) -> Column:
+        return F.min(F.when(usable, F.struct("id", column)))[column]
+
+    return (
+        evidence.join(decided, "id", "left")
+        .groupBy(*schemas.EVIDENCE_KEY)
+        .agg(
+            F.array_sort(F.collect_list("id")).alias("ids"),
+            first("crop_path", F.length("crop_path") > 0).alias("crop_path"),
+            first("clip_path", F.length("clip_path") > 0).alias("clip_path"),
+            first("plate_text", F.col("plate_text").isNotNull()).alias("stored_plate"),
+            F.max("verdict").alias("verdict"),
+            F.max("edit").alias("edit"),
+        )
+        .select(
+            F.get("ids", F.lit(0)).alias("id"),
+            F.slice("ids", F.lit(2), F.size("ids")).alias("merged_ids"),
+            "camera_id", "timestamp", "frame_index", "bbox", "crop_path", "clip_path",
+            F.coalesce("verdict.status", F.lit(PENDING)).alias("status"),
+            "verdict.reviewer", "verdict.review_seq",
+            F.coalesce("edit.plate_text", "stored_plate").alias("plate_text"),
+        )
+    )

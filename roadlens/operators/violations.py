@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from roadlens.functions import grid_bin, parse_event_time
+from roadlens.sources.workspace import settled
 
 REQUIRED = ("timestamp", "latitude", "longitude")
 
@@ -215,3 +216,25 @@ def hotspot_type_mix(df: DataFrame, threshold: int = 1000, weight: str | None =
         "lat_bin", "lon_bin", "area", "violation_type", "count",
         (F.col("count") / F.col("violation_count")).alias("share"),
     )
+
+
+def hotspot_trend(clean: DataFrame, threshold: int = 1000) -> DataFrame:
+    """Each hotspot cell's clean rows by calendar month against the month before.
+
+    A month appears when it or the month before has rows, so a cell that falls
+    silent shows its drop. The log is counted once by cell, place and month, and
+    the hotspots, their labels and the months are sums over these counts."""
+    month = F.trunc("event_time", "month").alias("month")
+    counts = settled(clean.groupBy("lat_bin", "lon_bin", "location_name", month).agg(F.count(F.lit(1)).alias("n")))
+    cells = hotspots(cell_counts(counts, "n"), threshold).select("lat_bin", "lon_bin", "area")
+    zero = F.lit(0).cast("bigint")
+    own = F.struct("month", F.col("n").alias("now"), zero.alias("before"))
+    following = F.struct(F.add_months("month", 1).alias("month"), zero.alias("now"), F.col("n").alias("before"))
+    return (
+        counts.select("lat_bin", "lon_bin", F.inline(F.array(own, following)))
+        .groupBy("lat_bin", "lon_bin", "month")
+        .agg(F.sum("now").alias("violation_count"), F.sum("before").alias("previous_count"))
+        .join(cells, ["lat_bin", "lon_bin"])
+        .select("lat_bin", "lon_bin", "month", "area", "violation_count", "previous_count",
+                (F.col("violation_count") - F.col("previous_count")).alias("change"))
+    )

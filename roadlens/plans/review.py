@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadlens import schemas
 from roadlens.functions import format_bbox, normalize_plate, seconds_text
 from roadlens.operators.plates import best_plate
-from roadlens.operators.review import apply_reviews, current_state, latest_verdicts
+from roadlens.operators.review import apply_reviews, current_state, latest_verdicts, reconcile_evidence
 from roadlens.sources.evidence_csv import write_csv
 from roadlens.sources.reports import current_folder
 from roadlens.sources.versioned import next_version_dir
@@ -86,3 +86,11 @@ def repeat_plates(evidence: DataFrame, reviews: DataFrame, reads: DataFrame,
         )
         .where(F.col("items") >= F.lit(min_items))
     )
+
+
+def write_reconciled(evidence: DataFrame, reviews: DataFrame, path: str) -> str:
+    """Write the merged evidence items as a new version of the table at
+    ``path``; the evidence table and the verdict log are only read."""
+    target = next_version_dir(evidence.sparkSession, path)
+    reconcile_evidence(evidence, reviews).write.parquet(target)
+    return target

@@ -107,6 +107,11 @@ VALIDATED_SIDECAR = _struct(
     "plate_text string"
 )
 
+VIOLATION_EXPORTS = _struct("file_path string, modified_at timestamp_ntz, content string")
+
+# Violations loaded from export files, with the file each came from.
+LOADED_VIOLATIONS = StructType([StructField("file_path", StringType(), True), *VIOLATION_LOG.fields])
+
 QUARANTINE = _struct("file_path string, reason string, content string")
 
 REVIEW_LOG = _struct(

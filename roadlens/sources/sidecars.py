@@ -20,7 +20,8 @@ from roadlens.sources.versioned import next_version_dir
 NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def _file_rows(df: DataFrame) -> DataFrame:
+def whole_files(df: DataFrame) -> DataFrame:
+    """Files read as whole texts, with their path and arrival time."""
     return df.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
@@ -38,7 +39,7 @@ def read_sidecars(spark: SparkSession, root: str) -> DataFrame:
         .option("pathGlobFilter", "*.json")
         .text(root, wholetext=True)
     )
-    return _file_rows(raw)
+    return whole_files(raw)
 
 
 def stream_sidecars(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -50,7 +51,7 @@ def stream_sidecars(spark: SparkSession, root: str, files_per_batch: int | None
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _file_rows(reader.text(root, wholetext=True))
+    return whole_files(reader.text(root, wholetext=True))
 
 
 def write_sidecars(evidence: DataFrame, root: str) -> str:

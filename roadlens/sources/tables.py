@@ -29,6 +29,10 @@ def violation_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "violation_log", schemas.VIOLATION_LOG)
 
 
+def violation_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "violation_exports", schemas.VIOLATION_EXPORTS)
+
+
 def sidecar_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sidecar_files", schemas.SIDECAR_FILES)
 

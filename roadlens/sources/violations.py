@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens import schemas
+from roadlens.sources.sidecars import whole_files
 
 RAW_CSV_OPTIONS = {
     "header": "true",
@@ -58,3 +59,11 @@ def stream_violation_csv(spark: SparkSession, folder: str, files_per_batch: int
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.csv(folder)
+
+
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``*.csv`` file under ``folder``, at any depth, as (file_path,
+    modified_at, content). A missing folder is an error."""
+    return whole_files(
+        spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(folder, wholetext=True)
+    )

@@ -42,6 +42,9 @@ CASES = [
     (streams.apply_reviews_stream, review_sql.APPLY_REVIEWS_SQL),
     (review.review_backlog_age, review_sql.REVIEW_BACKLOG_AGE_SQL),
     (review.reviewer_activity, review_sql.REVIEWER_ACTIVITY_SQL),
+    (evidence.orphan_media, evidence_sql.ORPHAN_MEDIA_SQL),
+    (review.reconcile_evidence, review_sql.RECONCILE_EVIDENCE_SQL),
+    (plates.plate_read_accuracy, review_sql.PLATE_READ_ACCURACY_SQL),
     (review.repeat_plates, review_sql.REPEAT_PLATES_SQL),
 ]
 

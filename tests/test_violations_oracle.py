@@ -26,6 +26,7 @@ CASES = [
     ("dashboard_kpis", sql.DASHBOARD_KPIS_SQL),
     ("map_points", sql.MAP_POINTS_SQL),
     ("weekday_hour_counts", sql.WEEKDAY_HOUR_COUNTS_SQL),
+    ("hotspot_trend", sql.HOTSPOT_TREND_SQL),
     ("hotspot_type_mix", sql.HOTSPOT_TYPE_MIX_SQL),
 ]
 
