@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.common import ascii_lower, settled, split_words
+from roadlens.llm.common import ascii_lower, split_words
+from roadlens.sources.workspace import settled
 
 #: What separates words: ASCII but letters and digits. Capitals do, too, so lower-case the text first.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"

@@ -15,7 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.llm.common import settled, split_words
+from roadlens.llm.common import split_words
+from roadlens.sources.workspace import settled
 
 #: Uses of one document at most; the cost of each use of a word.
 USE_COSTS = (0, 1, 3)
