@@ -3,7 +3,8 @@
 Random hyperplanes put vectors into buckets, whose members are compared to give
 every vector its first neighbours. Then neighbours of neighbours are compared, round
 by round, as long as that finds better ones. A list that is full of links may hide
-more of them, so it gets longer each round. An audit compares a few vectors with all
+more of them, so it gets longer each round. Lists only choose what is compared next:
+a link that has no place in one still counts. An audit compares a few vectors with all
 others and asks for more buckets if links are missing. The links found connect the
 vectors into groups; inside a group every pair is counted, in blocks, so that the
 number of links is exact however many there are.
@@ -55,9 +56,26 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
 
 
+def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some of the links in a symmetric matrix that connect all that the whole matrix connects."""
+    parent, fresh = np.full(len(linked), -1), np.ones(len(linked), bool)
+    for start in np.flatnonzero(linked.any(axis=1)):
+        reached = np.array([start] if fresh[start] else [], np.int64)
+        fresh[reached] = False
+        while len(reached):
+            steps = linked[reached] & fresh
+            new = np.flatnonzero(steps.any(axis=0))
+            parent[new] = reached[steps[:, new].argmax(axis=0)]
+            fresh[new] = False
+            reached = new
+    child = np.flatnonzero(parent >= 0)
+    return child, parent[child]
+
+
 def _bucket_neighbours(points: DataFrame, n: int, threshold: float, seed: int) -> DataFrame:
-    """(a, b, cosine) of the best neighbours within buckets, for enough tables of
-    buckets that two linked vectors miss each other in all with a chance of 1e-4."""
+    """(a, b, cosine) of the best neighbours within buckets, and of links that connect
+    all that the bucket's links do, for enough tables of buckets that two linked
+    vectors miss each other in all with a chance of 1e-4."""
     bits = max(1, math.ceil(math.log2(max(n, 2) / 300)))
     together = (1 - math.acos(threshold) / math.pi) ** bits
     tables = math.ceil(math.log(1e-4) / math.log(1 - together))
@@ -78,9 +96,11 @@ def _bucket_neighbours(points: DataFrame, n: int, threshold: float, seed: int) -
         near = x @ x.T
         np.fill_diagonal(near, -1)
         best = np.argsort(-near, axis=1, kind="stable")[:, :NEIGHBOURS]
-        cosine = np.take_along_axis(near, best, axis=1)
-        row, k = np.nonzero(cosine >= threshold - MARGIN)
-        return pa.table({"a": ids[row], "b": ids[best[row, k]], "cosine": cosine[row, k]})
+        chosen = np.zeros(near.shape, bool)
+        np.put_along_axis(chosen, best, np.take_along_axis(near, best, axis=1) >= threshold - MARGIN, axis=1)
+        chosen[spanning_links(near >= threshold)] = True
+        a, b = np.nonzero(chosen)
+        return pa.table({"a": ids[a], "b": ids[b], "cosine": near[a, b]})
 
     placed = points.mapInArrow(place, "vec_id long, size int, vector binary, bucket long")
     counts = placed.groupBy("size", "bucket").agg(F.ceil(F.count("*") / TOGETHER).alias("parts"))
@@ -88,11 +108,15 @@ def _bucket_neighbours(points: DataFrame, n: int, threshold: float, seed: int) -
     return split.groupBy("size", "bucket", "part").applyInArrow(compare, "a long, b long, cosine double")
 
 
-def _best(found: DataFrame, threshold: float, most: int) -> DataFrame:
-    """The best ``NEIGHBOURS`` of each vector, and up to ``most`` if they are links."""
+def _best(found: DataFrame, threshold: float, most: int) -> tuple[DataFrame, DataFrame]:
+    """The best ``NEIGHBOURS`` of each vector, and up to ``most`` if they are links;
+    and (a, b) of the links beyond these."""
     rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
-    return found.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn("rank", rank).where(
-        (F.col("rank") <= NEIGHBOURS) | ((F.col("rank") <= most) & (F.col("cosine") >= threshold))).drop("rank")
+    link = F.col("cosine") >= threshold
+    ranked = found.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn("rank", rank)
+    listed = (F.col("rank") <= NEIGHBOURS) | ((F.col("rank") <= most) & link)
+    ranked = settled(ranked.select("a", "b", "cosine", listed.alias("listed")).where(F.col("listed") | link))
+    return ranked.where("listed").drop("listed"), ranked.where("not listed").select("a", "b")
 
 
 def _cosines(pairs: DataFrame, points: DataFrame) -> DataFrame:
@@ -107,21 +131,23 @@ def _cosines(pairs: DataFrame, points: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where("sa = sb").select("a", "b", "va", "vb").mapInArrow(multiply, "a long, b long, cosine double")
 
 
-def refined_graph(points: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
-    """Neighbour lists after comparing neighbours of neighbours until nothing gets better."""
-    graph, before = settled(_best(found, threshold, NEIGHBOURS)), None
+def found_links(points: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
+    """(a, b) of every link in ``found`` or met while comparing neighbours of
+    neighbours until the lists get no better."""
+    (graph, links), before = _best(found, threshold, NEIGHBOURS), None
     for k in range(1, MAX_ROUNDS + 1):
         both = graph.select("a", "b").union(graph.select("b", "a")).distinct()
         # A vector in very many lists passes on its own neighbours only, so that pairs stay in proportion.
         near = graph.select(F.col("a").alias("b"), F.col("b").alias("c"))
         pairs = both.join(near, "b").where("a <> c").select("a", F.col("c").alias("b")).distinct().join(graph, ["a", "b"], "left_anti")
         new = _cosines(pairs, points).where(F.col("cosine") >= threshold - MARGIN)
-        graph = settled(_best(graph.union(new), threshold, min(NEIGHBOURS << k, MOST_NEIGHBOURS)))
+        graph, more = _best(graph.union(new), threshold, min(NEIGHBOURS << k, MOST_NEIGHBOURS))
+        links = links.union(more)
         now = graph.agg(F.count("*"), F.round(F.sum("cosine"), 6)).first()
         if now == before or not now[0]:
             break
         before = now
-    return graph
+    return links.union(graph.where(F.col("cosine") >= threshold).select("a", "b"))
 
 
 def _missed(points: DataFrame, groups: DataFrame, threshold: float) -> tuple[DataFrame, float]:
@@ -162,8 +188,7 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFra
     points = same.select(F.col("first").alias("vec_id"), "size", "vector")
     n, links = points.count(), None
     for attempt in range(ATTEMPTS):
-        graph = refined_graph(points, _bucket_neighbours(points, n, threshold, attempt), threshold)
-        close = graph.where(F.col("cosine") >= threshold).select("a", "b")
+        close = found_links(points, _bucket_neighbours(points, n, threshold, attempt), threshold)
         links = close if links is None else links.union(close)
         groups = settled(connected_components(links))
         missed, recall = _missed(points, groups, threshold)

@@ -105,6 +105,20 @@ def test_embedding_links_match_all_pairs(spark):
     assert all(found[a].component_id == found[b].component_id <= min(a, b) for a, c in enumerate(close) for b in c)
 
 
+def directions(centres, own, weight):
+    """Unit vectors near ``centres``: each with ``weight`` of its centre and the rest in ``own`` directions."""
+    return [[math.sqrt(weight) * x for x in c] + [math.sqrt(1 - weight) * x for x in o] for c, o in zip(centres, own)]
+
+
+def test_links_between_tight_clusters_are_kept(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "AUDITED", 0)  # as in a large table, where the audit meets neither cluster
+    each, across = 45, 0.96 / 0.99
+    axes = [[float(j == k) for j in range(2 * each)] for k in range(2 * each)]
+    vectors = directions([[1.0, 0.0]] * each + [[across, math.sqrt(1 - across**2)]] * each, axes, 0.99)
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    assert {(r.n_links, r.component_id) for r in neighbours.embedding_duplicates(rows).collect()} == {(2 * each - 1, 0)}
+
+
 def test_tree_beats_word_counts_and_chances_add_up(spark):
     rng = random.Random(8)
     rows = [(k, " ".join(f"{a} after{a} {rng.choice(WORDS)}" for a in rng.choices("xyz", k=30)), k % 4 > 0) for k in range(80)]
