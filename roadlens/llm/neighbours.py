@@ -24,7 +24,7 @@ from roadlens.sources.workspace import settled
 
 #: Neighbours in a list at first.
 NEIGHBOURS = 8
-#: Vectors that are compared at once; larger buckets and groups are taken in parts.
+#: Vectors in a part; larger buckets and groups are taken in parts, every two of which are compared.
 TOGETHER = 1000
 #: Neighbours this much below the threshold still lead to others.
 MARGIN = 0.1
@@ -105,7 +105,11 @@ def _bucket_neighbours(points: DataFrame, n: int, threshold: float, seed: int) -
     placed = points.mapInArrow(place, "vec_id long, size int, vector binary, bucket long")
     counts = placed.groupBy("size", "bucket").agg(F.ceil(F.count("*") / TOGETHER).alias("parts"))
     split = placed.join(counts, ["size", "bucket"]).withColumn("part", F.pmod(F.xxhash64("vec_id", "bucket"), "parts"))
-    return split.groupBy("size", "bucket", "part").applyInArrow(compare, "a long, b long, cosine double")
+    # A part goes to a task with each other part of its bucket, so that all pairs of the bucket meet.
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda x: (x != F.col("part")) | (F.col("parts") == 1))
+    met = split.withColumn("other", F.explode(others)).select(
+        "vec_id", "size", "vector", "bucket", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"))
+    return met.groupBy("size", "bucket", "x", "y").applyInArrow(compare, "a long, b long, cosine double")
 
 
 def _best(found: DataFrame, threshold: float, most: int) -> tuple[DataFrame, DataFrame]:
@@ -150,9 +154,10 @@ def found_links(points: DataFrame, found: DataFrame, threshold: float) -> DataFr
     return links.union(graph.where(F.col("cosine") >= threshold).select("a", "b"))
 
 
-def _missed(points: DataFrame, groups: DataFrame, threshold: float) -> tuple[DataFrame, float]:
-    """Links of the audited vectors to other groups, and the share of their links found."""
-    sample = points.orderBy(F.xxhash64("vec_id")).limit(AUDITED).toArrow()
+def _missed(points: DataFrame, groups: DataFrame, threshold: float, seed: int) -> tuple[DataFrame, float]:
+    """Links of the audited vectors to other groups, and the share of their links
+    found. Each ``seed`` audits other vectors."""
+    sample = points.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(AUDITED).toArrow()
     ids, sizes = sample["vec_id"].to_numpy(), sample["size"].to_numpy()
     rows = [np.frombuffer(v, np.float64) for v in sample["vector"].to_pylist()]
 
@@ -191,10 +196,12 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFra
         close = found_links(points, _bucket_neighbours(points, n, threshold, attempt), threshold)
         links = close if links is None else links.union(close)
         groups = settled(connected_components(links))
-        missed, recall = _missed(points, groups, threshold)
+        missed, recall = _missed(points, groups, threshold, attempt)
+        if recall < 1:
+            links = links.union(missed)
+            groups = settled(connected_components(links))
         if recall >= RECALL:
             break
-        links = links.union(missed)
     counted = _count_in_groups(same.withColumnRenamed("first", "vec_id").join(groups.withColumnRenamed("node", "vec_id"), "vec_id"), threshold)
     copies = same.select("size", "vector", "first", "copies")
     linked = (all_points.join(copies, ["size", "vector"]).join(counted.withColumnRenamed("vec_id", "first"), "first", "left")

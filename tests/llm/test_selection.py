@@ -119,6 +119,16 @@ def test_links_between_tight_clusters_are_kept(spark, monkeypatch):
     assert {(r.n_links, r.component_id) for r in neighbours.embedding_duplicates(rows).collect()} == {(2 * each - 1, 0)}
 
 
+def test_pairs_in_a_crowded_bucket_meet(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "AUDITED", 0)
+    monkeypatch.setattr(neighbours, "TOGETHER", 30)
+    axes = [[float(j == k) for j in range(240)] for k in range(240)]
+    own = [[0.5 * x + math.sqrt(0.75) * y for x, y in zip(axes[k], axes[120 + k // 2])] for k in range(120)]
+    rows = spark.createDataFrame(list(enumerate(directions([[1.0]] * 120, own, 0.84))), "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in neighbours.embedding_duplicates(rows).collect()}
+    assert found == {k: (1, k - k % 2) for k in range(120)}
+
+
 def test_tree_beats_word_counts_and_chances_add_up(spark):
     rng = random.Random(8)
     rows = [(k, " ".join(f"{a} after{a} {rng.choice(WORDS)}" for a in rng.choices("xyz", k=30)), k % 4 > 0) for k in range(80)]
