@@ -12,7 +12,9 @@ position with every other:
    is settled there first: of equal fragments, only the first document's travels.
 3. Each partition finds its repeats exactly, for bytes by the common-prefix
    intervals of a suffix array (``suffix_array``) and for words by matching against
-   suffix automata (``automaton``).
+   suffix automata (``automaton``). Fragments of a very common anchor
+   would not fit there together: they are cut into their windows of ``length``
+   units, and each window goes to a partition of its own, where equal ones meet.
 
 Documents are dealt out in blocks of a few megabytes by a hash of doc_id, and the
 blocks are shuffled once.
@@ -35,6 +37,8 @@ from roadlens.llm.suffix_array import repeats_in_bytes
 
 #: Bytes of text in a block, and for each partition that looks for shared anchors or settles fragments.
 BLOCK, ANCHOR_PART, FRAGMENT_PART = 4 << 20, 48 << 20, 16 << 20
+#: An anchor with more fragments than this has them sent as single windows.
+CROWD = 5000
 #: Bytes that are sent of an anchor's hash. Chance matches only cost time.
 KEY_BYTES = 5
 SPANS = "block long, docs binary, starts binary, ends binary"
@@ -87,9 +91,11 @@ def anchors_in(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 class Fragments(NamedTuple):
-    """Anchors of a batch: key, number of the text, and the units and bytes around it."""
+    """Anchors of a batch: key, number of the text, and the units and bytes around it.
+    Fragments with the same ``meet`` are compared."""
 
     key: np.ndarray
+    meet: np.ndarray
     text: np.ndarray
     first: np.ndarray
     start: np.ndarray
@@ -98,9 +104,10 @@ class Fragments(NamedTuple):
     data: bytes
 
 
-def fragments(texts: list[bytes], unit: Unit) -> Iterator[tuple[int, Fragments]]:
+def fragments(texts: list[bytes], unit: Unit, crowded: np.ndarray = np.empty(0, U64)) -> Iterator[tuple[int, Fragments]]:
     """For each batch of texts, its first text's number and the fragments of all
-    windows: ``length`` units from the anchor on and what may stand before it."""
+    windows: ``length`` units from the anchor on and what may stand before it.
+    Anchors with a key in ``crowded`` have a fragment for each of their windows."""
     width = unit.length - unit.run + 1
     for begin, end in in_batches(texts):
         hashes, first, start, stop, data = unit.cut(texts[begin:end], unit.run)
@@ -109,11 +116,20 @@ def fragments(texts: list[bytes], unit: Unit) -> Iterator[tuple[int, Fragments]]
         low, high = np.maximum(first[text], at - width + 1), np.minimum(first[text + 1], at + unit.length)
         fits = (high - low >= unit.length) & (at + unit.run <= first[text + 1])
         at, text, low, high = (x[fits] for x in (at, text, low, high))
+        single = np.isin(_keys(hashes[at]), crowded)
+        if single.any():
+            n = np.where(single, high - low - unit.length + 1, 1)
+            at, text, low, high, single = (np.repeat(x, n) for x in (at, text, low, high, single))
+            low = low + np.arange(len(low)) - np.repeat(np.cumsum(n) - n, n)
+            high = np.where(single, low + unit.length, high)
+            # A window belongs to the anchor with its smallest hash.
+            own = ~single | (_sliding(np.minimum, hashes, width)[low] == hashes[at])
+            at, text, low, high, single = (x[own] for x in (at, text, low, high, single))
         # A hash of the whole fragment: its runs, with the first and the last one by themselves.
         sums = np.concatenate([[U64(0)], np.cumsum(mix(hashes))])
         last = high - unit.run
         whole = mix(mix(sums[last + 1] - sums[low] + hashes[at] * U64(3)) + hashes[low] * U64(5) + hashes[last] * U64(7) + (high - low).astype(U64))
-        yield begin, Fragments(hashes[at], text, low - first[text], start[low], stop[high - 1], whole, data)
+        yield begin, Fragments(hashes[at], np.where(single, whole, hashes[at]), text, low - first[text], start[low], stop[high - 1], whole, data)
 
 
 def _keys(found: np.ndarray) -> np.ndarray:
@@ -174,11 +190,13 @@ def apply_to_repeats(docs: DataFrame, unit: Unit, finish: Callable, schema: Stru
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     least = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_blocks, n_anchor, n_fragment = (max(least, size // b) for b in (BLOCK, ANCHOR_PART, FRAGMENT_PART))
+    crowd = CROWD
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).repartition("block")
-    asked = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("once", pa.binary()), ("often", pa.binary())])
+    asked = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("once", pa.binary()), ("often", pa.binary()), ("counts", pa.binary())])
 
     def ask(table: pa.Table) -> pa.Table:
-        """The block's anchors: those of one document, and those that more have."""
+        """The block's anchors: those of one document, and those that more have, with
+        the number of their fragments."""
         _, texts = _texts(table)
         found = [(f.key, f.text + begin) for begin, f in fragments(texts, unit) if len(f.key)]
         if not found:
@@ -188,30 +206,34 @@ def apply_to_repeats(docs: DataFrame, unit: Unit, finish: Callable, schema: Stru
         key, text = key[order], text[order]
         start = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         often = np.maximum.reduceat(text, start) > np.minimum.reduceat(text, start)
+        count = np.diff(np.append(start, len(key)))
         part = (key[start] >> U64(40)) % U64(n_anchor)
         block = table["block"][0].as_py()
-        return _table(((p, block, _pack(k[~o]), _pack(k[o])) for p, k, o in _by(part, _keys(key[start]), often)), asked)
+        return _table(((p, block, _pack(k[~o]), _pack(k[o]), _squeeze(np.concatenate([n[~o], n[o]]).tobytes())) for p, k, o, n in _by(part, _keys(key[start]), often, count)), asked)
 
-    answered = pa.schema([("block", pa.int64()), ("shared", pa.binary())])
+    answered = pa.schema([("block", pa.int64()), ("shared", pa.binary()), ("crowded", pa.binary())])
 
     def answer(table: pa.Table) -> pa.Table:
-        """For each block, those of its anchors that several documents have."""
-        blocks_, keys, often = [], [], []
+        """For each block, those of its anchors that several documents have, and which
+        of these have more than ``crowd`` fragments."""
+        blocks_, keys, often, counts = [], [], [], []
         for row in table.to_pylist():
             for name in ("once", "often"):
                 keys.append(_unpack(row[name]))
                 blocks_.append(np.full(len(keys[-1]), row["block"]))
                 often.append(np.full(len(keys[-1]), name == "often"))
-        keys, blocks_, often = (np.concatenate(x) for x in (keys, blocks_, often))
+            counts.append(_numbers([row["counts"]]))
+        keys, blocks_, often, counts = (np.concatenate(x) for x in (keys, blocks_, often, counts))
         order = np.argsort(keys, kind="stable")
-        keys, blocks_, often = keys[order], blocks_[order], often[order]
+        keys, blocks_, often, counts = keys[order], blocks_[order], often[order], counts[order]
         start = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         count = np.diff(np.append(start, len(keys)))
         shared = np.repeat((count > 1) | np.logical_or.reduceat(often, start), count)
-        return _table(((b, _pack(k)) for b, k in _by(blocks_[shared], keys[shared])), answered)
+        crowded = np.repeat(np.add.reduceat(counts, start) > crowd, count)
+        return _table(((b, _pack(k), _pack(k[c])) for b, k, c in _by(blocks_[shared], keys[shared], crowded[shared])), answered)
 
-    anchors = blocks.select("doc_id", "text", "block").groupBy("block").applyInArrow(ask, "part long, block long, once binary, often binary")
-    shared = anchors.groupBy("part").applyInArrow(answer, "block long, shared binary")
+    anchors = blocks.select("doc_id", "text", "block").groupBy("block").applyInArrow(ask, "part long, block long, once binary, often binary, counts binary")
+    shared = anchors.groupBy("part").applyInArrow(answer, "block long, shared binary, crowded binary")
     sent = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("docs", pa.binary()), ("starts", pa.binary()), ("ends", pa.binary()), ("anchors", pa.binary()), ("texts", pa.binary())])
 
     def send(table: pa.Table, wanted: pa.Table) -> pa.Table:
@@ -221,10 +243,11 @@ def apply_to_repeats(docs: DataFrame, unit: Unit, finish: Callable, schema: Stru
         keys = np.unique(np.concatenate([_unpack(x) for x in wanted["shared"].to_pylist()] or [np.empty(0, U64)]))
         if not len(keys) or not texts:
             return _table([], sent)
+        crowded = np.unique(np.concatenate([_unpack(x) for x in wanted["crowded"].to_pylist()]))
         block, found, pieces = wanted["block"][0].as_py(), [], []
-        for begin, f in fragments(texts, unit):
+        for begin, f in fragments(texts, unit, crowded):
             own = np.flatnonzero(np.isin(_keys(f.key), keys))
-            found.append((f.key[own], f.text[own] + begin, f.first[own], f.whole[own]))
+            found.append((f.meet[own], f.text[own] + begin, f.first[own], f.whole[own]))
             pieces += [f.data[a:b] for a, b in zip(f.start[own].tolist(), f.end[own].tolist())]
         key, text, first, whole = (np.concatenate(x) for x in zip(*found))
         _, same = np.unique(whole, return_inverse=True)
