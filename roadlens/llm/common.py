@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: ASCII white space, which Python's bytes.split() takes as separators, too.
@@ -21,3 +21,11 @@ def ascii_lower(text: Column) -> Column:
 def split_words(text: Column, separators: str = SPACES) -> Column:
     """The text's words; none for null."""
     return F.coalesce(F.array_remove(F.split(text, separators), ""), F.array().cast("array<string>"))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

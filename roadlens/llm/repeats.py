@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadlens.llm.automaton import repeats_in_words
+from roadlens.llm.common import unused_name
 from roadlens.llm.hashing import BASE, U64, UNBASE, hash_runs, hash_words, in_batches, mix, powers
 from roadlens.llm.suffix_array import repeats_in_bytes
 
@@ -125,10 +126,10 @@ def fragments(texts: list[bytes], unit: Unit, crowded: np.ndarray = np.empty(0,
             # A window belongs to the anchor with its smallest hash.
             own = ~single | (_sliding(np.minimum, hashes, width)[low] == hashes[at])
             at, text, low, high, single = (x[own] for x in (at, text, low, high, single))
-        # A hash of the whole fragment: its runs, with the first and the last one by themselves.
-        sums = np.concatenate([[U64(0)], np.cumsum(mix(hashes))])
+        # A hash of the whole fragment, in which the place of each run counts.
+        sums = np.concatenate([[U64(0)], np.cumsum(mix(hashes) * powers(len(hashes), BASE))])
         last = high - unit.run
-        whole = mix(mix(sums[last + 1] - sums[low] + hashes[at] * U64(3)) + hashes[low] * U64(5) + hashes[last] * U64(7) + (high - low).astype(U64))
+        whole = mix(mix((sums[last + 1] - sums[low]) * powers(len(sums), UNBASE)[low]) + hashes[at] * U64(3) + (high - low).astype(U64))
         yield begin, Fragments(hashes[at], np.where(single, whole, hashes[at]), text, low - first[text], start[low], stop[high - 1], whole, data)
 
 
@@ -191,7 +192,9 @@ def apply_to_repeats(docs: DataFrame, unit: Unit, finish: Callable, schema: Stru
     least = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_blocks, n_anchor, n_fragment = (max(least, size // b) for b in (BLOCK, ANCHOR_PART, FRAGMENT_PART))
     crowd = CROWD
-    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).repartition("block")
+    dealt = unused_name(docs, "block")
+    blocks = docs.withColumn(dealt, F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).repartition(dealt)
+    texts_only = blocks.select("doc_id", "text", F.col(dealt).alias("block"))
     asked = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("once", pa.binary()), ("often", pa.binary()), ("counts", pa.binary())])
 
     def ask(table: pa.Table) -> pa.Table:
@@ -232,7 +235,7 @@ def apply_to_repeats(docs: DataFrame, unit: Unit, finish: Callable, schema: Stru
         crowded = np.repeat(np.add.reduceat(counts, start) > crowd, count)
         return _table(((b, _pack(k), _pack(k[c])) for b, k, c in _by(blocks_[shared], keys[shared], crowded[shared])), answered)
 
-    anchors = blocks.select("doc_id", "text", "block").groupBy("block").applyInArrow(ask, "part long, block long, once binary, often binary, counts binary")
+    anchors = texts_only.groupBy("block").applyInArrow(ask, "part long, block long, once binary, often binary, counts binary")
     shared = anchors.groupBy("part").applyInArrow(answer, "block long, shared binary, crowded binary")
     sent = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("docs", pa.binary()), ("starts", pa.binary()), ("ends", pa.binary()), ("anchors", pa.binary()), ("texts", pa.binary())])
 
@@ -283,15 +286,15 @@ def apply_to_repeats(docs: DataFrame, unit: Unit, finish: Callable, schema: Stru
             out += [(b, *(_squeeze(np.ascontiguousarray(s[:, k]).tobytes()) for k in range(3))) for b, s in _by(at, spans)]
         return _table(out, pa.schema([("block", pa.int64()), ("docs", pa.binary()), ("starts", pa.binary()), ("ends", pa.binary())]))
 
-    pieces = blocks.select("doc_id", "text", "block").groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
+    pieces = texts_only.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
         send, "part long, block long, docs binary, starts binary, ends binary, anchors binary, texts binary")
     spans = pieces.groupBy("part").applyInArrow(settle, SPANS)
 
     def conclude(table: pa.Table, found: pa.Table) -> pa.Table:
         columns = [_numbers(found[c].to_pylist()) for c in ("docs", "starts", "ends")]
-        return finish(table.drop_columns("block"), {d: joined(s, e) for d, s, e in _by(*columns)})
+        return finish(table.drop_columns(dealt), {d: joined(s, e) for d, s, e in _by(*columns)})
 
-    return blocks.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(conclude, schema)
+    return blocks.groupBy(dealt).cogroup(spans.groupBy("block")).applyInArrow(conclude, schema)
 
 
 def unit_count(piece: bytes, unit: Unit) -> int:
