@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm import decontaminate, language, mixing, near_dup, repeats
+from roadlens.llm.common import unused_name
 from roadlens.sources.tables import read_table
 from roadlens.sources.workspace import new_run_dir
 
 
 def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language that can be told; texts that are null or have no
-    letter go. The model learns from the labels that the documents carry."""
-    judged = language.identify_languages(docs, language.fit_language_model(docs))
-    return judged.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    """Documents that are recognised as one of the languages that the documents'
+    own labels teach; without any label, all documents that hold a letter."""
+    return language.in_known_language(docs, language.fit_language_model(docs))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,7 +31,10 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that an earlier document has; emptied ones go."""
-    return repeats.without_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    kept = repeats.without_repeats(docs)
+    if "n_chars" not in docs.columns:
+        return kept
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def without_tests(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,10 +43,12 @@ def without_tests(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that a weighted mix of the sources uses, with the times it uses each."""
-    placed = mixing.with_places(docs, F.array("source"))
+    """The documents that a weighted mix of the sources uses, with the times it uses
+    each in ``uses`` (with underscores added where documents have such a column)."""
+    placed = mixing.with_places(docs.select("doc_id", "text", "source", F.struct("*").alias("document")), F.array("source"))
     plan, _, _ = mixing.mixing_plan(placed, mixing.ranked_weights)
-    return mixing.with_uses(placed, plan).where("uses > 0").select(*docs.columns, "uses")
+    used = mixing.with_uses(placed, plan).where("uses > 0")
+    return used.select("document.*", F.col("uses").alias(unused_name(docs, "uses")))
 
 
 STAGES = [

@@ -93,13 +93,14 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """A model from the columns text and lang. About ``sample`` texts of each
-    language are used, those with the smallest hashes; rows with a null, or
+    """A model from the columns text and lang. About ``sample`` different texts of
+    each language are used, those with the smallest hashes; rows with a null, or
     without a letter, teach nothing."""
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    counts = labelled.groupBy("lang").count()
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    drawn = labelled.join(counts, "lang").where(share * F.col("count") < sample).select("text", "lang")
+    digest = F.xxhash64("text")
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct(digest).alias("texts"))
+    share = F.pmod(digest, F.lit(1 << 30)) / float(1 << 30)
+    drawn = labelled.join(counts, "lang").where(share * F.col("texts") < sample).select("text", "lang").distinct()
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,3 +126,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
     return docs.mapInArrow(predict, schema)
+
+
+def in_known_language(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text is in a language that the model knows, with a
+    score of at least ``least``: at 0.5, the text's family and language claim it
+    rather than not. Null texts and those without a letter go. A model that has
+    learned no language rejects no other text."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            if model.families:
+                yield batch.filter(pa.array([model.predict(text)[1] >= least for text in texts], pa.bool_()))
+            else:
+                yield batch.filter(pa.array([bool(text and LETTER.search(text)) for text in texts], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
