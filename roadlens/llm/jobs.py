@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import decontaminate, language, mixing, near_dup, neighbours, repeats, suffix_tree, url_filter
+from roadlens.llm import decontaminate, language, lexical_search, mixing, near_dup, neighbours, repeats, suffix_tree, url_filter
 from roadlens.sources.tables import read_table
 
 #: Hosts and paths to block or allow; the longest rule that fits an address decides.
@@ -105,3 +105,9 @@ def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings that point in nearly the same direction."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return neighbours.embedding_duplicates(vectors).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def benchmark_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    docs, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return lexical_search.best_documents(docs, items, 50)
