@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import decontaminate, language, lexical_search, mixing, near_dup, neighbours, repeats, suffix_tree, url_filter
+from roadlens.llm import decontaminate, language, lexical_search, mixing, near_dup, neighbours, personal_data, repeats, suffix_tree, url_filter
 from roadlens.sources.tables import read_table
 
 #: Hosts and paths to block or allow; the longest rule that fits an address decides.
@@ -111,3 +111,9 @@ def benchmark_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 documents that match the words of each benchmark item best."""
     docs, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
     return lexical_search.best_documents(docs, items, 50)
+
+
+def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, and the words that give it away."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return personal_data.span_digests(personal_data.sanitised(docs, personal_data.disclosing_words(docs)))
