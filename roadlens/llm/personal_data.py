@@ -139,9 +139,8 @@ def disclosing_words(docs: DataFrame, told: float = TOLD, left: float = LEFT, su
                      .where((F.col("passages") >= surroundings) | F.col("term").isNull()))
     near = counts.where("term is not null").select("entity", "term", F.col("n").alias("both"))
     entity = counts.where("term is null").select("entity", F.col("n").alias("carriers"))
-    wanted = _small(settled(near.select("term").distinct()))
-    words = docs.select(F.explode(F.array_distinct(words_of(F.col("text")))).alias("term"))
-    holding = words.join(wanted, "term").groupBy("term").agg(F.count("*").alias("holders"))
+    # Counted before they are joined: common words stand near many entities and in most documents.
+    holding = docs.select(F.explode(F.array_distinct(words_of(F.col("text")))).alias("term")).groupBy("term").agg(F.count("*").alias("holders"))
     given = near.join(holding, "term").join(entity, "entity").withColumn("left", -F.log2(F.col("both") / F.col("holders")))
     surprise = -F.log2(F.col("carriers") / F.lit(max(docs.count(), 1)))
     return given.where((F.col("left") <= left) & (surprise - F.col("left") >= told)).groupBy("term").agg(F.min("left").alias("left"))
