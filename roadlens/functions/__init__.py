@@ -2,7 +2,7 @@
 inside Spark's generated code, with no Python on the executors."""
 
 from roadlens.functions.boxes import format_bbox, parse_bbox
-from roadlens.functions.geo import grid_bin
+from roadlens.functions.geo import cell_of, cells_within, distance_km, grid_bin
 from roadlens.functions.paths import file_name, same_file_key
 from roadlens.functions.plates import normalize_plate
 from roadlens.functions.times import (
@@ -18,7 +18,10 @@ from roadlens.functions.times import (
 
 __all__ = [
     "add_seconds",
+    "cell_of",
+    "cells_within",
     "default_capture_time",
+    "distance_km",
     "file_name",
     "format_bbox",
     "grid_bin",

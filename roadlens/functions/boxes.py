@@ -13,7 +13,8 @@ def parse_bbox(text: Column | str) -> Column:
     """Box text to ``array<int>`` in written order and length; null unless
     the text is a bracketed, comma-separated list of integers."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.when(t.rlike(BOX_TEXT_SHAPE), F.from_json(t, "array<int>"))
+    numbers = F.regexp_extract_all(t, F.lit(r"-?\d+"), F.lit(0))
+    return F.when(t.rlike(BOX_TEXT_SHAPE), F.transform(numbers, lambda n: n.try_cast("int")))
 
 
 def format_bbox(box: Column | str) -> Column:

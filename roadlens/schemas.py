@@ -128,6 +128,11 @@ PLATE_READS = _struct(
     "evidence_id bigint, pos int, box array<array<double>>, text string, prob double"
 )
 
+PLATE_SIGHTINGS = _struct(
+    "sighting_id bigint, camera_id string, seen_at timestamp_ntz, latitude double, "
+    "longitude double, plate_text string, prob double"
+)
+
 MEDIA_FILES = _struct("path string, size bigint, modified_at timestamp_ntz")
 
 VIDEOS = _struct(

@@ -69,6 +69,10 @@ def frame_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "frame_records", schemas.FRAME_RECORDS)
 
 
+def plate_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "plate_sightings", schemas.PLATE_SIGHTINGS)
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
                  files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream: each micro-batch holds the files added since the

@@ -8,7 +8,7 @@ import duckdb
 
 TABLES = [
     "violation_log", "sidecar_files", "evidence_store", "plate_reads", "review_log",
-    "media_files", "videos", "frames", "detections", "frame_records",
+    "media_files", "videos", "frames", "detections", "frame_records", "plate_sightings",
 ]
 
 

@@ -87,9 +87,9 @@ def test_grid_bin_halves_away_from_zero(spark):
 
 
 def test_boxes_round_trip(spark):
-    texts = ["[1, 2, 3, 4]", "[1,2,3]", "[ -5 , 7 ]", "[1, 2.5]", "1, 2", "[]", None]
+    texts = ["[1, 2, 3, 4]", "[1,2,3]", "[ -5 , 7 ]", "[1, 2.5]", "1, 2", "[]", "[01, 2, 3, 4]", None]
     got = [r[0] for r in one_col(spark, texts, "string").select(parse_bbox("x")).collect()]
-    assert got == [[1, 2, 3, 4], [1, 2, 3], [-5, 7], None, None, [], None]
+    assert got == [[1, 2, 3, 4], [1, 2, 3], [-5, 7], None, None, [], [1, 2, 3, 4], None]
     boxes = spark.createDataFrame([([10, 20, 30, 40],)], "x array<int>")
     assert boxes.select(format_bbox("x")).first()[0] == "[10, 20, 30, 40]"
 
