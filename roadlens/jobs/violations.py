@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens import schemas
-from roadlens.operators import forecast
+from roadlens.operators import clusters, forecast
 from roadlens.operators import violations as V
 from roadlens.plans import reports as R
 from roadlens.plans.exports import load_exports
@@ -135,6 +135,10 @@ def violation_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.violation_forecast(_clean(spark, tables_dir), FORECAST_START, threshold=THRESHOLD)
 
 
+def violation_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clusters.violation_clusters(_clean(spark, tables_dir))
+
+
 def load_violation_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the export files, then return both written tables as one: loaded
     violations without an error, quarantined records with the reason only."""
