@@ -10,7 +10,7 @@ from roadlens.operators import evidence as E
 from roadlens.plans.ingest import ingest_files
 from roadlens.sources import evidence_table as ET
 from roadlens.sources import tables
-from roadlens.sources.evidence_csv import evidence_export_rows, read_csv, write_csv
+from roadlens.sources.evidence_csv import evidence_export_rows, read_csv, read_evidence_csv as read_export_folder, write_csv
 from roadlens.sources.sidecars import read_written_sidecars, write_sidecars as write_sidecar_folder
 from roadlens.sources.workspace import new_run_dir
 
@@ -101,3 +101,14 @@ def evidence_by_camera_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_media(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.orphan_media(tables.media_files(spark, tables_dir), tables.evidence_store(spark, tables_dir),
                           tables.sidecar_files(spark, tables_dir))
+
+
+def evidence_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exports are written as a folder of CSV files and read from there, as a
+    dashboard finds them; without any export, the folder is missing."""
+    folder = f"{new_run_dir(spark, 'evidence_catalogue')}/evidence_csv"
+    records = tables.frame_records(spark, tables_dir)
+    if not records.isEmpty():
+        write_csv(records, folder)
+    return E.evidence_catalogue(read_export_folder(spark, folder, missing_ok=True), E.validate_evidence(tables.sidecar_files(spark, tables_dir)),
+                                tables.evidence_store(spark, tables_dir))

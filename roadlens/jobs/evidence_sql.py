@@ -181,3 +181,15 @@ SELECT path, size, modified_at FROM media_files
 WHERE path = '' OR regexp_replace(regexp_replace(replace(path, '\', '/'), '^file:', ''),
                                   '^/srv/enforcement/', '') NOT IN (SELECT k FROM keys)
 """
+
+EVIDENCE_CATALOGUE_SQL = f"""
+SELECT camera_id, date_trunc('second', timestamp) AS captured_at, frame_index, bbox,
+  count(*) FILTER (source = 1), count(*) FILTER (source = 2), count(*) FILTER (source = 3),
+  coalesce(list_sort(list(DISTINCT class) FILTER (class IS NOT NULL)), []) AS classes,
+  coalesce(list_sort(list(DISTINCT violation_type) FILTER (violation_type IS NOT NULL)), []) AS violation_types
+FROM (
+  SELECT camera_id, timestamp, frame_index, bbox, 1 AS source, NULL::VARCHAR AS class, violation_type FROM ({READ_EVIDENCE_CSV_SQL})
+  UNION ALL SELECT camera_id, timestamp, frame_index, bbox, 2, class, NULL FROM ({VALIDATE_EVIDENCE_SQL}) WHERE error IS NULL
+  UNION ALL SELECT camera_id, timestamp, frame_index, bbox, 3, class, NULL FROM evidence_store
+) GROUP BY 1, 2, 3, 4
+"""

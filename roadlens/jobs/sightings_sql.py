@@ -51,3 +51,10 @@ VIOLATION_VEHICLES_SQL = SEEN + f""", clean AS (
 SELECT violation_id, event_time, violation_type, fine_amount, nearest.sighting_id, nearest.camera_id, nearest.plate, coalesce(candidates, 0)
 FROM clean LEFT JOIN fits USING (n)
 """
+
+CAMERA_SILENCES_SQL = """
+WITH seen AS (SELECT DISTINCT camera_id, seen_at FROM plate_sightings WHERE seen_at IS NOT NULL)
+SELECT camera_id, seen_at AS silent_from, resumed_at FROM (
+  SELECT *, lead(seen_at) OVER (PARTITION BY camera_id ORDER BY seen_at) AS resumed_at, max(seen_at) OVER () AS latest FROM seen
+) WHERE coalesce(resumed_at, latest) - seen_at > INTERVAL 2 DAY
+"""

@@ -49,3 +49,10 @@ def capture_evidence_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{run}/checkpoint", run_time=run_time(spark, tables_dir),
     ).awaitTermination()
     return S.latest_records(spark, f"{run}/work").select(*CAPTURE_COLUMNS)
+
+
+def camera_silence_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "camera_silence_stream")
+    seen = tables.stream_table(spark, tables_dir, "plate_sightings", schemas.PLATE_SIGHTINGS)
+    S.camera_silence_stream(seen, f"{run}/spans", f"{run}/checkpoint").awaitTermination()
+    return S.read_silences(spark, f"{run}/spans")

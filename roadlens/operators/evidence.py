@@ -12,6 +12,7 @@ from roadlens import schemas
 from roadlens.functions import (
     file_name,
     parse_bbox,
+    seconds_text,
     parse_event_time,
     parse_iso_time,
     same_file_key,
@@ -268,3 +269,23 @@ def orphan_media(media: DataFrame, evidence: DataFrame, sidecars: DataFrame,
     named = paths[0].union(paths[1]).where(F.length("named") > 0).select(same_file_key("named", root).alias("key"))
     key = F.when(F.length("path") > 0, same_file_key("path", root))
     return media.withColumn("key", key).join(named.distinct(), "key", "left_anti").select("path", "size", "modified_at")
+
+
+def evidence_catalogue(exported: DataFrame, validated: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row per detection, whichever sources hold it: typed CSV exports, validated
+    sidecar files and the evidence table.
+
+    Records are one detection when camera, frame, box and the time without its fraction
+    of a second are equal, nulls included. Each source is counted; classes and violation
+    types are listed as written."""
+    def records(rows: DataFrame, source: str, kind: str, violation: str) -> DataFrame:
+        held = [F.lit(int(source == name)).cast("bigint").alias(name) for name in ("exported", "sidecars", "stored")]
+        return rows.select("camera_id", seconds_text("timestamp").cast("timestamp_ntz").alias("captured_at"), "frame_index", "bbox",
+                           *held, F.expr(kind).alias("class"), F.expr(violation).alias("violation_type"))
+
+    none = "cast(null as string)"
+    every = records(exported, "exported", none, "violation_type").union(
+        records(validated.where("error is null"), "sidecars", "class", none)).union(records(stored, "stored", "class", none))
+    return every.groupBy("camera_id", "captured_at", "frame_index", "bbox").agg(
+        *[F.sum(name).alias(name) for name in ("exported", "sidecars", "stored")],
+        F.array_sort(F.collect_set("class")).alias("classes"), F.array_sort(F.collect_set("violation_type")).alias("violation_types"))

@@ -125,7 +125,7 @@ def append_captured(records: DataFrame, table: str) -> None:
     fresh = candidates.join(
         ET.existing_keys(spark, table, candidates), schemas.EVIDENCE_KEY, "left_anti"
     ).checkpoint(eager=True)
-    ET.append_rows(ET.new_ids(fresh, ET.read_evidence(spark, table)), table)
+    ET.append_under_new_ids(fresh, table)
 
 
 def index_detections(detections: DataFrame, frames: DataFrame, videos: DataFrame, table: str,

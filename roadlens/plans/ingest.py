@@ -89,6 +89,5 @@ def ingest_files(files: DataFrame, table: str, quarantine: str,
     else:
         fresh = valid.select(*FIELDS)
     fresh = fresh.checkpoint(eager=True)
-    stored = ET.read_evidence(spark, table)
-    ET.append_rows(ET.new_ids(fresh, stored), table)
+    ET.append_under_new_ids(fresh, table)
     return ingest_summary(parsed)

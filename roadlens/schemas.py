@@ -133,6 +133,9 @@ PLATE_SIGHTINGS = _struct(
     "longitude double, plate_text string, prob double"
 )
 
+# Times in which a camera sent records without a long silence.
+ACTIVE_SPANS = _struct("camera_id string, first_seen timestamp_ntz, last_seen timestamp_ntz")
+
 MEDIA_FILES = _struct("path string, size bigint, modified_at timestamp_ntz")
 
 VIDEOS = _struct(

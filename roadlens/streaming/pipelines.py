@@ -15,13 +15,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from roadlens import schemas
 from roadlens.functions import default_capture_time, ntz_literal
 from roadlens.operators import media as M
 from roadlens.operators import review as Rv
 from roadlens.operators import violations as V
+from roadlens.operators.silences import active_spans, silences
 from roadlens.plans.ingest import ingest_files
 from roadlens.plans.reports import ReportFolders
 from roadlens.sources.blobs import check_written, write_blobs
@@ -214,3 +215,28 @@ def latest_records(spark: SparkSession, work_dir: str) -> DataFrame:
     """The current record set ``capture_evidence_stream`` maintains: the
     newest published version of every capture month."""
     return read_latest(spark, f"{work_dir}/records", RECORDS_STORED).drop(RECORD_MONTH)
+
+
+SPANS_STORED = StructType([*schemas.ACTIVE_SPANS.fields, StructField("part", IntegerType(), True)])
+
+
+def camera_silence_stream(sightings: DataFrame, state_path: str, checkpoint: str,
+                          max_silence: dt.timedelta = dt.timedelta(days=2),
+                          available_now: bool = True) -> StreamingQuery:
+    """Keep track of when each camera sent records, as they arrive in any order.
+
+    The state is a small table of spans without a silence. Each batch is summed up to
+    such spans and merged with those of the batch before into a new version, so a late
+    record may split or remove a silence, and a replayed batch changes nothing.
+    ``read_silences`` reports the silences at any time, those that last included."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        before = read_latest(batch.sparkSession, state_path, SPANS_STORED, below=batch_id).drop("part")
+        new = batch.where("seen_at is not null").select("camera_id", F.col("seen_at").alias("first_seen"), F.col("seen_at").alias("last_seen"))
+        publish(active_spans(before.unionByName(new), max_silence).withColumn("part", F.lit(0)), state_path, "part", batch_id)
+
+    return _start(sightings.select("camera_id", "seen_at"), merge, checkpoint, "append", available_now)
+
+
+def read_silences(spark: SparkSession, state_path: str, max_silence: dt.timedelta = dt.timedelta(days=2)) -> DataFrame:
+    """The silences known so far: camera_id, silent_from, and resumed_at or null."""
+    return silences(read_latest(spark, state_path, SPANS_STORED).drop("part"), max_silence)

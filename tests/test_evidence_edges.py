@@ -256,9 +256,8 @@ def test_export_csv_formats_times_and_boxes(spark, scratch):
 
 
 def test_new_ids_are_dense_above_stored(spark):
-    stored = spark.createDataFrame([(41,), (7,)], "id bigint")
     rows = spark.range(0, 1000, numPartitions=7).withColumnRenamed("id", "x").checkpoint(eager=True)
-    ids = sorted(r.id for r in ET.new_ids(rows, stored).collect())
+    ids = sorted(r.id for r in ET.new_ids(rows, 41).collect())
     assert ids == list(range(42, 1042))
 
 

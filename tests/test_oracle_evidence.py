@@ -43,6 +43,7 @@ CASES = [
     (review.review_backlog_age, review_sql.REVIEW_BACKLOG_AGE_SQL),
     (review.reviewer_activity, review_sql.REVIEWER_ACTIVITY_SQL),
     (evidence.orphan_media, evidence_sql.ORPHAN_MEDIA_SQL),
+    (evidence.evidence_catalogue, evidence_sql.EVIDENCE_CATALOGUE_SQL),
     (review.reconcile_evidence, review_sql.RECONCILE_EVIDENCE_SQL),
     (plates.plate_read_accuracy, review_sql.PLATE_READ_ACCURACY_SQL),
     (review.repeat_plates, review_sql.REPEAT_PLATES_SQL),

@@ -5,15 +5,19 @@ import datetime as dt
 import pytest
 
 from roadlens import schemas
-from roadlens.jobs import sightings, sightings_sql
+from roadlens.jobs import sightings, sightings_sql, streams
 from roadlens.operators import sightings as S
-from tests.oracle import assert_same
+from roadlens.sources import tables, traffic
+from roadlens.streaming import pipelines
+from tests.helpers import split_table
+from tests.oracle import assert_same, duck
 
 CASES = [
     (sightings.plate_journeys, sightings_sql.PLATE_JOURNEYS_SQL),
     (sightings.plate_matches, sightings_sql.PLATE_MATCHES_SQL),
     (sightings.cloned_plates, sightings_sql.CLONED_PLATES_SQL),
     (sightings.violation_vehicles, sightings_sql.VIOLATION_VEHICLES_SQL),
+    (streams.camera_silence_stream, sightings_sql.CAMERA_SILENCES_SQL),
 ]
 
 
@@ -65,3 +69,31 @@ def test_nearest_sighting_names_the_vehicle_also_at_the_date_line(spark):
             ("d", at(5, 12), 10.001, 179.9999, "OFF1"), ("d", at(5, 12, 0, 6), 10.0, 179.9999, "LATE1")]
     found = S.violation_vehicles(event, seen(spark, rows)).orderBy("violation_id").collect()
     assert [tuple(r) for r in found] == [("v1", at(5, 12), "speed", 90.0, 1, "b", "NEAR1", 3), ("v2", at(5, 13), None, None, None, None, None, 0)]
+
+
+def test_silences_are_reported_while_they_last_and_late_rows_mend_them(spark, sf001, scratch):
+    """Rows arrive in the order of their ids, then a restart goes on with the rest."""
+    query = lambda: pipelines.camera_silence_stream(
+        tables.stream_table(spark, scratch, "plate_sightings", schemas.PLATE_SIGHTINGS, files_per_batch=1), f"{scratch}/spans", f"{scratch}/ckpt")
+    for first, last in ((0, 2), (2, 5)):
+        split_table(sf001, "plate_sightings", scratch, 5, "plate_text", first, last)
+        query().awaitTermination()
+        so_far = duck(sf001)
+        so_far.execute(f"CREATE OR REPLACE VIEW plate_sightings AS SELECT * FROM '{scratch}/plate_sightings_*.parquet'")
+        want = set(so_far.execute(sightings_sql.CAMERA_SILENCES_SQL).fetchall())
+        assert {tuple(r) for r in pipelines.read_silences(spark, f"{scratch}/spans").collect()} == want
+
+
+@pytest.mark.parametrize("span", [(None, None), (dt.date(2025, 3, 5), dt.date(2025, 9, 1)), (dt.date(2026, 1, 31), dt.date(2026, 1, 31))])
+def test_vehicles_of_any_span_are_estimated_from_summaries(spark, sf001, scratch, span):
+    rows = tables.plate_sightings(spark, sf001)
+    for part in (rows.where("sighting_id % 3 = 0"), rows.where("sighting_id % 3 > 0"), rows.where("sighting_id % 5 = 0")):
+        traffic.add_sightings(part, f"{scratch}/summaries")
+    seen = S.read_plates_once(rows).where("seen_at is not null")
+    for day, sign in zip(span, (">=", "<=")):
+        seen = seen.where(f"date(seen_at) {sign} date'{day}'") if day else seen
+    exact = {r.camera_id: r.n for r in seen.select("camera_id", "plate").distinct().groupBy("camera_id").count().withColumnRenamed("count", "n").collect()}
+    found = {r.camera_id: r.vehicles for r in traffic.distinct_plates(spark, f"{scratch}/summaries", *span).collect()}
+    assert found.keys() == exact.keys() and exact
+    assert all(abs(found[c] - n) <= max(1, 0.05 * n) for c, n in exact.items())
+    assert traffic.distinct_plates(spark, f"{scratch}/none").count() == 0

@@ -77,3 +77,24 @@ def test_stored_keys_are_sought_in_the_months_of_the_batch_only(spark, scratch,
     assert keys.count() > 0
     scan = keys._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in scan and day.strftime("%Y-%m-01") in scan.split("PartitionFilters")[1].split("]")[0]
+
+
+def test_appends_do_not_read_stored_ids(spark, scratch, sf001, monkeypatch):
+    some = spark.read.schema(schemas.EVIDENCE).parquet(f"{sf001}/evidence_store.parquet").dropDuplicates(schemas.EVIDENCE_KEY).take(8)
+    rows = lambda *ids: spark.createDataFrame([(k, *some[k % 8][1:]) for k in ids], schemas.EVIDENCE)
+    rows(3, 20).write.parquet(f"{scratch}/table")  # written by others, so without a mark
+    assert ET.top_id(spark, f"{scratch}/table") == 20
+    own = f"{scratch}/own"
+    ET.append_rows(rows(24, 33), own)
+    whole = ET.read_evidence
+
+    def only_keys(*args, with_partition=False):
+        assert with_partition, "the whole table is read"
+        return whole(*args, with_partition=True)
+
+    monkeypatch.setattr(ET, "read_evidence", only_keys)
+    for _ in range(2):
+        ET.append_evidence(rows(2, 3, 4), own)
+        assert sorted(r.id for r in whole(spark, own).collect()) == [24, 33, 34, 35, 36]
+    ET.append_rows(rows(29), own)
+    assert ET.top_id(spark, own) == 36
