@@ -100,7 +100,8 @@ def fit_language_model(labelled: DataFrame, sample: int = SAMPLE) -> LanguageMod
     digest = F.xxhash64("text")
     counts = labelled.groupBy("lang").agg(F.approx_count_distinct(digest).alias("texts"))
     share = F.pmod(digest, F.lit(1 << 30)) / float(1 << 30)
-    drawn = labelled.join(counts, "lang").where(share * F.col("texts") < sample).select("text", "lang").distinct()
+    # One row per language, and the model holds several vectors for each, so these are few.
+    drawn = labelled.join(F.broadcast(counts), "lang").where(share * F.col("texts") < sample).select("text", "lang").distinct()
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
