@@ -22,17 +22,19 @@ def _said(role: str, *paths: str) -> str:
     return f"case when {found} then named_struct('role', '{role}', 'text', concat_ws('\\n', {fields})) end"
 
 
-def _listed(field: str, role: str, text: str) -> str:
-    """SQL for the turns of a list of messages, other spellings of roles replaced."""
+def _listed(field: str, role: str, text: str, speakers: dict[str, str]) -> str:
+    """SQL for the turns of a list of messages; ``speakers`` has the layout's own names of roles."""
     read = f"from_json(get_json_object(record, '$.{field}'), 'array<struct<{role} string, {text} string>>')"
-    name = f"case m.{role} when 'human' then 'user' when 'gpt' then 'assistant' else coalesce(m.{role}, '') end"
+    name = f"coalesce(m.{role}, '')"
+    if speakers:
+        name = f"case m.{role} {' '.join(f"when '{own}' then '{usual}'" for own, usual in speakers.items())} else {name} end"
     return f"transform({read}, m -> named_struct('role', {name}, 'text', coalesce(m.{text}, '')))"
 
 
 #: Layouts by the field paths that they may have; each maps a record to its turns.
 LAYOUTS: dict[tuple[str, ...], str] = {
-    ("messages[].content", "messages[].role"): _listed("messages", "role", "content"),
-    ("conversations[].from", "conversations[].value"): _listed("conversations", "from", "value"),
+    ("messages[].content", "messages[].role"): _listed("messages", "role", "content", {}),
+    ("conversations[].from", "conversations[].value"): _listed("conversations", "from", "value", {"human": "user", "gpt": "assistant"}),
     ("completion", "prompt"): f"array({_said('user', 'prompt')}, {_said('assistant', 'completion')})",
     ("prompt", "response"): f"array({_said('user', 'prompt')}, {_said('assistant', 'response')})",
     ("prompt", "response", "system"): f"array({_said('system', 'system')}, {_said('user', 'prompt')}, {_said('assistant', 'response')})",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roadlens.operators.components import connected_components
 
 CANONICAL_LINK = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
-REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*([^"'\s>]+)"""
+REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
 
 
 def url_host(url: Column) -> Column:
@@ -37,20 +37,30 @@ def _after_scheme(url: Column) -> Column:
 
 def address(url: Column) -> Column:
     """One form for addresses of the same page: no scheme, ``www.`` or ``m.``,
-    query, fragment, ``.html`` or closing slash."""
+    fragment, ``.html`` or closing slash. The query stays: it may name the page."""
     host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
-    return F.when(url_host(url) != "", F.concat(host, F.regexp_replace(url_path(url), r"(\.html?)?/*$", "")))
+    query = F.regexp_extract(_after_scheme(url), r"^[^?#]*(\?[^#]*)", 1)
+    return F.when(url_host(url) != "", F.concat(host, F.regexp_replace(url_path(url), r"(\.html?)?/*$", ""), query))
 
 
-def alias_edges(pages: DataFrame) -> DataFrame:
-    """Edges (a, b) from each page's url to its plain address and to the
-    addresses that its canonical link and its redirect name."""
+def linked_urls(pages: DataFrame) -> DataFrame:
+    """(url, target): where each page's canonical link and its redirect lead."""
     root = F.regexp_extract("url", r"^([^:/?#]*://[^/?#]*)", 1)
+    page = F.concat(root, url_path(F.col("url")))
     named = F.array(F.regexp_extract("html", CANONICAL_LINK, 1), F.regexp_extract("html", REFRESH, 1))
-    target = (F.when(F.col("href").startswith("//"), F.concat(F.lit("http:"), "href"))
-              .when(F.col("href").startswith("/"), F.concat(root, "href")).otherwise(F.col("href")))
-    linked = pages.select("url", F.explode(named).alias("href")).where("href <> ''").select(F.col("url").alias("a"), address(target).alias("b"))
-    return pages.select(F.col("url").alias("a"), address(F.col("url")).alias("b")).union(linked).dropna()
+    href = F.col("href")
+    target = (F.when(href.contains("://"), href).when(href.startswith("//"), F.concat(F.lit("http:"), href))
+              .when(href.startswith("/"), F.concat(root, href)).when(href.rlike("^[?#]"), F.concat(page, href))
+              .otherwise(F.concat(root, F.lit("/"), F.regexp_extract(page, r"://[^/]*/(.*/)?", 1), href)))
+    return pages.select("url", F.explode(named).alias("href")).where("href <> ''").select("url", target.alias("target")).dropna()
+
+
+def alias_edges(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """Edges (a, b) from the url of each page and of each link's target to its plain
+    address, and from each page to the addresses that it links to."""
+    urls = pages.select("url").union(links.select("target"))
+    return urls.select(F.col("url").alias("a"), address(F.col("url")).alias("b")).union(
+        links.select(F.col("url").alias("a"), address(F.col("target")).alias("b"))).dropna()
 
 
 def matched_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -77,12 +87,13 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     A page with a rule follows it. Another page follows its aliases: allowed if
     any of them is allowed by a rule, else blocked if any is blocked, else
-    allowed. A null or malformed url has no host, no rule and no alias, and is
+    allowed. An alias need not be among the pages. A null or malformed url has no host, no rule and no alias, and is
     allowed. Repeated pages are judged alike.
     """
-    urls = pages.select("url").dropna().distinct()
+    links = linked_urls(pages)
+    urls = pages.select("url").union(links.select("target")).dropna().distinct()
     ruled = matched_rules(urls, rules)
-    nodes = connected_components(alias_edges(pages))
+    nodes = connected_components(alias_edges(pages, links))
     spread = (nodes.join(ruled, nodes["node"] == ruled["url"]).groupBy("component")
               .agg(F.when(F.bool_or(F.col("action") == "allow"), "allow").otherwise("block").alias("inherited")))
     inherited = nodes.join(spread, "component").select(F.col("node").alias("url"), "inherited")

@@ -25,7 +25,7 @@ def test_layouts_become_the_same_turns_and_read_back(spark):
 
 
 def test_rows_of_turns_survive(spark):
-    rows = [(1, k, role, text) for k, (role, text) in enumerate(zip(["system", "user", "assistant", "a b\n<|x", None, "assistant"], [*TRICKS[:5], None]))]
+    rows = [(1, k, role, text) for k, (role, text) in enumerate(zip(["system", "user", "human", "gpt", "a b\n<|x", None, "assistant"], [*TRICKS, None]))]
     messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     done = chat.formatted(chat.to_turns(chat.records_of(messages)))
     read = done.select(chat.read_turns(chat.F.col("formatted"))).first()[0]

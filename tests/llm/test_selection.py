@@ -48,6 +48,15 @@ def test_aliases_follow_rules_and_allowing_wins(spark):
     assert {k: v for k, v in verdict(allowed).items() if k in (3, 4, 5)} == {3: "block", 4: "allow", 5: "allow"}
 
 
+def test_only_linked_pages_are_aliases(spark):
+    refresh = lambda url: f"<meta http-equiv=refresh content=\"0; url='{url}'\">"
+    pages = [(1, "http://a.com/item?id=1", refresh("http://bad.com/x")), (2, "http://a.com/item?id=2", ""), (3, "http://a.com/item?id=1#top", ""),
+             (4, "http://a.com/docs/old", refresh("new.html")), (5, "http://a.com/docs/new", refresh("//bad.com")), (6, "http://a.com/new", "")]
+    rules = spark.createDataFrame([("bad.com", "", "block")], "host string, path string, action string")
+    judged = url_filter.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules)
+    assert {r.page_id for r in judged.where("verdict = 'block'").collect()} == {1, 3, 4, 5} and judged.count() == 6
+
+
 @pytest.mark.parametrize("together", [2000, 7])
 def test_near_duplicates_match_all_pairs(spark, monkeypatch, together):
     monkeypatch.setattr(near_dup, "TOGETHER", together)
