@@ -1,16 +1,24 @@
-"""Scoring texts with a probabilistic suffix tree.
-
-The tree's symbols are the frequent words and, for all other words, classes by
-their last two bytes; a rare word then has its share of its class. Contexts of up
-to ``DEPTH`` symbols become states if they are frequent enough and if what follows
-them differs from what follows the next shorter context. Each state's next-symbol
-distribution is smoothed with that of its parent, and a token is predicted from
-the state of the longest context that has one.
-
-A symbol or context needs a share of all tokens, so their numbers have a bound
-that does not depend on the corpus and the tree can be sent to every worker. The
-vocabulary has no bound: it stays a distributed table, and blocks of documents ask
-it for the rare words that they hold.
+"""Scoring texts with a probabilistic suffix tree over all words of a corpus.
+
+A context is the run of up to ``DEPTH`` words before a word. It becomes a state of
+the tree if it foretells what follows better than the next shorter context does:
+each time it occurs, the next word is predicted from its other occurrences, and
+the bits gained over the shorter context must sum up to ``GAIN``. So a state needs
+two occurrences at least, and a larger corpus has more states. The next-word
+distribution of a state is smoothed with that of its parent, the longest shorter
+state, and the root's is that of the word counts. A word is predicted from the
+longest state before it.
+
+Words, contexts and states are kept nowhere as a whole. Blocks of documents tell
+the hashes of their runs of words to the partitions that the hashes name, which add
+up and answer:
+
+1. how often each word and pair of words occurs;
+2. how often longer runs occur, if all pairs before their last word occur twice;
+3. how many bits each context gains, which decides on the states.
+
+Then each block scores its documents. A row carries the sorted hashes that a block
+has for one partition, packed to some three bytes each.
 """
 
 from __future__ import annotations
@@ -23,29 +31,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.hashing import U64, hash_words, in_batches
-from roadlens.sources.workspace import settled
+from roadlens.llm.hashing import U64, hash_runs, hash_words, in_batches
 
-DEPTH = 2
-CLASSES = 256
-#: A word is a symbol of its own, and a context can be a state, from this share of all tokens on.
-SHARE = 1 / 1000
-#: Bits per use by which a state's distribution must differ from its parent's.
-DIVERGENCE = 0.02
+#: Words in the longest context.
+DEPTH = 3
+#: Bits that a context must gain to become a state.
+GAIN = 8
 #: Weight of the parent's distribution, in observations.
-PRIOR = 50.0
+PRIOR = 4.0
+#: Gains are added up in these parts of a bit, as integers, so that their order does not count.
+FINE = 4
 END = U64(0x5EED)
-BLOCK = 8 << 20
+#: Bytes of text in a block, and words whose runs one partition adds up.
+BLOCK, PART = 8 << 20, 1 << 20
+MESSAGE = "block long, sought int, part long, n int, hashes binary, sums binary"
 
 
 class Tokens(NamedTuple):
-    """Words of several texts, each text followed by an end: hashes, classes, the text of each token."""
+    """Words of several texts, each text followed by an end: hashes and the text of each token."""
 
     word: np.ndarray
-    kind: np.ndarray
     text: np.ndarray
 
 
+class Corpus(NamedTuple):
+    """Number of tokens and of distinct tokens that are taught, and how many first
+    bits of a hash name its partition."""
+
+    total: int
+    distinct: int
+    part_bits: int
+
+    def width(self, sought: int) -> int:
+        """Bits of a hash that are sent: all for words, and for runs so many that
+        one in 65,000 meets another by chance."""
+        return 64 if sought == 1 else min(64, self.total.bit_length() + 16)
+
+
 def tokens(texts: list[bytes]) -> Tokens:
     parts = [_tokens(texts[a:b], a) for a, b in in_batches(texts)] or [_tokens([], 0)]
     return Tokens(*map(np.concatenate, zip(*parts)))
@@ -53,179 +75,197 @@ def tokens(texts: list[bytes]) -> Tokens:
 
 def _tokens(texts: list[bytes], number: int) -> Tokens:
     words = hash_words(texts, lower=True)
-    data = np.frombuffer(words.data, np.uint8).astype(np.int64) | 32
-    kind = (data[words.end - 1] * 31 + data[np.maximum(words.end - 2, words.start)] * 7) % CLASSES
     text = np.repeat(np.arange(len(texts)), np.diff(words.first))
     ends = words.first[1:]
-    return Tokens(np.insert(words.hashes, ends, END), np.insert(kind, ends, 0), np.insert(text, ends, np.arange(len(texts))) + number)
-
-
-class SuffixTree(NamedTuple):
-    """``frequent``: sorted hashes of the words that are symbols 0, 1, ...; classes
-    come after them. ``states`` has for each depth the sorted codes of its contexts
-    and their rows in ``chance``, a smoothed next-symbol distribution per state."""
-
-    frequent: np.ndarray
-    states: tuple[tuple[np.ndarray, np.ndarray], ...]
-    chance: np.ndarray
+    return Tokens(np.insert(words.hashes, ends, END), np.insert(text, ends, np.arange(len(texts))) + number)
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Integers with their first bytes together, then their second ones, ..., compressed."""
+    return pa.compress(np.ascontiguousarray(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.int64).ravel()
+
+
+def before(values: np.ndarray, k: int = 1) -> np.ndarray:
+    """The value ``k`` places earlier; 0 at the first places."""
+    return np.concatenate([np.zeros(min(k, len(values)), values.dtype), values[:-k]])
+
+
+def runs(found: Tokens, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the ``length`` tokens that end at each place, and whether its text has so many there."""
+    if length == 1:
+        return found.word, np.ones(len(found.word), bool)
+    hashes = np.zeros(len(found.word), U64)
+    hashes[length - 1 :] = hash_runs(found.word, length)
+    return hashes, before(found.text + 1, length - 1) == found.text + 1
+
+
+class Block:
+    """The texts of a block, with what the partitions have answered so far."""
+
+    def __init__(self, table: pa.Table, corpus: Corpus, answers: pa.Table | None = None, longest: int = 0):
+        """``longest``: length of the longest runs whose counts were answered."""
+        self.table, self.corpus = table, corpus
+        self.found = tokens(_texts(table["text"]))
+        self.taught = np.array(table["taught"].to_pylist(), bool)[self.found.text]
+        self.answers: dict[int, list] = {}
+        for row in sorted(answers.to_pylist(), key=lambda r: r["part"]) if answers else []:
+            self.answers.setdefault(row["sought"], []).append(unpack(row["sums"], row["n"]))
+        self.counts: dict[int, np.ndarray] = {}
+        for length in range(1, longest + 1):
+            hashes, asked = self.sought(length)
+            self.counts[length] = self.taught.astype(np.int64)
+            self.counts[length][asked] = self.answer(length, hashes[asked])
+
+    def cut(self, sought: int, hashes: np.ndarray) -> np.ndarray:
+        return hashes >> U64(64 - self.corpus.width(sought))
+
+    def answer(self, sought: int, hashes: np.ndarray) -> np.ndarray:
+        """What was answered for each of ``hashes``, which are those that were sent."""
+        if not len(hashes):
+            return np.empty(0, np.int64)
+        return np.concatenate(self.answers[sought])[np.unique(self.cut(sought, hashes), return_inverse=True)[1]]
+
+    def sought(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Runs of ``length`` words, and which can matter: the context before the last
+        word can only occur twice if all pairs in it do."""
+        hashes, asked = runs(self.found, length)
+        if length > 2:
+            asked = asked & (self.counts[2] > 0)
+            for k in range(1, length - 1):
+                asked = asked & (before(self.counts[2], k) > 1)
+        return hashes, asked
+
+    def contexts(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hash of the ``depth`` words before each place, and whether they occur twice or more."""
+        whole = runs(self.found, depth + 1)[1]
+        return before(runs(self.found, depth)[0]), whole & (before(self.counts[depth]) > 1)
+
+    def root(self) -> np.ndarray:
+        return (self.counts[1] + 0.5) / (self.corpus.total + 0.5 * (self.corpus.distinct + 1))
+
+    def messages(self, sought: int, hashes: np.ndarray, values: np.ndarray) -> Iterator[dict]:
+        """The sum of ``values`` for each distinct hash, one row for each partition."""
+        distinct, at = np.unique(self.cut(sought, hashes), return_inverse=True)
+        sums = np.bincount(at, weights=values, minlength=len(distinct))
+        part = (distinct >> U64(self.corpus.width(sought) - self.corpus.part_bits)).astype(np.int64) if self.corpus.part_bits else np.zeros(len(distinct), np.int64)
+        cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if len(part) else np.zeros(1, np.int64)
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            yield {"block": self.table["block"][0].as_py(), "sought": sought, "part": int(part[a]), "n": b - a,
+                   "hashes": pack(np.diff(distinct[a:b], prepend=U64(0)).view(np.int64)), "sums": pack(sums[a:b])}
+
+    def ask_counts(self, lengths: range) -> Iterator[dict]:
+        for length in lengths:
+            hashes, asked = self.sought(length)
+            yield from self.messages(length, hashes[asked], self.taught[asked])
+
+    def ask_gains(self) -> Iterator[dict]:
+        """Bits that each context gains over the next shorter one, every taught
+        word being predicted from all occurrences but its own."""
+        shorter = self.root()
+        for depth in range(1, DEPTH + 1):
+            hashes, known = self.contexts(depth)
+            longer = shorter.copy()
+            use = known & self.taught
+            longer[use] = (self.counts[depth + 1][use] - 1 + PRIOR * shorter[use]) / (before(self.counts[depth])[use] - 1 + PRIOR)
+            yield from self.messages(-depth, hashes[known], np.rint(FINE * np.log2(longer / shorter))[known])
+            shorter = longer
+
+    def scores(self) -> pa.Table:
+        chance = self.root()
+        by_text = lambda x: np.bincount(self.found.text, weights=x, minlength=self.table.num_rows)
+        base, depth_used = by_text(np.log10(chance)), np.zeros(len(chance))
+        for depth in range(1, DEPTH + 1):
+            hashes, known = self.contexts(depth)
+            state = np.flatnonzero(known)[self.answer(-depth, hashes[known]) > 0]
+            chance[state] = (self.counts[depth + 1][state] + PRIOR * chance[state]) / (before(self.counts[depth])[state] + PRIOR)
+            depth_used[state] = depth
+        return pa.table({
+            "doc_id": self.table["doc_id"], "n_tokens": by_text(np.ones(len(chance))).astype(np.int64), "n_known": by_text(self.counts[1] > 0).astype(np.int64),
+            "train_tokens": np.full(self.table.num_rows, self.corpus.total, np.int64), "base_score": base, "score": by_text(np.log10(chance)),
+            "mean_depth": by_text(depth_used) / by_text(np.ones(len(chance)))})
 
-    def symbols(self, found: Tokens) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.frequent, found.word), len(self.frequent) - 1)
-        return np.where(self.frequent[at] == found.word, at, len(self.frequent) + found.kind)
 
-    def predict(self, symbol: np.ndarray, text: np.ndarray) -> np.ndarray:
-        """Probability of each symbol after the longest known context in its text."""
-        row = np.zeros(len(symbol), np.int64)
-        for depth, (codes, rows) in enumerate(self.states, 1):
-            if len(codes):
-                code = context_codes(symbol, text, depth, self.chance.shape[1])
-                at = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
-                row = np.where(codes[at] == code, rows[at], row)
-        return self.chance[row, symbol]
+def _texts(column: pa.ChunkedArray) -> list[bytes]:
+    return [(t or "").encode() for t in column.to_pylist()]
 
 
-def context_codes(symbol: np.ndarray, text: np.ndarray, depth: int, n_symbols: int) -> np.ndarray:
-    """A number for the ``depth`` symbols before each place; -1 where the text has fewer."""
-    code = np.zeros(len(symbol), np.int64)
-    for k in range(depth, 0, -1):
-        code = code * n_symbols + np.concatenate([np.zeros(min(k, len(symbol)), np.int64), symbol[:-k]])
-    begun = np.concatenate([np.full(min(depth, len(text)), -1), text[:-depth]])
-    return np.where(begun == text, code, -1)
+def _message_table(rows: list[dict]) -> pa.Table:
+    return pa.Table.from_pylist(rows, pa.schema([("block", pa.int64()), ("sought", pa.int32()), ("part", pa.int64()), ("n", pa.int32()), ("hashes", pa.binary()), ("sums", pa.binary())]))
 
 
-def _texts(column: pa.ChunkedArray) -> list[bytes]:
-    return [(t or "").encode() for t in column.to_pylist()]
+def add_up(table: pa.Table) -> pa.Table:
+    """Answer every block of a partition with the sums over all blocks, in the order
+    of its hashes. Rows without hashes are answers on their way back to their block."""
+    rows = table.to_pylist()
+    asked = [r for r in rows if r["hashes"] is not None]
+    if asked:
+        hashes = np.concatenate([np.cumsum(unpack(r["hashes"], r["n"]).view(U64)) for r in asked])
+        distinct, at = np.unique(hashes, return_inverse=True)
+        sums = np.bincount(at, weights=np.concatenate([unpack(r["sums"], r["n"]) for r in asked]), minlength=len(distinct))
+        if asked[0]["sought"] < 0:
+            sums = sums >= GAIN * FINE
+        begin = 0
+        for r in asked:
+            r["hashes"], r["sums"] = None, pack(sums[at[begin : begin + r["n"]]])
+            begin += r["n"]
+    return _message_table(rows)
 
 
-def vocabulary(docs: DataFrame) -> DataFrame:
-    """(word, kind, n): hash, class and count of each distinct token."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def corpus_size(taught: DataFrame) -> Corpus:
+    """Tokens and distinct tokens of all texts."""
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = _texts(batch.column("text"))
             for a, b in in_batches(texts, BLOCK):
-                found = tokens(texts[a:b])
-                word, first, n = np.unique(found.word, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(word.astype(np.int64)), pa.array(found.kind[first]), pa.array(n)], ["word", "kind", "n"])
-
-    return docs.select("text").mapInArrow(count, "word long, kind long, n long").groupBy("word").agg(F.min("kind").alias("kind"), F.sum("n").alias("n"))
-
-
-def grow_tree(docs: DataFrame, words: DataFrame, total: int) -> SuffixTree:
-    """A tree from all of ``docs`` and their ``vocabulary``."""
-    top = words.where(F.col("n") >= SHARE * total).select("word").collect()
-    frequent = np.sort(np.array([r["word"] for r in top] or [0], np.int64).view(U64))
-    n_symbols = len(frequent) + CLASSES
-    tree = SuffixTree(frequent, (), np.ones((1, n_symbols), np.float32))
-    root = _following(docs, tree, 0, np.zeros(1, np.int64))
-    chance = [(_dense(root, 0, n_symbols) + 0.5) / (root["n"].sum() + 0.5 * n_symbols)]
-    likely, states = np.flatnonzero(_dense(root, 0, n_symbols) >= SHARE * total), []
-    for depth in range(1, DEPTH + 1):
-        rows = _following(docs, tree, depth, likely)
-        cuts = np.searchsorted(rows["context"], np.append(likely, likely[-1:] + 1)) if len(likely) else [0]
-        codes, at, longer = [], [], []
-        for code, a, b in zip(likely.tolist(), cuts[:-1], cuts[1:]):
-            seen, n = rows["next"][a:b], rows["n"][a:b]
-            parent = chance[_row(states, code % n_symbols ** (depth - 1), depth - 1)]
-            if n.sum() and (n / n.sum() * np.log2(n / n.sum() / parent[seen])).sum() >= DIVERGENCE:
-                own = PRIOR * parent
-                own[seen] += n
-                codes.append(code)
-                at.append(len(chance))
-                chance.append(own / own.sum())
-            # Code of the context followed by the symbol, a context of the next depth.
-            longer.append(code * n_symbols + seen[n >= SHARE * total])
-        states.append((np.array(codes, np.int64), np.array(at, np.int64)))
-        likely = np.sort(np.concatenate(longer)) if longer else likely[:0]
-    return SuffixTree(frequent, tuple(states), np.array(chance, np.float32))
-
-
-def _row(states: list, code: int, depth: int) -> int:
-    """Row of the longest state that ends a context: of ``depth`` symbols or fewer."""
-    if depth == 0:
-        return 0
-    codes, rows = states[depth - 1]
-    k = np.searchsorted(codes, code)
-    return int(rows[k]) if k < len(codes) and codes[k] == code else 0
-
-
-def _dense(rows: dict, code: int, size: int) -> np.ndarray:
-    out = np.zeros(size)
-    own = rows["context"] == code
-    out[rows["next"][own]] = rows["n"][own]
-    return out
-
-
-def _following(docs: DataFrame, tree: SuffixTree, depth: int, contexts: np.ndarray) -> dict[str, np.ndarray]:
-    """How often each symbol follows each of ``contexts``, sorted. At most 1 / SHARE
-    contexts times the number of symbols, so the driver can hold it."""
-    n_symbols = tree.chance.shape[1]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(len(contexts) * n_symbols, np.int64)
-        for batch in batches:
-            texts = _texts(batch.column("text"))
-            for a, b in in_batches(texts):
-                found = tokens(texts[a:b])
-                symbol = tree.symbols(found)
-                code = context_codes(symbol, found.text, depth, n_symbols) if depth else np.zeros(len(symbol), np.int64)
-                at = np.minimum(np.searchsorted(contexts, code), len(contexts) - 1)
-                known = contexts[at] == code
-                sums += np.bincount(at[known] * n_symbols + symbol[known], minlength=len(sums))
-        some = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(contexts[some // n_symbols]), pa.array(some % n_symbols), pa.array(sums[some])], ["context", "next", "n"])
-
-    if not len(contexts):
-        return {c: np.empty(0, np.int64) for c in ("context", "next", "n")}
-    rows = docs.select("text").mapInArrow(count, "context long, next long, n long").groupBy("context", "next").agg(F.sum("n").alias("n")).toArrow().sort_by([("context", "ascending"), ("next", "ascending")])
-    return {c: rows[c].to_numpy() for c in rows.column_names}
+                word, n = np.unique(tokens(texts[a:b]).word, return_counts=True)
+                part = (word >> U64(52)).astype(np.int64)
+                cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist()
+                yield from _message_table([
+                    {"block": int(n[a:b].sum()), "sought": 1, "part": int(part[a]), "n": b - a, "hashes": pack(np.diff(word[a:b], prepend=U64(0)).view(np.int64))}
+                    for a, b in zip(cuts[:-1], cuts[1:])]).to_batches()
+
+    def count(table: pa.Table) -> pa.Table:
+        words = [np.cumsum(unpack(h, n).view(U64)) for h, n in zip(table["hashes"].to_pylist(), table["n"].to_pylist())]
+        return pa.table({"total": [sum(table["block"].to_pylist())], "distinct": [len(np.unique(np.concatenate(words)))]})
+
+    counted = taught.select("text").mapInArrow(distinct, MESSAGE).groupBy("part").applyInArrow(count, "total long, distinct long")
+    total, different = counted.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    return Corpus(total, different, (total // PART).bit_length())
 
 
 def score_texts(docs: DataFrame, learn: str) -> DataFrame:
-    """doc_id, n_tokens, n_known, train_tokens, base_score and score of every row.
+    """doc_id, n_tokens, n_known, train_tokens, base_score, score and mean_depth of every row.
 
     The tree learns from the rows whose boolean column ``learn`` is true.
     ``base_score`` is the log10 probability by word counts alone, ``score`` by the
-    tree. A null text is empty and has only its end; rows that share a doc_id are
+    tree, and ``mean_depth`` the mean length of the states that predicted the
+    tokens. A null text is empty and has only its end; rows that share a doc_id are
     scored one by one."""
-    taught = docs.where(learn).select("text")
-    words = settled(vocabulary(taught))
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tree = grow_tree(taught, words, total)
-    kinds = words.groupBy("kind", F.col("word").isin(tree.frequent.view(np.int64).tolist()).alias("own")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).where("not own").collect()
-    class_total = np.full(len(tree.frequent) + CLASSES, 0.5)
-    for r in kinds:
-        class_total[len(tree.frequent) + r["kind"]] += r["n"] + 0.5 * r["words"]
-
+    corpus = corpus_size(docs.where(learn))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BLOCK)
-    blocks = docs.select("doc_id", "text", F.col(learn).alias("taught"), F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block")).repartition("block")
-
-    def own_counts(table: pa.Table) -> tuple[Tokens, np.ndarray, np.ndarray, np.ndarray]:
-        """Tokens of a block, its distinct words, the word of each token, and counts in what is taught."""
-        found = tokens(_texts(table["text"]))
-        word, at = np.unique(found.word, return_inverse=True)
-        used = np.array(table["taught"].to_pylist(), bool)[found.text]
-        return found, word, at, np.bincount(at[used], minlength=len(word))
-
-    def ask(table: pa.Table) -> pa.Table:
-        _, word, _, own = own_counts(table)
-        return pa.table({"block": np.full(len(word), table["block"][0].as_py()), "word": word.view(np.int64), "own": own})
-
-    def score(table: pa.Table, counts: pa.Table) -> pa.Table:
-        found, word, at, count = own_counts(table)
-        count[np.searchsorted(word, counts["word"].to_numpy().view(U64))] = counts["n"].to_numpy()
-        n, symbol = count[at], tree.symbols(found)
-        base = np.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
-        share = np.where(symbol < len(tree.frequent), 1.0, (n + 0.5) / class_total[symbol])
-        by_text = lambda x: np.bincount(found.text, weights=x, minlength=table.num_rows)
-        rows = table.num_rows
-        return pa.table({
-            "doc_id": table["doc_id"], "n_tokens": by_text(np.ones(len(n))).astype(np.int64), "n_known": by_text(n > 0).astype(np.int64),
-            "train_tokens": np.full(rows, total, np.int64), "base_score": by_text(base), "score": by_text(np.log10(tree.predict(symbol, found.text) * share))})
+    blocks = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("taught"), F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block")).repartition("block")
+
+    def longer_runs(table: pa.Table, answers: pa.Table) -> pa.Table:
+        return _message_table([*answers.to_pylist(), *Block(table, corpus, answers, 2).ask_counts(range(3, DEPTH + 2))])
+
+    def gains(table: pa.Table, answers: pa.Table) -> pa.Table:
+        return _message_table([*answers.to_pylist(), *Block(table, corpus, answers, DEPTH + 1).ask_gains()])
+
+    def answered(messages: DataFrame) -> DataFrame:
+        return messages.groupBy("sought", "part").applyInArrow(add_up, MESSAGE)
+
+    def with_answers(answers: DataFrame, step, schema: str) -> DataFrame:
+        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(step, schema)
 
-    asked = blocks.groupBy("block").applyInArrow(ask, "block long, word long, own long")
-    # A block knows the count of a word that no other block teaches.
-    answers = asked.join(words.select("word", "n"), "word").where("n <> own").select("block", "word", "n")
+    answers = answered(blocks.groupBy("block").applyInArrow(lambda table: _message_table(list(Block(table, corpus).ask_counts(range(1, 3)))), MESSAGE))
+    for step in (longer_runs, gains):
+        answers = answered(with_answers(answers, step, MESSAGE))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        score, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return with_answers(answers, lambda table, told: Block(table, corpus, told, DEPTH + 1).scores(),
+                        f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double, mean_depth double")

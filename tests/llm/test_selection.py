@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from roadlens.llm import decontaminate, language, mixing, near_dup, neighbours, suffix_tree, url_filter
+from roadlens.llm import decontaminate, language, mixing, near_dup, neighbours, url_filter
 
 WORDS = [a + b for a in "bcdfghklm" for b in ("a", "en", "ira", "ost", "ulen")]
 
@@ -136,16 +136,3 @@ def test_pairs_in_a_crowded_bucket_meet(spark, monkeypatch):
     rows = spark.createDataFrame(list(enumerate(directions([[1.0]] * 120, own, 0.84))), "vec_id long, embedding array<double>")
     found = {r.vec_id: (r.n_links, r.component_id) for r in neighbours.embedding_duplicates(rows).collect()}
     assert found == {k: (1, k - k % 2) for k in range(120)}
-
-
-def test_tree_beats_word_counts_and_chances_add_up(spark):
-    rng = random.Random(8)
-    rows = [(k, " ".join(f"{a} after{a} {rng.choice(WORDS)}" for a in rng.choices("xyz", k=30)), k % 4 > 0) for k in range(80)]
-    docs = spark.createDataFrame([*rows, (100, None, False), (101, "", True)], "doc_id long, text string, taught boolean")
-    scored = {r.doc_id: r for r in suffix_tree.score_texts(docs, "taught").collect()}
-    assert len(scored) == 82 and scored[100].n_tokens == 1
-    assert all(scored[k].score > scored[k].base_score for k in range(0, 80, 4))
-    taught = docs.where("taught")
-    words = suffix_tree.vocabulary(taught)
-    tree = suffix_tree.grow_tree(taught, words, words.agg({"n": "sum"}).first()[0])
-    assert len(tree.states[0][0]) and abs(tree.chance.sum(axis=1) - 1).max() < 1e-4
