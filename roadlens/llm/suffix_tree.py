@@ -40,7 +40,7 @@ GAIN = 8
 #: Weight of the parent's distribution, in observations.
 PRIOR = 4.0
 #: Gains are added up in these parts of a bit, as integers, so that their order does not count.
-FINE = 4
+FINE = 2
 END = U64(0x5EED)
 #: Bytes of text in a block, and words whose runs one partition adds up.
 BLOCK, PART = 8 << 20, 1 << 20
@@ -63,9 +63,9 @@ class Corpus(NamedTuple):
     part_bits: int
 
     def width(self, sought: int) -> int:
-        """Bits of a hash that are sent: all for words, and for runs so many that
-        one in 65,000 meets another by chance."""
-        return 64 if sought == 1 else min(64, self.total.bit_length() + 16)
+        """Bits of a hash that are sent: for words so many that no two are alike, and
+        for runs so many that at most one in 4000 meets another by chance."""
+        return min(64, self.total.bit_length() * 2 + 8 if sought == 1 else self.total.bit_length() + 12)
 
 
 def tokens(texts: list[bytes]) -> Tokens:
@@ -95,13 +95,18 @@ def before(values: np.ndarray, k: int = 1) -> np.ndarray:
     return np.concatenate([np.zeros(min(k, len(values)), values.dtype), values[:-k]])
 
 
-def runs(found: Tokens, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the ``length`` tokens that end at each place, and whether its text has so many there."""
-    if length == 1:
-        return found.word, np.ones(len(found.word), bool)
-    hashes = np.zeros(len(found.word), U64)
-    hashes[length - 1 :] = hash_runs(found.word, length)
-    return hashes, before(found.text + 1, length - 1) == found.text + 1
+def distinct(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct hashes of ``width`` bits, and the number of each hash among
+    them. Where hash and place fit into 64 bits together, one plain sort does."""
+    bits = len(hashes).bit_length()
+    if width + bits > 64 or not len(hashes):
+        return np.unique(hashes, return_inverse=True)
+    both = np.sort(hashes << U64(bits) | np.arange(len(hashes), dtype=U64))
+    ordered = both >> U64(bits)
+    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    number = np.empty(len(hashes), np.int64)
+    number[(both & U64((1 << bits) - 1)).view(np.int64)] = np.cumsum(new) - 1
+    return ordered[new], number
 
 
 class Block:
@@ -109,9 +114,11 @@ class Block:
 
     def __init__(self, table: pa.Table, corpus: Corpus, answers: pa.Table | None = None, longest: int = 0):
         """``longest``: length of the longest runs whose counts were answered."""
-        self.table, self.corpus = table, corpus
-        self.found = tokens(_texts(table["text"]))
-        self.taught = np.array(table["taught"].to_pylist(), bool)[self.found.text]
+        self.number, self.corpus = table["block"][0].as_py(), corpus
+        self.doc_id = table["doc_id"].combine_chunks().flatten()
+        self.found = tokens([text for packed, sizes in zip(table["texts"].to_pylist(), table["sizes"].to_pylist()) for text in unpack_texts(packed, sizes)])
+        self.taught = table["taught"].combine_chunks().flatten().to_numpy(zero_copy_only=False)[self.found.text]
+        self.hashes = {1: self.found.word}
         self.answers: dict[int, list] = {}
         for row in sorted(answers.to_pylist(), key=lambda r: r["part"]) if answers else []:
             self.answers.setdefault(row["sought"], []).append(unpack(row["sums"], row["n"]))
@@ -121,42 +128,52 @@ class Block:
             self.counts[length] = self.taught.astype(np.int64)
             self.counts[length][asked] = self.answer(length, hashes[asked])
 
-    def cut(self, sought: int, hashes: np.ndarray) -> np.ndarray:
-        return hashes >> U64(64 - self.corpus.width(sought))
+    def runs(self, length: int) -> np.ndarray:
+        """Hash of the ``length`` tokens that end at each place."""
+        if length not in self.hashes:
+            self.hashes[length] = np.concatenate([np.zeros(min(length - 1, len(self.found.word)), U64), hash_runs(self.found.word, length)])
+        return self.hashes[length]
+
+    def whole(self, length: int) -> np.ndarray:
+        """Whether each place's text has ``length`` tokens up to there."""
+        return before(self.found.text + 1, length - 1) == self.found.text + 1 if length > 1 else np.ones(len(self.found.text), bool)
+
+    def distinct(self, sought: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        width = self.corpus.width(sought)
+        return distinct(hashes >> U64(64 - width), width)
 
     def answer(self, sought: int, hashes: np.ndarray) -> np.ndarray:
         """What was answered for each of ``hashes``, which are those that were sent."""
         if not len(hashes):
             return np.empty(0, np.int64)
-        return np.concatenate(self.answers[sought])[np.unique(self.cut(sought, hashes), return_inverse=True)[1]]
+        return np.concatenate(self.answers[sought])[self.distinct(sought, hashes)[1]]
 
     def sought(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Runs of ``length`` words, and which can matter: the context before the last
         word can only occur twice if all pairs in it do."""
-        hashes, asked = runs(self.found, length)
+        asked = self.whole(length)
         if length > 2:
             asked = asked & (self.counts[2] > 0)
             for k in range(1, length - 1):
                 asked = asked & (before(self.counts[2], k) > 1)
-        return hashes, asked
+        return self.runs(length), asked
 
     def contexts(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of the ``depth`` words before each place, and whether they occur twice or more."""
-        whole = runs(self.found, depth + 1)[1]
-        return before(runs(self.found, depth)[0]), whole & (before(self.counts[depth]) > 1)
+        return before(self.runs(depth)), self.whole(depth + 1) & (before(self.counts[depth]) > 1)
 
     def root(self) -> np.ndarray:
         return (self.counts[1] + 0.5) / (self.corpus.total + 0.5 * (self.corpus.distinct + 1))
 
     def messages(self, sought: int, hashes: np.ndarray, values: np.ndarray) -> Iterator[dict]:
         """The sum of ``values`` for each distinct hash, one row for each partition."""
-        distinct, at = np.unique(self.cut(sought, hashes), return_inverse=True)
-        sums = np.bincount(at, weights=values, minlength=len(distinct))
-        part = (distinct >> U64(self.corpus.width(sought) - self.corpus.part_bits)).astype(np.int64) if self.corpus.part_bits else np.zeros(len(distinct), np.int64)
+        own, at = self.distinct(sought, hashes)
+        sums = np.bincount(at, weights=values, minlength=len(own))
+        part = (own >> U64(self.corpus.width(sought) - self.corpus.part_bits)).astype(np.int64) if self.corpus.part_bits else np.zeros(len(own), np.int64)
         cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if len(part) else np.zeros(1, np.int64)
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-            yield {"block": self.table["block"][0].as_py(), "sought": sought, "part": int(part[a]), "n": b - a,
-                   "hashes": pack(np.diff(distinct[a:b], prepend=U64(0)).view(np.int64)), "sums": pack(sums[a:b])}
+            yield {"block": self.number, "sought": sought, "part": int(part[a]), "n": b - a,
+                   "hashes": pack(np.diff(own[a:b], prepend=U64(0)).view(np.int64)), "sums": pack(sums[a:b])}
 
     def ask_counts(self, lengths: range) -> Iterator[dict]:
         for length in lengths:
@@ -177,7 +194,7 @@ class Block:
 
     def scores(self) -> pa.Table:
         chance = self.root()
-        by_text = lambda x: np.bincount(self.found.text, weights=x, minlength=self.table.num_rows)
+        by_text = lambda x: np.bincount(self.found.text, weights=x, minlength=len(self.doc_id))
         base, depth_used = by_text(np.log10(chance)), np.zeros(len(chance))
         for depth in range(1, DEPTH + 1):
             hashes, known = self.contexts(depth)
@@ -185,8 +202,8 @@ class Block:
             chance[state] = (self.counts[depth + 1][state] + PRIOR * chance[state]) / (before(self.counts[depth])[state] + PRIOR)
             depth_used[state] = depth
         return pa.table({
-            "doc_id": self.table["doc_id"], "n_tokens": by_text(np.ones(len(chance))).astype(np.int64), "n_known": by_text(self.counts[1] > 0).astype(np.int64),
-            "train_tokens": np.full(self.table.num_rows, self.corpus.total, np.int64), "base_score": base, "score": by_text(np.log10(chance)),
+            "doc_id": self.doc_id, "n_tokens": by_text(np.ones(len(chance))).astype(np.int64), "n_known": by_text(self.counts[1] > 0).astype(np.int64),
+            "train_tokens": np.full(len(self.doc_id), self.corpus.total, np.int64), "base_score": base, "score": by_text(np.log10(chance)),
             "mean_depth": by_text(depth_used) / by_text(np.ones(len(chance)))})
 
 
@@ -194,6 +211,34 @@ def _texts(column: pa.ChunkedArray) -> list[bytes]:
     return [(t or "").encode() for t in column.to_pylist()]
 
 
+def unpack_texts(packed: bytes, sizes: list[int]) -> Iterator[bytes]:
+    data, begin = pa.decompress(packed, sum(sizes), "zstd", asbytes=True) if sum(sizes) else b"", 0
+    for size in sizes:
+        yield data[begin : begin + size]
+        begin += size
+
+
+def in_blocks(docs: DataFrame, learn: str, n_blocks: int) -> DataFrame:
+    """Documents dealt out to blocks by a hash of doc_id; a row has the documents
+    that a batch of rows has for one block, their texts compressed together."""
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = batch.column("block").to_numpy()
+            order = np.argsort(block, kind="stable")
+            cuts = np.flatnonzero(np.diff(block[order], prepend=-1, append=-1)).tolist()
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                own = batch.take(pa.array(order[a:b]))
+                texts = _texts(own.column("text"))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([int(block[order[a]])]), pa.array([own.column("doc_id").to_pylist()], pa.list_(own.column("doc_id").type)),
+                    pa.array([own.column("taught").to_pylist()], pa.list_(pa.bool_())), pa.array([[len(t) for t in texts]], pa.list_(pa.int32())),
+                    pa.array([pa.compress(b"".join(texts), "zstd", asbytes=True)], pa.binary())], ["block", "doc_id", "taught", "sizes", "texts"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    dealt = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("taught"), F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block"))
+    return dealt.mapInArrow(bundle, f"block long, doc_id array<{kind}>, taught array<boolean>, sizes array<int>, texts binary").repartition("block")
+
+
 def _message_table(rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema([("block", pa.int64()), ("sought", pa.int32()), ("part", pa.int64()), ("n", pa.int32()), ("hashes", pa.binary()), ("sums", pa.binary())]))
 
@@ -205,8 +250,8 @@ def add_up(table: pa.Table) -> pa.Table:
     asked = [r for r in rows if r["hashes"] is not None]
     if asked:
         hashes = np.concatenate([np.cumsum(unpack(r["hashes"], r["n"]).view(U64)) for r in asked])
-        distinct, at = np.unique(hashes, return_inverse=True)
-        sums = np.bincount(at, weights=np.concatenate([unpack(r["sums"], r["n"]) for r in asked]), minlength=len(distinct))
+        at = distinct(hashes, int(hashes.max()).bit_length())[1]
+        sums = np.bincount(at, weights=np.concatenate([unpack(r["sums"], r["n"]) for r in asked]))
         if asked[0]["sought"] < 0:
             sums = sums >= GAIN * FINE
         begin = 0
@@ -216,24 +261,27 @@ def add_up(table: pa.Table) -> pa.Table:
     return _message_table(rows)
 
 
-def corpus_size(taught: DataFrame) -> Corpus:
-    """Tokens and distinct tokens of all texts."""
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def corpus_size(taught: DataFrame, size: int) -> Corpus:
+    """Tokens and distinct tokens of all texts, which have ``size`` bytes."""
+    part_bits = (size // (PART * 8)).bit_length()
+    width = min(64, size.bit_length() * 2)
+
+    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = _texts(batch.column("text"))
             for a, b in in_batches(texts, BLOCK):
-                word, n = np.unique(tokens(texts[a:b]).word, return_counts=True)
-                part = (word >> U64(52)).astype(np.int64)
+                word, n = np.unique(tokens(texts[a:b]).word >> U64(64 - width), return_counts=True)
+                part = (word >> U64(width - part_bits)).astype(np.int64) if part_bits else np.zeros(len(word), np.int64)
                 cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist()
-                yield from _message_table([
-                    {"block": int(n[a:b].sum()), "sought": 1, "part": int(part[a]), "n": b - a, "hashes": pack(np.diff(word[a:b], prepend=U64(0)).view(np.int64))}
+                yield from pa.Table.from_pylist([
+                    {"part": int(part[a]), "total": int(n[a:b].sum()), "n": b - a, "hashes": pack(np.diff(word[a:b], prepend=U64(0)).view(np.int64))}
                     for a, b in zip(cuts[:-1], cuts[1:])]).to_batches()
 
     def count(table: pa.Table) -> pa.Table:
         words = [np.cumsum(unpack(h, n).view(U64)) for h, n in zip(table["hashes"].to_pylist(), table["n"].to_pylist())]
-        return pa.table({"total": [sum(table["block"].to_pylist())], "distinct": [len(np.unique(np.concatenate(words)))]})
+        return pa.table({"total": [sum(table["total"].to_pylist())], "distinct": [len(np.unique(np.concatenate(words)))]})
 
-    counted = taught.select("text").mapInArrow(distinct, MESSAGE).groupBy("part").applyInArrow(count, "total long, distinct long")
+    counted = taught.select("text").mapInArrow(words_of, "part long, total long, n long, hashes binary").groupBy("part").applyInArrow(count, "total long, distinct long")
     total, different = counted.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     return Corpus(total, different, (total // PART).bit_length())
 
@@ -246,10 +294,10 @@ def score_texts(docs: DataFrame, learn: str) -> DataFrame:
     tree, and ``mean_depth`` the mean length of the states that predicted the
     tokens. A null text is empty and has only its end; rows that share a doc_id are
     scored one by one."""
-    corpus = corpus_size(docs.where(learn))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    corpus = corpus_size(docs.where(learn), size)
     n_blocks = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BLOCK)
-    blocks = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("taught"), F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block")).repartition("block")
+    blocks = in_blocks(docs, learn, n_blocks)
 
     def longer_runs(table: pa.Table, answers: pa.Table) -> pa.Table:
         return _message_table([*answers.to_pylist(), *Block(table, corpus, answers, 2).ask_counts(range(3, DEPTH + 2))])
