@@ -95,6 +95,19 @@ def still_path(image_dir: str = "images/") -> Column:
 
 CROP_SCHEMA = "crop_height int, crop_width int, crop binary, error string"
 
+# Bytes of pixels that meet their detections in one task.
+TASK_PIXELS = 16 << 20
+
+
+def _pixel_parts(frames: DataFrame) -> int:
+    """How many partitions the frames need for about ``TASK_PIXELS`` each.
+
+    Still scenes compress to a fraction of their size, so the bytes Spark counts in
+    files and shuffles say little about the memory their pixels take. The frames'
+    sizes do, and are read without any pixels."""
+    pixels = F.col("height").cast("double") * F.col("width") * F.col("channels")
+    return int((frames.agg(F.sum(pixels)).first()[0] or 0) // TASK_PIXELS) + 1
+
 
 def _cut_columns(pdf):
     """Cut each row's columns x1c..x2c-1 out of its band of image rows."""
@@ -118,16 +131,19 @@ def crop_detections(detections: DataFrame, frames: DataFrame) -> DataFrame:
     binary ``substring``, so only that band, not the whole frame, crosses to
     Python, where NumPy slices the box's columns out of it.
 
-    Frames are joined with an inner join, so the planner may broadcast the
-    (smaller) detections and stream the frames, or fall back to a shuffle
-    join; detections without a frame come from an anti join on the frame
-    keys alone, which never reads pixels. Every detection column is kept,
-    followed by ``crop_height``, ``crop_width``, ``crop`` and ``error``."""
+    Frames are dealt out by their pixels, so that no task holds more of them
+    however many there are, and joined with an inner join; detections without
+    a frame come from an anti join on the frame keys alone, which never reads
+    pixels. Every detection column is kept, followed by ``crop_height``,
+    ``crop_width``, ``crop`` and ``error``."""
     keys = ["video_path", "frame_index"]
     det_cols = detections.columns
+    parts = _pixel_parts(frames)
     f = frames.select(*keys, F.col("height").alias("__height"), F.col("width").alias("__width"),
                       F.col("channels").alias("__channels"), F.col("pixels").alias("__pixels"))
-    matched = f.join(detections, keys, "inner").withColumn("__matched", F.lit(True))
+    matched = f.repartition(parts, *keys).join(
+        detections.repartition(parts, *keys), keys, "inner"
+    ).withColumn("__matched", F.lit(True))
     missing = detections.join(frames.select(*keys), keys, "left_anti").select(
         *det_cols,
         F.lit(None).cast("int").alias("__height"), F.lit(None).cast("int").alias("__width"),

@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roadlens import schemas
 from roadlens.operators import media as M
@@ -91,6 +92,18 @@ def test_crops_match_brute_force_on_tables(spark, sf001):
             assert r.crop == img[y1:y2, x1:x2].tobytes()
 
 
+def test_no_task_cuts_crops_from_most_frames(spark):
+    """Pixels that compress to nothing still take memory: 30 frames of 4 MB in one partition are dealt out."""
+    frames = spark.range(0, 30, 1, 1).selectExpr(
+        "'v' AS video_path", "id AS frame_index", "2000 AS height", "2000 AS width", "1 AS channels",
+        "CAST(repeat('a', 4000000) AS binary) AS pixels")
+    boxes = spark.range(0, 30, 1, 1).selectExpr("'v' AS video_path", "id AS frame_index", "array(0, 0, 2, 2) AS bbox")
+    crops = M.crop_detections(boxes, frames).groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("n"), F.count_if(F.expr("crop = CAST('aaaa' AS binary)")).alias("right")).collect()
+    assert sum(r.right for r in crops) == 30
+    assert max(r.n for r in crops) * 4000000 <= 4 * M.TASK_PIXELS
+
+
 def test_clip_lookup_prefers_latest_start(spark):
     v = videos(spark, [
         ("early.mp4", "c", 10.0, 600, START, 4, 4),  # 60 s
