@@ -34,9 +34,8 @@ def silences(spans: DataFrame, max_silence: dt.timedelta) -> DataFrame:
     whose last record is too long before the last of all is silent still: resumed_at is null."""
     longest = round(max_silence.total_seconds() * 1e6)
     following = F.lead("first_seen").over(Window.partitionBy("camera_id").orderBy("first_seen"))
-    # One row, whatever the table's size.
-    now = F.broadcast(spans.agg(F.max("last_seen").alias("now")))
+    now = spans.agg(F.max(wall_clock_micros("last_seen"))).first()[0]
     return (
-        spans.select("camera_id", F.col("last_seen").alias("silent_from"), following.alias("resumed_at")).crossJoin(now)
-        .where(F.col("resumed_at").isNotNull() | (wall_clock_micros("now") - wall_clock_micros("silent_from") > longest)).drop("now")
+        spans.select("camera_id", F.col("last_seen").alias("silent_from"), following.alias("resumed_at"))
+        .where(F.col("resumed_at").isNotNull() | (F.lit(now) - wall_clock_micros("silent_from") > longest))
     )
