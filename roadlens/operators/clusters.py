@@ -4,20 +4,23 @@ A violation is dense when enough others lie within a radius; dense violations wi
 the radius of each other share a cluster. Space is cut into cells so small that all
 violations in one are neighbours. So a cell with enough violations is dense as a
 whole, however many it holds, and only the positions of thin cells are compared with
-those around them. Cells are then linked in two steps: first by one position of each,
+those around them. Cells are then linked in steps: first by one position of each,
 which joins nearly all that belong together; then, where cells of different clusters
-come close, by all their positions.
+come close, by their outermost and at last by all their positions.
 
-Violations at the same position are counted together first, so the work depends on the
-places in the log and not on its length.
+Full cells are summed up once; single positions count only in thin cells, and where two
+clusters come close. So the work after that depends on the area and not on the log's length.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roadlens.functions import cell_of, cells_within, distance_km
+from roadlens.functions.geo import EARTH_RADIUS_KM, earth_point
 from roadlens.operators.components import connected_components
 from roadlens.sources.workspace import settled
 
@@ -26,67 +29,109 @@ def violation_clusters(clean: DataFrame, radius_metres: float = 50, min_neighbou
     """One row per cluster of dense violations: their count, mean position, extent and
     most frequent place name (the smallest on a tie, null if none has one)."""
     radius = radius_metres / 1000
-    names = clean.groupBy("latitude", "longitude", "location_name").agg(F.count(F.lit(1)).alias("n"))
-    places = names.groupBy("latitude", "longitude").agg(F.sum("n").alias("n"), F.collect_list(F.struct("location_name", "n")).alias("names"))
     # The diagonal of a cell is just under the radius.
-    cell = cell_of(F.col("latitude"), F.col("longitude"), max(radius, 1e-6) * 0.999 / 3**0.5)
-    places = settled(places.withColumn("cell", F.concat_ws(":", *[cell[c].cast("string") for c in "xyz"])))
-    dense = settled(_dense_places(places, radius, min_neighbours))
-    clusters = _clusters_of_cells(dense, radius)
+    cell_side = max(radius, 1e-6) * 0.999 / 3**0.5
+    cell = cell_of(F.col("latitude"), F.col("longitude"), cell_side)
+    rows = settled(clean.select("latitude", "longitude", "location_name", F.concat_ws(":", *[cell[c].cast("string") for c in "xyz"]).alias("cell")))
+    summed = settled(_summed(rows.groupBy("cell", "location_name")))
+    crowded = settled(summed.groupBy("cell").agg((F.sum("n") > min_neighbours).alias("full")))
+    full = crowded.where("full").select("cell")
+    thin = settled(_dense_in_thin_cells(rows, crowded.where("not full").select("cell"), radius, min_neighbours))
+    dense = settled(summed.join(full, "cell", "left_semi").unionByName(_summed(thin.groupBy("cell", "location_name"))))
+
+    centre = settled(dense.groupBy("cell").agg(F.min("south").alias("latitude"), F.min_by("south_at", "south").alias("longitude")))
+    first = settled(_clusters_of_centres(centre, radius))
+    # The outermost positions join most of what is left, so few cells need all of theirs.
+    border = _border_cells(centre.join(first, "cell"), radius, cell_side)
+    outermost = dense.join(border, "cell").select("cluster", F.inline(F.array(*[
+        F.struct(F.col(lat).alias("latitude"), F.col(lon).alias("longitude"))
+        for lat, lon in (("south", "south_at"), ("north", "north_at"), ("west_at", "west"), ("east_at", "east"))])))
+    first = settled(_merged(first, _touching_clusters(outermost.distinct(), radius)))
+    border = settled(_border_cells(centre.join(first, "cell"), radius, cell_side))
+    places = rows.join(border.join(full, "cell", "left_semi"), "cell").unionByName(thin.join(border, "cell"))
+    clusters = _merged(first, _touching_clusters(places.select("cluster", "latitude", "longitude").distinct(), radius))
+
     placed = settled(dense.join(clusters, "cell"))
+    count = F.sum("n")
     extent = placed.groupBy("cluster").agg(
-        F.sum("n").alias("violation_count"), (F.sum(F.col("latitude") * F.col("n")) / F.sum("n")).alias("latitude"),
-        (F.sum(F.col("longitude") * F.col("n")) / F.sum("n")).alias("longitude"), F.min("latitude").alias("south"), F.max("latitude").alias("north"),
-        F.min("longitude").alias("west"), F.max("longitude").alias("east"))
-    named = placed.select("cluster", F.inline("names").alias("location_name", "m")).where("location_name is not null")
-    areas = named.groupBy("cluster", "location_name").agg(F.sum("m").alias("m")).groupBy("cluster").agg(
+        count.alias("violation_count"), (F.sum("latitudes") / count).alias("latitude"), (F.sum("longitudes") / count).alias("longitude"),
+        F.min("south").alias("south"), F.max("north").alias("north"), F.min("west").alias("west"), F.max("east").alias("east"))
+    areas = placed.where("location_name is not null").groupBy("cluster", "location_name").agg(F.sum("n").alias("m")).groupBy("cluster").agg(
         F.min_by("location_name", F.struct(-F.col("m"), F.col("location_name"))).alias("area"))
     return extent.join(areas, "cluster", "left").select("violation_count", "latitude", "longitude", "south", "north", "west", "east", "area")
 
 
+def _summed(groups: GroupedData) -> DataFrame:
+    """Count, sums and extent of the positions of each group, with the other coordinate of
+    a position at each end."""
+    return groups.agg(
+        F.count(F.lit(1)).alias("n"), F.sum("latitude").alias("latitudes"), F.sum("longitude").alias("longitudes"),
+        F.min("latitude").alias("south"), F.max("latitude").alias("north"), F.min("longitude").alias("west"), F.max("longitude").alias("east"),
+        F.min_by("longitude", "latitude").alias("south_at"), F.max_by("longitude", "latitude").alias("north_at"),
+        F.min_by("latitude", "longitude").alias("west_at"), F.max_by("latitude", "longitude").alias("east_at"))
+
+
+def _merged(clusters: DataFrame, joined: DataFrame) -> DataFrame:
+    """``clusters`` (cell, cluster) after some became parts of a whole."""
+    return clusters.join(joined, "cluster", "left").select("cell", F.coalesce("whole", "cluster").alias("cluster"))
+
+
 def _near(left: DataFrame, right: DataFrame, radius: float) -> DataFrame:
     """Pairs of a row of ``left`` (latitude, longitude, ...) and one of ``right`` (lat,
     lon, ...) at most ``radius`` kilometres apart, each pair once."""
     side = max(2 * radius, 1e-5)
-    a = left.withColumn("near", F.explode(cells_within(F.col("latitude"), F.col("longitude"), radius, side)))
-    b = right.withColumn("near", cell_of(F.col("lat"), F.col("lon"), side))
-    return a.join(b, "near").where(distance_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")) <= radius).drop("near")
+    here, there = ["x1", "y1", "z1"], ["x2", "y2", "z2"]
+    a = left.select("*", F.explode(cells_within(F.col("latitude"), F.col("longitude"), radius, side)).alias("near"),
+                    *[c.alias(name) for c, name in zip(earth_point(F.col("latitude"), F.col("longitude")), here)])
+    b = right.select("*", cell_of(F.col("lat"), F.col("lon"), side).alias("near"),
+                     *[c.alias(name) for c, name in zip(earth_point(F.col("lat"), F.col("lon")), there)])
+    # The straight line through the earth settles all pairs but those at the very end of the radius.
+    line = sum((F.col(i) - F.col(j)) * (F.col(i) - F.col(j)) for i, j in zip(here, there))
+    longest = 2 * EARTH_RADIUS_KM * math.sin(min(radius / (2 * EARTH_RADIUS_KM), math.pi / 2))
+    exact = distance_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")) <= radius
+    close = F.when(line > (longest * (1 + 1e-6) + 1e-6) ** 2, False).when(line < max(longest * (1 - 1e-6) - 1e-6, 0) ** 2, True).otherwise(exact)
+    return a.join(b, "near").where(close).drop("near", *here, *there)
+
+
+def _dense_in_thin_cells(rows: DataFrame, cells: DataFrame, radius: float, min_neighbours: int) -> DataFrame:
+    """The dense violations of ``cells``, each of which has few."""
+    thin = settled(rows.join(cells, "cell", "left_semi"))
+    places = thin.select("latitude", "longitude").distinct()
+    # Violations at the same position are counted together before they are compared.
+    side = max(2 * radius, 1e-5)
+    reached = places.select(F.explode(cells_within(F.col("latitude"), F.col("longitude"), radius, side)).alias("near")).distinct()
+    others = rows.withColumn("near", cell_of(F.col("latitude"), F.col("longitude"), side)).join(reached, "near", "left_semi").groupBy(
+        F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).agg(F.count(F.lit(1)).alias("others"))
+    enough = _near(places, others, radius).groupBy("latitude", "longitude").agg(F.sum("others").alias("others")).where(F.col("others") > min_neighbours)
+    return thin.join(enough, ["latitude", "longitude"], "left_semi").select(*rows.columns)
 
 
-def _dense_places(places: DataFrame, radius: float, min_neighbours: int) -> DataFrame:
-    crowded = places.groupBy("cell").agg(F.sum("n").alias("cell_n")).withColumn("full", F.col("cell_n") > min_neighbours)
-    marked = settled(places.join(crowded.select("cell", "full"), "cell"))
-    thin = marked.where("not full").select("latitude", "longitude")
-    around = _near(thin, places.select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), F.col("n").alias("others")), radius)
-    enough = around.groupBy("latitude", "longitude").agg(F.sum("others").alias("others")).where(F.col("others") > min_neighbours)
-    return marked.where("full").drop("full").unionByName(marked.where("not full").drop("full").join(enough.drop("others"), ["latitude", "longitude"]))
+def _clusters_of_centres(centre: DataFrame, radius: float) -> DataFrame:
+    """(cell, cluster): cells are linked if the one position given for each is near another's."""
+    other = centre.select(F.col("cell").alias("other"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    links = settled(_near(centre, other, radius).where("cell < other").select(F.col("cell").alias("a"), F.col("other").alias("b")))
+    # A cell without links is a cluster by itself.
+    return centre.select("cell").join(connected_components(links).withColumnRenamed("node", "cell"), "cell", "left").select(
+        "cell", F.coalesce("component", "cell").alias("cluster"))
 
 
-def _clusters_of_cells(dense: DataFrame, radius: float) -> DataFrame:
-    """(cell, cluster) for the cells of dense places."""
-    place = F.struct("latitude", "longitude")
-    centre = dense.groupBy("cell").agg(F.min(place).alias("p")).select("cell", "p.latitude", "p.longitude")
-    other = centre.select(F.col("cell").alias("other"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
-    quick = settled(_near(centre, other, radius).where("cell < other").select(F.col("cell").alias("a"), F.col("other").alias("b")))
-    first = settled(_named(dense, connected_components(quick)))
+def _border_cells(cells: DataFrame, radius: float, cell_side: float) -> DataFrame:
+    """(cell, cluster) of the cells that may hold positions near another cluster's."""
+    reach = cells_within(F.col("latitude"), F.col("longitude"), radius + cell_side, max(2 * radius, 1e-5))
+    reached = settled(cells.select("cell", "cluster", F.explode(reach).alias("near")))
+    mixed = reached.groupBy("near").agg(F.min("cluster").alias("a"), F.max("cluster").alias("b")).where("a <> b")
+    return reached.join(mixed, "near", "left_semi").select("cell", "cluster").distinct()
 
-    # Places that lie close to another cluster's: all but those of the largest cluster in
-    # each neighbourhood are compared with the rest of it.
-    side = max(2 * radius, 1e-5)
-    own = dense.select("cell", "latitude", "longitude").join(first, "cell")
-    reached = own.withColumn("near", F.explode(cells_within(F.col("latitude"), F.col("longitude"), radius, side)))
+
+def _touching_clusters(places: DataFrame, radius: float) -> DataFrame:
+    """(cluster, whole) for clusters with positions near another's. All positions but those
+    of the largest cluster in each neighbourhood are compared with the rest of it."""
+    reached = settled(places.withColumn("near", F.explode(cells_within(F.col("latitude"), F.col("longitude"), radius, max(2 * radius, 1e-5)))))
     per_cluster = reached.groupBy("near", "cluster").agg(F.count(F.lit(1)).alias("m"))
-    mixed = settled(per_cluster.groupBy("near").agg(F.max_by("cluster", F.struct("m", "cluster")).alias("largest"), F.count(F.lit(1)).alias("clusters"))
-                    .where("clusters > 1").drop("clusters"))
+    mixed = per_cluster.groupBy("near").agg(F.max_by("cluster", F.struct("m", "cluster")).alias("largest"), F.count(F.lit(1)).alias("clusters")).where(
+        "clusters > 1").drop("clusters")
     near = settled(reached.join(mixed, "near"))
     small = near.where("cluster <> largest").select("near", F.col("cluster").alias("a"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     apart = distance_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
     touching = small.join(near, "near").where((F.col("a") != F.col("cluster")) & (apart <= radius)).select("a", F.col("cluster").alias("b")).distinct()
-    joined = connected_components(touching).select(F.col("node").alias("cluster"), F.col("component").alias("whole"))
-    return first.join(joined, "cluster", "left").select("cell", F.coalesce("whole", "cluster").alias("cluster"))
-
-
-def _named(dense: DataFrame, components: DataFrame) -> DataFrame:
-    """Each cell's component; a cell without links is one by itself."""
-    return dense.select("cell").distinct().join(components.withColumnRenamed("node", "cell"), "cell", "left").select(
-        "cell", F.coalesce("component", "cell").alias("cluster"))
+    return connected_components(touching).select(F.col("node").alias("cluster"), F.col("component").alias("whole"))
