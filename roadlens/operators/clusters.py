@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roadlens.functions import cell_of, cells_within, distance_km
@@ -76,21 +76,31 @@ def _merged(clusters: DataFrame, joined: DataFrame) -> DataFrame:
     return clusters.join(joined, "cluster", "left").select("cell", F.coalesce("whole", "cluster").alias("cluster"))
 
 
+HERE, THERE = ["x1", "y1", "z1"], ["x2", "y2", "z2"]
+
+
+def _points(lat: str, lon: str, names: list[str]) -> list[Column]:
+    return [c.alias(name) for c, name in zip(earth_point(F.col(lat), F.col(lon)), names)]
+
+
+def _close(radius: float) -> Column:
+    """Whether (latitude, longitude) and (lat, lon) are at most ``radius`` kilometres apart.
+
+    The straight line between their points ``HERE`` and ``THERE`` settles all pairs but
+    those at the very end of the radius."""
+    line = sum((F.col(i) - F.col(j)) * (F.col(i) - F.col(j)) for i, j in zip(HERE, THERE))
+    longest = 2 * EARTH_RADIUS_KM * math.sin(min(radius / (2 * EARTH_RADIUS_KM), math.pi / 2))
+    exact = distance_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")) <= radius
+    return F.when(line > (longest * (1 + 1e-6) + 1e-6) ** 2, False).when(line < max(longest * (1 - 1e-6) - 1e-6, 0) ** 2, True).otherwise(exact)
+
+
 def _near(left: DataFrame, right: DataFrame, radius: float) -> DataFrame:
     """Pairs of a row of ``left`` (latitude, longitude, ...) and one of ``right`` (lat,
     lon, ...) at most ``radius`` kilometres apart, each pair once."""
     side = max(2 * radius, 1e-5)
-    here, there = ["x1", "y1", "z1"], ["x2", "y2", "z2"]
-    a = left.select("*", F.explode(cells_within(F.col("latitude"), F.col("longitude"), radius, side)).alias("near"),
-                    *[c.alias(name) for c, name in zip(earth_point(F.col("latitude"), F.col("longitude")), here)])
-    b = right.select("*", cell_of(F.col("lat"), F.col("lon"), side).alias("near"),
-                     *[c.alias(name) for c, name in zip(earth_point(F.col("lat"), F.col("lon")), there)])
-    # The straight line through the earth settles all pairs but those at the very end of the radius.
-    line = sum((F.col(i) - F.col(j)) * (F.col(i) - F.col(j)) for i, j in zip(here, there))
-    longest = 2 * EARTH_RADIUS_KM * math.sin(min(radius / (2 * EARTH_RADIUS_KM), math.pi / 2))
-    exact = distance_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")) <= radius
-    close = F.when(line > (longest * (1 + 1e-6) + 1e-6) ** 2, False).when(line < max(longest * (1 - 1e-6) - 1e-6, 0) ** 2, True).otherwise(exact)
-    return a.join(b, "near").where(close).drop("near", *here, *there)
+    a = left.select("*", F.explode(cells_within(F.col("latitude"), F.col("longitude"), radius, side)).alias("near"), *_points("latitude", "longitude", HERE))
+    b = right.select("*", cell_of(F.col("lat"), F.col("lon"), side).alias("near"), *_points("lat", "lon", THERE))
+    return a.join(b, "near").where(_close(radius)).drop("near", *HERE, *THERE)
 
 
 def _dense_in_thin_cells(rows: DataFrame, cells: DataFrame, radius: float, min_neighbours: int) -> DataFrame:
@@ -132,6 +142,6 @@ def _touching_clusters(places: DataFrame, radius: float) -> DataFrame:
         "clusters > 1").drop("clusters")
     near = settled(reached.join(mixed, "near"))
     small = near.where("cluster <> largest").select("near", F.col("cluster").alias("a"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
-    apart = distance_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
-    touching = small.join(near, "near").where((F.col("a") != F.col("cluster")) & (apart <= radius)).select("a", F.col("cluster").alias("b")).distinct()
+    others = near.select("*", *_points("latitude", "longitude", HERE))
+    touching = small.select("*", *_points("lat", "lon", THERE)).join(others, "near").where((F.col("a") != F.col("cluster")) & _close(radius)).select("a", F.col("cluster").alias("b")).distinct()
     return connected_components(touching).select(F.col("node").alias("cluster"), F.col("component").alias("whole"))

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from roadlens.operators.clusters import violation_clusters
+from roadlens.operators.clusters import _border_cells, violation_clusters
 
 
 def metres(a, b):
@@ -53,3 +53,10 @@ def test_clusters_equal_all_pairs(spark, seed, least):
 def test_no_rows_give_no_clusters(spark):
     assert clustered(spark, [(1.0, 2.0, "a")], 50, 1) == []
     assert violation_clusters(spark.createDataFrame([], "latitude double, longitude double, location_name string")).count() == 0
+
+
+def test_only_cells_near_another_cluster_give_all_positions(spark):
+    cells = [(f"{k}", "a", 52 + k * 3e-4, 5.0) for k in range(30)] + [("b", "b", 52 + 30 * 3e-4, 5.0)]
+    border = _border_cells(spark.createDataFrame(cells, "cell string, cluster string, latitude double, longitude double"), 0.05, 0.028)
+    found = {r.cell for r in border.collect()}
+    assert {"29", "b"} <= found and len(found) < 12
