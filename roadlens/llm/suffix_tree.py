@@ -18,7 +18,9 @@ up and answer:
 3. how many bits each context gains, which decides on the states.
 
 Then each block scores its documents. A row carries the sorted hashes that a block
-has for one partition, packed to some three bytes each.
+has for one partition, packed to some three bytes each. They are sent once: gains
+and answers come in the order of the hashes that were sent before, and every round
+reads earlier messages and answers where the shuffles left them.
 """
 
 from __future__ import annotations
@@ -90,6 +92,15 @@ def unpack(packed: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, n).T).view(np.int64).ravel()
 
 
+def fold_sign(numbers: np.ndarray) -> np.ndarray:
+    """0, -1, 1, -2, ... as 0, 1, 2, 3, ..., so that small negative numbers pack well, too."""
+    return numbers << 1 ^ numbers >> 63
+
+
+def unfold_sign(folded: np.ndarray) -> np.ndarray:
+    return folded >> 1 ^ -(folded & 1)
+
+
 def before(values: np.ndarray, k: int = 1) -> np.ndarray:
     """The value ``k`` places earlier; 0 at the first places."""
     return np.concatenate([np.zeros(min(k, len(values)), values.dtype), values[:-k]])
@@ -119,14 +130,16 @@ class Block:
         self.found = tokens([text for packed, sizes in zip(table["texts"].to_pylist(), table["sizes"].to_pylist()) for text in unpack_texts(packed, sizes)])
         self.taught = table["taught"].combine_chunks().flatten().to_numpy(zero_copy_only=False)[self.found.text]
         self.hashes = {1: self.found.word}
-        self.answers: dict[int, list] = {}
+        self.answers: dict[int, list[dict]] = {}
         for row in sorted(answers.to_pylist(), key=lambda r: r["part"]) if answers else []:
-            self.answers.setdefault(row["sought"], []).append(unpack(row["sums"], row["n"]))
+            self.answers.setdefault(row["sought"], []).append(row)
         self.counts: dict[int, np.ndarray] = {}
+        #: The places whose runs were sent, and the number of each one's hash among those sent.
+        self.sent: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for length in range(1, longest + 1):
             hashes, asked = self.sought(length)
-            self.counts[length] = self.taught.astype(np.int64)
-            self.counts[length][asked] = self.answer(length, hashes[asked])
+            self.sent[length] = asked, self.distinct(length, hashes[asked])[1]
+            self.counts[length] = self.answer(length, length, self.taught)
 
     def runs(self, length: int) -> np.ndarray:
         """Hash of the ``length`` tokens that end at each place."""
@@ -142,11 +155,13 @@ class Block:
         width = self.corpus.width(sought)
         return distinct(hashes >> U64(64 - width), width)
 
-    def answer(self, sought: int, hashes: np.ndarray) -> np.ndarray:
-        """What was answered for each of ``hashes``, which are those that were sent."""
-        if not len(hashes):
-            return np.empty(0, np.int64)
-        return np.concatenate(self.answers[sought])[self.distinct(sought, hashes)[1]]
+    def answer(self, sought: int, length: int, otherwise: np.ndarray) -> np.ndarray:
+        """What was answered for the run of ``length`` tokens that ends at each place, or
+        ``otherwise`` if it was not sent."""
+        asked, at = self.sent[length]
+        answers = otherwise.astype(np.int64)
+        answers[asked] = np.concatenate([np.empty(0, np.int64), *(unpack(r["sums"], r["n"]) for r in self.answers.get(sought, []))])[at]
+        return answers
 
     def sought(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Runs of ``length`` words, and which can matter: the context before the last
@@ -158,9 +173,9 @@ class Block:
                 asked = asked & (before(self.counts[2], k) > 1)
         return self.runs(length), asked
 
-    def contexts(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hash of the ``depth`` words before each place, and whether they occur twice or more."""
-        return before(self.runs(depth)), self.whole(depth + 1) & (before(self.counts[depth]) > 1)
+    def known(self, depth: int) -> np.ndarray:
+        """Whether the ``depth`` words before each place occur twice or more."""
+        return self.whole(depth + 1) & (before(self.counts[depth]) > 1)
 
     def root(self) -> np.ndarray:
         return (self.counts[1] + 0.5) / (self.corpus.total + 0.5 * (self.corpus.distinct + 1))
@@ -185,11 +200,16 @@ class Block:
         word being predicted from all occurrences but its own."""
         shorter = self.root()
         for depth in range(1, DEPTH + 1):
-            hashes, known = self.contexts(depth)
             longer = shorter.copy()
-            use = known & self.taught
+            use = self.known(depth) & self.taught
             longer[use] = (self.counts[depth + 1][use] - 1 + PRIOR * shorter[use]) / (before(self.counts[depth])[use] - 1 + PRIOR)
-            yield from self.messages(-depth, hashes[known], np.rint(FINE * np.log2(longer / shorter))[known])
+            # A context is the run that ends one place before the word it foretells.
+            gains = np.append(np.rint(FINE * np.log2(longer / shorter))[1:], 0)
+            asked, at = self.sent[depth]
+            sums, begin = fold_sign(np.bincount(at, weights=gains[asked]).astype(np.int64)), 0
+            for row in self.answers.get(depth, []):
+                yield row | {"sums": pack(sums[begin : begin + row["n"]])}
+                begin += row["n"]
             shorter = longer
 
     def scores(self) -> pa.Table:
@@ -197,8 +217,7 @@ class Block:
         by_text = lambda x: np.bincount(self.found.text, weights=x, minlength=len(self.doc_id))
         base, depth_used = by_text(np.log10(chance)), np.zeros(len(chance))
         for depth in range(1, DEPTH + 1):
-            hashes, known = self.contexts(depth)
-            state = np.flatnonzero(known)[self.answer(-depth, hashes[known]) > 0]
+            state = np.flatnonzero(self.known(depth) & (before(self.answer(-depth, depth, np.zeros(len(chance)))) > 0))
             chance[state] = (self.counts[depth + 1][state] + PRIOR * chance[state]) / (before(self.counts[depth])[state] + PRIOR)
             depth_used[state] = depth
         return pa.table({
@@ -243,22 +262,28 @@ def _message_table(rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema([("block", pa.int64()), ("sought", pa.int32()), ("part", pa.int64()), ("n", pa.int32()), ("hashes", pa.binary()), ("sums", pa.binary())]))
 
 
+def _over_all_blocks(rows: list[dict], values: list[np.ndarray]) -> list[np.ndarray]:
+    """The sums of ``values`` over all blocks, for each row in the order of its hashes."""
+    hashes = np.concatenate([np.cumsum(unpack(r["hashes"], r["n"]).view(U64)) for r in rows])
+    at = distinct(hashes, int(hashes.max()).bit_length())[1]
+    return np.split(np.bincount(at, weights=np.concatenate(values))[at], np.cumsum([r["n"] for r in rows])[:-1])
+
+
 def add_up(table: pa.Table) -> pa.Table:
-    """Answer every block of a partition with the sums over all blocks, in the order
-    of its hashes. Rows without hashes are answers on their way back to their block."""
+    """Answer every block of a partition with the counts of its hashes in all blocks."""
     rows = table.to_pylist()
-    asked = [r for r in rows if r["hashes"] is not None]
-    if asked:
-        hashes = np.concatenate([np.cumsum(unpack(r["hashes"], r["n"]).view(U64)) for r in asked])
-        at = distinct(hashes, int(hashes.max()).bit_length())[1]
-        sums = np.bincount(at, weights=np.concatenate([unpack(r["sums"], r["n"]) for r in asked]))
-        if asked[0]["sought"] < 0:
-            sums = sums >= GAIN * FINE
-        begin = 0
-        for r in asked:
-            r["hashes"], r["sums"] = None, pack(sums[at[begin : begin + r["n"]]])
-            begin += r["n"]
-    return _message_table(rows)
+    sums = _over_all_blocks(rows, [unpack(r["sums"], r["n"]) for r in rows])
+    return _message_table([r | {"hashes": None, "sums": pack(s)} for r, s in zip(rows, sums)])
+
+
+def choose_states(table: pa.Table) -> pa.Table:
+    """Tell every block of a partition which of its hashes are states. Rows without
+    hashes are the gains of those that the same block has sent before."""
+    rows = table.to_pylist()
+    gains = {r["block"]: r["sums"] for r in rows if r["hashes"] is None}
+    rows = [r for r in rows if r["hashes"] is not None] if gains else []
+    sums = _over_all_blocks(rows, [unfold_sign(unpack(gains[r["block"]], r["n"])) for r in rows]) if rows else []
+    return _message_table([r | {"sought": -r["sought"], "hashes": None, "sums": pack(s >= GAIN * FINE)} for r, s in zip(rows, sums)])
 
 
 def corpus_size(taught: DataFrame, size: int) -> Corpus:
@@ -299,21 +324,22 @@ def score_texts(docs: DataFrame, learn: str) -> DataFrame:
     n_blocks = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BLOCK)
     blocks = in_blocks(docs, learn, n_blocks)
 
-    def longer_runs(table: pa.Table, answers: pa.Table) -> pa.Table:
-        return _message_table([*answers.to_pylist(), *Block(table, corpus, answers, 2).ask_counts(range(3, DEPTH + 2))])
-
-    def gains(table: pa.Table, answers: pa.Table) -> pa.Table:
-        return _message_table([*answers.to_pylist(), *Block(table, corpus, answers, DEPTH + 1).ask_gains()])
-
-    def answered(messages: DataFrame) -> DataFrame:
-        return messages.groupBy("sought", "part").applyInArrow(add_up, MESSAGE)
-
     def with_answers(answers: DataFrame, step, schema: str) -> DataFrame:
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(step, schema)
 
-    answers = answered(blocks.groupBy("block").applyInArrow(lambda table: _message_table(list(Block(table, corpus).ask_counts(range(1, 3)))), MESSAGE))
-    for step in (longer_runs, gains):
-        answers = answered(with_answers(answers, step, MESSAGE))
+    def answered(messages: DataFrame, step) -> DataFrame:
+        return messages.groupBy("sought", "part").applyInArrow(step, MESSAGE).repartition("block")
+
+    # Dealt out before they are united, messages and answers are shuffled once for all rounds.
+    short = blocks.groupBy("block").applyInArrow(
+        lambda table: _message_table(list(Block(table, corpus).ask_counts(range(1, 3)))), MESSAGE).repartition("sought", "part")
+    answers = answered(short, add_up)
+    longer = with_answers(
+        answers, lambda table, told: _message_table(list(Block(table, corpus, told, 2).ask_counts(range(3, DEPTH + 2)))), MESSAGE).repartition("sought", "part")
+    answers = answers.union(answered(longer, add_up))
+    gains = with_answers(
+        answers, lambda table, told: _message_table(list(Block(table, corpus, told, DEPTH + 1).ask_gains())), MESSAGE).repartition("sought", "part")
+    answers = answers.union(answered(short.union(longer).union(gains), choose_states))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return with_answers(answers, lambda table, told: Block(table, corpus, told, DEPTH + 1).scores(),
                         f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double, mean_depth double")

@@ -87,3 +87,12 @@ def test_nothing_taught_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b", False), (2, None, None)], SCHEMA)
     assert {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in suffix_tree.score_texts(docs, "taught").collect()} == {(1, 3, 0, 0), (2, 1, 0, 0)}
     assert suffix_tree.score_texts(docs.limit(0), "taught").collect() == []
+
+
+def test_hashes_and_answers_are_shuffled_once(spark):
+    """Each round reads what earlier ones have sent where it lies: seven shuffles write, and none of them for a union."""
+    scored = suffix_tree.score_texts(spark.createDataFrame(made_up(60), SCHEMA), "taught")
+    scored.collect()
+    plan = scored._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    written = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "ReusedExchange" not in line]
+    assert len({line.split("plan_id=")[1] for line in written}) == 7 and "Union" in plan
