@@ -104,9 +104,13 @@ def _pixel_parts(frames: DataFrame) -> int:
 
     Still scenes compress to a fraction of their size, so the bytes Spark counts in
     files and shuffles say little about the memory their pixels take. The frames'
-    sizes do, and are read without any pixels."""
+    sizes do, and are read without any pixels.
+
+    There are never more partitions than a shuffle writes straight to files: beyond
+    that, each task that reads frames holds all their pixels to sort them."""
     pixels = F.col("height").cast("double") * F.col("width") * F.col("channels")
-    return int((frames.agg(F.sum(pixels)).first()[0] or 0) // TASK_PIXELS) + 1
+    most = int(frames.sparkSession.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return max(1, min(most, int((frames.agg(F.sum(pixels)).first()[0] or 0) // TASK_PIXELS) + 1))
 
 
 def _cut_columns(pdf):

@@ -1,6 +1,7 @@
 """Frame sampling, crops, clip lookup and capture on rows built here."""
 
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
@@ -104,6 +105,19 @@ def test_no_task_cuts_crops_from_most_frames(spark):
     assert max(r.n for r in crops) * 4000000 <= 4 * M.TASK_PIXELS
 
 
+def test_frames_are_dealt_out_without_holding_their_pixels(spark):
+    """Over 200 partitions, a shuffle sorts its rows in memory before it writes them."""
+    def parts(n):
+        frames = spark.range(n).selectExpr("'v' AS video_path", "id AS frame_index", "4096 AS height", "4096 AS width",
+                                           "1 AS channels", "CAST(NULL AS binary) AS pixels")
+        boxes = spark.range(1).selectExpr("'v' AS video_path", "id AS frame_index", "array(0, 0, 2, 2) AS bbox")
+        plan = M.crop_detections(boxes, frames)._jdf.queryExecution().executedPlan().toString()
+        return {int(k) for k in re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan)}
+
+    assert parts(50) == {51}
+    assert parts(5000) == {200}
+
+
 def test_clip_lookup_prefers_latest_start(spark):
     v = videos(spark, [
         ("early.mp4", "c", 10.0, 600, START, 4, 4),  # 60 s
