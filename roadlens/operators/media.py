@@ -136,18 +136,23 @@ def crop_detections(detections: DataFrame, frames: DataFrame) -> DataFrame:
     Python, where NumPy slices the box's columns out of it.
 
     Frames are dealt out by their pixels, so that no task holds more of them
-    however many there are, and joined with an inner join; detections without
-    a frame come from an anti join on the frame keys alone, which never reads
-    pixels. Every detection column is kept, followed by ``crop_height``,
-    ``crop_width``, ``crop`` and ``error``."""
+    however many there are, and joined with an inner join. It is a merge join,
+    since the small files of still scenes invite Spark to send all pixels to
+    every task. Detections without a frame come from an anti join on the frame
+    keys alone, which never reads pixels. Every detection column is kept,
+    followed by ``crop_height``, ``crop_width``, ``crop`` and ``error``."""
     keys = ["video_path", "frame_index"]
     det_cols = detections.columns
     parts = _pixel_parts(frames)
-    f = frames.select(*keys, F.col("height").alias("__height"), F.col("width").alias("__width"),
-                      F.col("channels").alias("__channels"), F.col("pixels").alias("__pixels"))
-    matched = f.repartition(parts, *keys).join(
-        detections.repartition(parts, *keys), keys, "inner"
-    ).withColumn("__matched", F.lit(True))
+    # One joint key: were a key column constant, the join would shuffle anew by the other, into fewer partitions.
+    frame = F.struct(*keys).alias("__frame")
+    f = frames.dropna(subset=keys).select(
+        frame, F.col("height").alias("__height"), F.col("width").alias("__width"),
+        F.col("channels").alias("__channels"), F.col("pixels").alias("__pixels"))
+    boxes = detections.dropna(subset=keys).select(frame, *det_cols)
+    matched = f.repartition(parts, "__frame").hint("merge").join(
+        boxes.repartition(parts, "__frame"), "__frame", "inner"
+    ).drop("__frame").withColumn("__matched", F.lit(True))
     missing = detections.join(frames.select(*keys), keys, "left_anti").select(
         *det_cols,
         F.lit(None).cast("int").alias("__height"), F.lit(None).cast("int").alias("__width"),

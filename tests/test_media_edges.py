@@ -118,6 +118,19 @@ def test_frames_are_dealt_out_without_holding_their_pixels(spark):
     assert parts(5000) == {200}
 
 
+def test_no_task_is_sent_the_pixels_of_all_frames(spark, scratch):
+    """Stored frames can look small beside records whose size Spark overestimates."""
+    spark.range(4).selectExpr("'v' AS video_path", "id AS frame_index", "8 AS height", "8 AS width", "1 AS channels",
+                              "CAST(repeat('a', 64) AS binary) AS pixels").write.parquet(f"{scratch}/frames")
+    boxes = spark.range(4).selectExpr("'v' AS video_path", "id AS frame_index", "array(0, 0, 2, 2) AS bbox")
+    records = boxes.crossJoin(spark.range(1000).select()).distinct().checkpoint()
+    crops = M.crop_detections(records, spark.read.parquet(f"{scratch}/frames"))
+    plan = crops._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert not re.search(r"(BroadcastHash|BroadcastNestedLoop)Join.*Inner", plan), plan
+    assert [len(r.crop) for r in crops.collect()] == [4] * 4
+
+
 def test_clip_lookup_prefers_latest_start(spark):
     v = videos(spark, [
         ("early.mp4", "c", 10.0, 600, START, 4, 4),  # 60 s

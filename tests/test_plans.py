@@ -61,8 +61,8 @@ def test_report_scan_prunes_and_pushes_filters(spark, tiny):
 
 
 def test_crop_join_lets_the_planner_pick_either_side(spark, tiny):
-    """Frames meet detections in an inner join (so the small side, whichever
-    it is, can be broadcast), and the missing-frame check reads only keys."""
+    """Frames meet detections in an inner join, which keeps no rows of either
+    side alone, and the missing-frame check reads only keys."""
     plan = plan_of(media.crop_detections(spark, tiny))
     assert "RightOuter" not in plan and "LeftOuter" not in plan
     assert "Inner" in plan and "LeftAnti" in plan
