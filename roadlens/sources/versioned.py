capture_evidence_stream: gather a batch's rows by month before writing them

Symptom: The capture stream spent most of its CPU on writing and opening small files, one for each task and month.
Evidence: Streams run their batches without adaptive execution, and Spark then ignores the rebalance hint: 12 tasks wrote 288 files each to the detection log and to the records, for 24000 rows in 24 months. The batch's deduplication also ran twice.
Fix: Partitioned writes of streams turn adaptive execution on while they run, so the hint gathers each month's rows; the detection log is written the same way. The frames a batch touches are read from that log instead of from the batch.
Effect: at 1 GB of input CPU 1092 -> 472 s, shuffle 0.05 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.03 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1316 -> 687 s, shuffle 0.36 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.17 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 103 -> 134 MB; with hot keys, at 1 GB of input CPU 1037 -> 363 s, shuffle 0.05 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.03 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -10,6 +10,9 @@ operator removes them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,16 +20,38 @@ from pyspark.sql.types import StructType
 from roadlens.sources.reports import path_exists
 
 
+@contextmanager
+def _adaptive(spark: SparkSession) -> Iterator[None]:
+    """Adaptive execution for what is planned and run inside.
+
+    The session of a stream's batches has it off for the stream's own plan, and
+    Spark then ignores the ``rebalance`` hint."""
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def write_partitions(df: DataFrame, base: str, part_col: str, number_col: str) -> None:
+    """Replace the ``part_col``/``number_col`` folders under ``base`` that ``df`` has
+    rows for. Rows are first gathered by ``part_col``, so that a folder gets a file per
+    large chunk and not one from every task."""
+    with _adaptive(df.sparkSession):
+        (
+            df.hint("rebalance", part_col)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(part_col, number_col)
+            .parquet(base)
+        )
+
+
 def publish(df: DataFrame, base: str, part_col: str, version: int) -> None:
     """Write ``df`` as version ``version`` of each ``part_col`` value it holds."""
-    (
-        df.withColumn("v", F.lit(version).cast("bigint"))
-        .hint("rebalance", part_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part_col, "v")
-        .parquet(base)
-    )
+    write_partitions(df.withColumn("v", F.lit(version).cast("bigint")), base, part_col, "v")
 
 
 def _listing(spark: SparkSession, base: str) -> dict[str, list[int]]:

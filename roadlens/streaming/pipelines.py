@@ -28,7 +28,7 @@ from roadlens.plans.reports import ReportFolders
 from roadlens.sources.blobs import check_written, write_blobs
 from roadlens.sources.evidence_table import in_periods
 from roadlens.sources.reports import path_exists, write_report
-from roadlens.sources.versioned import latest_paths, publish, read_latest
+from roadlens.sources.versioned import latest_paths, publish, read_latest, write_partitions
 
 
 def _start(df: DataFrame, batch_fn, checkpoint: str, mode: str = "append",
@@ -180,19 +180,14 @@ def capture_evidence_stream(detections: DataFrame, videos: DataFrame, work_dir:
     def capture(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         keyed = batch.withColumn("__ts", fixed_ts).withColumn(RECORD_MONTH, _period(F.col("__ts"), grain))
-        (
-            keyed.drop("__ts").withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(RECORD_MONTH, "batch")
-            .parquet(log_path)
-        )
-        touched = keyed.select(RECORD_MONTH, "camera_id", F.col("__ts").alias("timestamp"),
-                               "frame_index").distinct().checkpoint(eager=True)
-        logged = (
-            spark.read.parquet(log_path)
-            .where((F.col("batch") <= batch_id) & in_periods(RECORD_MONTH, touched.select(RECORD_MONTH).distinct()))
-            .withColumn("__ts", fixed_ts)
+        write_partitions(keyed.drop("__ts").withColumn("batch", F.lit(batch_id)), log_path, RECORD_MONTH, "batch")
+        log = spark.read.parquet(log_path).withColumn("__ts", fixed_ts)
+        # Read from the log, since every use of the batch itself repeats its deduplication.
+        touched = log.where(F.col("batch") == batch_id).select(
+            RECORD_MONTH, "camera_id", F.col("__ts").alias("timestamp"), "frame_index"
+        ).distinct().checkpoint(eager=True)
+        logged = log.where(
+            (F.col("batch") <= batch_id) & in_periods(RECORD_MONTH, touched.select(RECORD_MONTH).distinct())
         )
         frames_rows = logged.join(
             touched.withColumnRenamed("timestamp", "__ts"),

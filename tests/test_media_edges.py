@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -197,6 +198,18 @@ def test_capture_stream_equals_batch(spark, sf001, scratch):
     assert streamed == sorted(map(tuple, batch.collect()), key=str)
 
 
+def test_capture_stream_writes_few_files(spark, sf001, scratch):
+    """A batch adds one file to each month it has rows for, whatever the number of tasks."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    stream = tables.stream_table(spark, sf001, "detections", schemas.DETECTIONS)
+    S.capture_evidence_stream(stream, tables.videos(spark, sf001), f"{scratch}/work", f"{scratch}/files", f"{scratch}/ckpt",
+                              run_time=dt.datetime(2026, 2, 3, 4, 5, 6)).awaitTermination()
+    for folder in ("detections", "records"):
+        months = list(Path(scratch, "work", folder).glob("month=*/*=0"))
+        assert len(months) > 1 and all(len(list(month.glob("*.parquet"))) == 1 for month in months)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
+
+
 def test_report_stream_equals_batch(spark, sf001, scratch):
     src = f"{scratch}/src"
     split_table(sf001, "violation_log", src, 4, last=2)
