violation_vehicles: only times and places of violations meet the sightings

Symptom: Finding the vehicles moved every violation with all its columns three times, eight times the input in shuffles.
Evidence: After deduplication, whole rows were shuffled to the join and again to the grouping behind it (281 and 238 of 881 MB at 0.11 GB of input, from the event log), though few violations have a sighting nearby. Each sighting was copied to five cells on average.
Fix: Distinct times and positions are joined with the sightings, and what is found is joined with the violations. Cells are twice as wide and long in time, so a sighting has about two copies, and they go by one number instead of four.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 696 -> 532 s, shuffle 9.11 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.44 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3725 -> 2344 s, shuffle 54.66 -> 37.17 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 8.63 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 868 -> 606 s, shuffle 9.11 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.44 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -112,23 +112,26 @@ def violation_vehicles(clean: DataFrame, sightings: DataFrame, max_seconds: floa
     and how many different plates were.
 
     A violation lies in one cell of place and time; sightings are copied to each cell
-    that they may reach, which is one to three for most."""
-    reach, side = max_metres / 1000, max(4 * max_metres, 1) / 1000
-    slot = max(4 * max_seconds, 1.0)
+    that they may reach. Cells are much larger than the reach, so most reach one to
+    three. There they meet only the times and positions of violations, each once; what
+    is found is then joined with the violations themselves."""
+    reach, side = max_metres / 1000, max(8 * max_metres, 1) / 1000
+    slot = max(8 * max_seconds, 1.0)
     second = wall_clock_micros("seen_at") / 1e6
     seen = placed_in_time(read_plates_once(sightings)).select(
         "sighting_id", "camera_id", "plate", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), second.alias("second"))
     seen = seen.withColumn("slot", F.explode(F.sequence(F.floor((F.col("second") - max_seconds) / slot), F.floor((F.col("second") + max_seconds) / slot))))
     seen = seen.withColumn("cell", F.explode(cells_within(F.col("lat"), F.col("lon"), reach, side)))
-    at = F.col("violation_second")
-    columns = [c for c in clean.columns if c not in ("hour", "day_of_week", "lat_bin", "lon_bin")]
-    placed = clean.select(*columns, (wall_clock_micros("event_time") / 1e6).alias("violation_second")).withColumns(
-        {"violation_slot": F.floor(at / slot), "violation_cell": cell_of(F.col("latitude"), F.col("longitude"), side)})
-    fits = ((F.col("violation_slot") == F.col("slot")) & (F.col("violation_cell") == F.col("cell")) & (F.abs(at - F.col("second")) <= max_seconds)
-            & (distance_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")) <= reach))
-    nearness = F.when(F.col("sighting_id").isNotNull(), F.struct(F.abs(at - F.col("second")), F.col("sighting_id")))
-    return (
-        placed.join(seen, fits, "left").groupBy(*columns)
-        .agg(F.min_by(F.struct("sighting_id", "camera_id", "plate"), nearness).alias("nearest"), F.size(F.collect_set("plate")).cast("bigint").alias("candidates"))
-        .select("violation_id", "event_time", "violation_type", "fine_amount", "nearest.sighting_id", "nearest.camera_id", "nearest.plate", "candidates")
-    )
+    # Cells that share a hash do no harm: time and distance decide.
+    seen = seen.withColumn("near", F.xxhash64("slot", "cell")).drop("slot", "cell")
+    spot = ["event_time", "latitude", "longitude"]
+    at = wall_clock_micros("event_time") / 1e6
+    spots = clean.select(*spot).distinct().withColumn("near", F.xxhash64(F.floor(at / slot), cell_of(F.col("latitude"), F.col("longitude"), side)))
+    apart = F.abs(at - F.col("second"))
+    fits = (apart <= max_seconds) & (distance_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")) <= reach)
+    found = spots.join(seen, "near").where(fits).groupBy(*spot).agg(
+        F.min_by(F.struct("sighting_id", "camera_id", "plate"), F.struct(apart, F.col("sighting_id"))).alias("nearest"),
+        F.size(F.collect_set("plate")).cast("bigint").alias("candidates"))
+    return clean.select("violation_id", "violation_type", "fine_amount", *spot).join(found, spot, "left").select(
+        "violation_id", "event_time", "violation_type", "fine_amount", "nearest.sighting_id", "nearest.camera_id", "nearest.plate",
+        F.coalesce("candidates", F.lit(0)).alias("candidates"))

@@ -71,6 +71,24 @@ def test_nearest_sighting_names_the_vehicle_also_at_the_date_line(spark):
     assert [tuple(r) for r in found] == [("v1", at(5, 12), "speed", 90.0, 1, "b", "NEAR1", 3), ("v2", at(5, 13), None, None, None, None, None, 0)]
 
 
+EVENTS = "violation_id string, event_time timestamp_ntz, violation_type string, fine_amount double, latitude double, longitude double, location_name string"
+
+
+def test_violations_of_one_place_and_time_all_get_the_vehicle(spark):
+    """Also those alike in all that is returned, and copies of a sighting count once."""
+    event = spark.createDataFrame([("v1", at(5, 12), None, None, 10.0, 0.0, "a"), ("v1", at(5, 12), None, None, 10.0, 0.0, "b"), ("v2", at(5, 12), "speed", 90.0, 10.0, -0.0, None),
+                                   ("v3", at(5, 12, 1), "speed", 90.0, 10.0, 0.0, None), ("v4", None, "speed", 90.0, 10.0, 0.0, None)], EVENTS)
+    rows = seen(spark, [("a", at(5, 12, 0, 1), 10.0, 0.0, "AB1"), ("b", at(5, 12, 0, 1), 10.0, 0.0, "ab-1"), ("c", None, 10.0, 0.0, "AB2"), ("c", at(5, 12), 10.0, None, "AB3"), ("c", at(5, 12), 10.0, 0.0, None)])
+    found = S.violation_vehicles(event, rows.union(rows)).select("violation_id", "sighting_id", "camera_id", "plate", "candidates").collect()
+    assert sorted(map(tuple, found), key=str) == [("v1", 0, "a", "AB1", 1)] * 2 + [("v2", 0, "a", "AB1", 1), ("v3", None, None, None, 0), ("v4", None, None, None, 0)]
+
+
+def test_whole_violations_are_dealt_out_once_to_find_their_vehicles(spark):
+    found = S.violation_vehicles(spark.createDataFrame([], EVENTS), seen(spark, [("a", at(1), 0.0, 0.0, "AB1")]))
+    steps = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted").split("\n\n")
+    assert len([step for step in steps if ") Exchange" in step and "violation_id" in step]) == 1
+
+
 def test_silences_are_reported_while_they_last_and_late_rows_mend_them(spark, sf001, scratch):
     """Rows arrive in the order of their ids, then a restart goes on with the rest."""
     query = lambda: pipelines.camera_silence_stream(
