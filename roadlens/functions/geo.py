violation_clusters: settle places beside a full cell without comparing positions

Symptom: Clustering shuffled over eight times the size of the violation log.
Evidence: Event logs at 0.09 GB show that 179 of 766 MB written served to compare the few violations in thin cells with nearly all others, in three shuffles of the whole log.
Fix: A violation that has a whole full cell within the radius is dense, which the extent of that cell tells. Only the others are compared with single positions. Neighbourhoods go by one number instead of three.
Effect: at 1 GB of input CPU 997 -> 838 s, shuffle 4.64 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6183 -> 4633 s, shuffle 25.91 -> 24.14 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 5.57 GB, longest task 384 -> 303 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 990 -> 892 s, shuffle 4.64 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -36,6 +36,17 @@ def cell_of(lat: Column, lon: Column, side_km: float) -> Column:
     return F.struct(*[F.floor(c / side_km).alias(name) for name, c in zip("xyz", earth_point(lat, lon))])
 
 
+#: Cells along each axis that numbers of 64 bits can tell apart.
+CELLS_NUMBERED = 1 << 21
+
+
+def cell_number(cell: Column) -> Column:
+    """One number for a cell, which is cheaper to move and compare than its three.
+    Cells that share one lie at least ``CELLS_NUMBERED`` cells apart."""
+    x, y, z = [F.pmod(cell[c], F.lit(CELLS_NUMBERED)) for c in "xyz"]
+    return (x * CELLS_NUMBERED + y) * CELLS_NUMBERED + z
+
+
 def cells_within(lat: Column, lon: Column, reach_km: float, side_km: float) -> Column:
     """The cubes that hold every position up to ``reach_km`` away, as an array."""
     # A hair more than the reach, so that rounding loses no position at its very end.

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roadlens.functions import cell_of, cells_within, distance_km
-from roadlens.functions.geo import EARTH_RADIUS_KM, earth_point
+from roadlens.functions.geo import EARTH_RADIUS_KM, cell_number, earth_point
 from roadlens.operators.components import connected_components
 from roadlens.sources.workspace import settled
 
@@ -34,9 +34,11 @@ def violation_clusters(clean: DataFrame, radius_metres: float = 50, min_neighbou
     cell = cell_of(F.col("latitude"), F.col("longitude"), cell_side)
     rows = settled(clean.select("latitude", "longitude", "location_name", F.concat_ws(":", *[cell[c].cast("string") for c in "xyz"]).alias("cell")))
     summed = settled(_summed(rows.groupBy("cell", "location_name")))
-    crowded = settled(summed.groupBy("cell").agg((F.sum("n") > min_neighbours).alias("full")))
-    full = crowded.where("full").select("cell")
-    thin = settled(_dense_in_thin_cells(rows, crowded.where("not full").select("cell"), radius, min_neighbours))
+    cells = settled(summed.groupBy("cell").agg(
+        (F.sum("n") > min_neighbours).alias("full"), F.min_by("south_at", "south").alias("south_at"), F.min("south").alias("south"),
+        F.max("north").alias("north"), F.min("west").alias("west"), F.max("east").alias("east")))
+    full = cells.where("full").select("cell")
+    thin = settled(_dense_in_thin_cells(rows, cells, radius, min_neighbours))
     dense = settled(summed.join(full, "cell", "left_semi").unionByName(_summed(thin.groupBy("cell", "location_name"))))
 
     centre = settled(dense.groupBy("cell").agg(F.min("south").alias("latitude"), F.min_by("south_at", "south").alias("longitude")))
@@ -94,26 +96,50 @@ def _close(radius: float) -> Column:
     return F.when(line > (longest * (1 + 1e-6) + 1e-6) ** 2, False).when(line < max(longest * (1 - 1e-6) - 1e-6, 0) ** 2, True).otherwise(exact)
 
 
+def _reaching(rows: DataFrame, reach: float, side: float) -> DataFrame:
+    """``rows`` once for each cell up to ``reach`` kilometres away, numbered in ``near``.
+    Far cells that share a number do no harm where distances are compared."""
+    cells = cells_within(F.col("latitude"), F.col("longitude"), reach, side)
+    return rows.select("*", F.explode(cells).alias("near")).withColumn("near", cell_number(F.col("near")))
+
+
 def _near(left: DataFrame, right: DataFrame, radius: float) -> DataFrame:
     """Pairs of a row of ``left`` (latitude, longitude, ...) and one of ``right`` (lat,
     lon, ...) at most ``radius`` kilometres apart, each pair once."""
     side = max(2 * radius, 1e-5)
-    a = left.select("*", F.explode(cells_within(F.col("latitude"), F.col("longitude"), radius, side)).alias("near"), *_points("latitude", "longitude", HERE))
-    b = right.select("*", cell_of(F.col("lat"), F.col("lon"), side).alias("near"), *_points("lat", "lon", THERE))
+    a = _reaching(left, radius, side).select("*", *_points("latitude", "longitude", HERE))
+    b = right.select("*", cell_number(cell_of(F.col("lat"), F.col("lon"), side)).alias("near"), *_points("lat", "lon", THERE))
     return a.join(b, "near").where(_close(radius)).drop("near", *HERE, *THERE)
 
 
+def _beside_full_cells(places: DataFrame, full: DataFrame, radius: float) -> DataFrame:
+    """The ``places`` (latitude, longitude) that have all positions of a full cell within
+    ``radius``. No position of a cell is further away than a corner of its extent."""
+    corners = [distance_km(F.col("lat"), F.col("lon"), F.col(lat), F.col(lon)) for lat in ("south", "north") for lon in ("west", "east")]
+    # Extents across the date line or around a pole say nothing; the margin covers wide ones.
+    whole = (F.col("east") - F.col("west") < 1) & (F.greatest(*corners) <= radius * 0.999)
+    one = full.select(F.col("south").alias("latitude"), F.col("south_at").alias("longitude"), "south", "north", "west", "east")
+    other = places.select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    return _near(one, other, radius).where(whole).select(F.col("lat").alias("latitude"), F.col("lon").alias("longitude")).distinct()
+
+
 def _dense_in_thin_cells(rows: DataFrame, cells: DataFrame, radius: float, min_neighbours: int) -> DataFrame:
-    """The dense violations of ``cells``, each of which has few."""
-    thin = settled(rows.join(cells, "cell", "left_semi"))
+    """The dense violations of the cells that aren't full, each of which has few.
+
+    The longer the log, the more of them lie beside a full cell, which settles them
+    without a look at single positions."""
+    thin = settled(rows.join(cells.where("not full"), "cell", "left_semi"))
     places = thin.select("latitude", "longitude").distinct()
+    beside = settled(_beside_full_cells(places, cells.where("full"), radius))
+    unsettled = settled(places.join(beside, ["latitude", "longitude"], "left_anti"))
     # Violations at the same position are counted together before they are compared.
     side = max(2 * radius, 1e-5)
-    reached = places.select(F.explode(cells_within(F.col("latitude"), F.col("longitude"), radius, side)).alias("near")).distinct()
-    others = rows.withColumn("near", cell_of(F.col("latitude"), F.col("longitude"), side)).join(reached, "near", "left_semi").groupBy(
-        F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).agg(F.count(F.lit(1)).alias("others"))
-    enough = _near(places, others, radius).groupBy("latitude", "longitude").agg(F.sum("others").alias("others")).where(F.col("others") > min_neighbours)
-    return thin.join(enough, ["latitude", "longitude"], "left_semi").select(*rows.columns)
+    reached = _reaching(unsettled, radius, side).select("near").distinct()
+    others = rows.select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), cell_number(cell_of(F.col("latitude"), F.col("longitude"), side)).alias("near")).join(
+        reached, "near", "left_semi").groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("others"))
+    enough = _near(unsettled, others, radius).groupBy("latitude", "longitude").agg(F.sum("others").alias("others")).where(F.col("others") > min_neighbours)
+    dense = beside.unionByName(enough.select("latitude", "longitude"))
+    return thin.join(dense, ["latitude", "longitude"], "left_semi").select(*rows.columns)
 
 
 def _clusters_of_centres(centre: DataFrame, radius: float) -> DataFrame:
@@ -127,8 +153,7 @@ def _clusters_of_centres(centre: DataFrame, radius: float) -> DataFrame:
 
 def _border_cells(cells: DataFrame, radius: float, cell_side: float) -> DataFrame:
     """(cell, cluster) of the cells that may hold positions near another cluster's."""
-    reach = cells_within(F.col("latitude"), F.col("longitude"), radius + cell_side, max(2 * radius, 1e-5))
-    reached = settled(cells.select("cell", "cluster", F.explode(reach).alias("near")))
+    reached = settled(_reaching(cells, radius + cell_side, max(2 * radius, 1e-5)).select("cell", "cluster", "near"))
     mixed = reached.groupBy("near").agg(F.min("cluster").alias("a"), F.max("cluster").alias("b")).where("a <> b")
     return reached.join(mixed, "near", "left_semi").select("cell", "cluster").distinct()
 
@@ -136,7 +161,7 @@ def _border_cells(cells: DataFrame, radius: float, cell_side: float) -> DataFram
 def _touching_clusters(places: DataFrame, radius: float) -> DataFrame:
     """(cluster, whole) for clusters with positions near another's. All positions but those
     of the largest cluster in each neighbourhood are compared with the rest of it."""
-    reached = settled(places.withColumn("near", F.explode(cells_within(F.col("latitude"), F.col("longitude"), radius, max(2 * radius, 1e-5)))))
+    reached = settled(_reaching(places, radius, max(2 * radius, 1e-5)))
     per_cluster = reached.groupBy("near", "cluster").agg(F.count(F.lit(1)).alias("m"))
     mixed = per_cluster.groupBy("near").agg(F.max_by("cluster", F.struct("m", "cluster")).alias("largest"), F.count(F.lit(1)).alias("clusters")).where(
         "clusters > 1").drop("clusters")

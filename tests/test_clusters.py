@@ -5,8 +5,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from roadlens.operators.clusters import _border_cells, violation_clusters
+from roadlens.functions import cells_within
+from roadlens.functions.geo import cell_number
+from roadlens.operators.clusters import _beside_full_cells, _border_cells, violation_clusters
 
 
 def metres(a, b):
@@ -50,6 +53,36 @@ def test_clusters_equal_all_pairs(spark, seed, least):
     assert clustered(spark, rows, 50, least) == by_all_pairs(rows, 50, least)
 
 
+def test_clusters_at_the_date_line_and_a_pole_equal_all_pairs(spark):
+    """Crowded enough for cells that are dense as a whole, with thin ones around them."""
+    rng = random.Random(5)
+    rows = [(10 + rng.gauss(0, 3e-4), (360 + rng.gauss(0, 3e-4)) % 360 - 180, "line") for _ in range(300)]
+    rows += [(90 - abs(rng.gauss(0, 3e-4)), rng.uniform(-180, 180), "pole") for _ in range(300)]
+    assert clustered(spark, rows, 50, 6) == by_all_pairs(rows, 50, 6)
+
+
+def test_places_beside_a_full_cell_have_all_of_it_near(spark):
+    """(south, north, west, east) of cells, with the longitude of the southern end."""
+    full = [(52.0, 52.0001, 5.0, 5.0001, 5.0), (0.0, 0.0, -180.0, 180.0, 180.0), (-30.0, -29.9996, 7.0, 7.0, 7.0)]
+    places = [(52.0003, 5.0), (52.0004, 5.0), (52.0, 5.1), (0.0, 180.0), (-29.9998, 7.0), (-30.0001, 7.0)]
+    found = _beside_full_cells(spark.createDataFrame(places, "latitude double, longitude double"),
+                               spark.createDataFrame(full, "south double, north double, west double, east double, south_at double"), 0.05)
+    assert {tuple(r) for r in found.collect()} == {(52.0003, 5.0), (52.0004, 5.0), (-29.9998, 7.0)}
+
+
+def test_clusters_of_a_few_metres_equal_all_pairs(spark):
+    rng = random.Random(4)
+    rows = [(lat + rng.gauss(0, 3e-5), 5 + rng.gauss(0, 3e-5), "a") for lat in (52.0, 52.001, -33.0) for _ in range(40)]
+    assert clustered(spark, rows, 4, 5) == by_all_pairs(rows, 4, 5)
+
+
+def test_a_cell_and_those_around_it_have_different_numbers(spark):
+    ends = spark.createDataFrame([(k * 90.0, j * 90.0) for k in (-1, 0, 1) for j in (-1, 0, 1, 2)], "lat double, lon double")
+    for side in (0.1, 1e-5):
+        cells = ends.select("lat", "lon", F.posexplode(cells_within(F.col("lat"), F.col("lon"), 2 * side, side)).alias("k", "cell"))
+        assert cells.groupBy("lat", "lon").agg(F.count_distinct(cell_number(F.col("cell"))).alias("n"), F.count("k").alias("m")).where("n <> m or n < 27").isEmpty()
+
+
 def test_no_rows_give_no_clusters(spark):
     assert clustered(spark, [(1.0, 2.0, "a")], 50, 1) == []
     assert violation_clusters(spark.createDataFrame([], "latitude double, longitude double, location_name string")).count() == 0
